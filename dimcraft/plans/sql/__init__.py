@@ -7,11 +7,16 @@ compares the results; it is a statement of expected results, not an execution pa
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def load(name: str) -> str:
-    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The SQL of ``name``; ``{{other}}`` inside it is replaced by the SQL of ``other``."""
+    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    for other in re.findall(r"\{\{(\w+)\}\}", text):
+        text = text.replace("{{" + other + "}}", load(other))
+    return text
 
 
 def available() -> list[str]:

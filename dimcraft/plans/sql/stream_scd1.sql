@@ -1,0 +1,2 @@
+-- Merging every micro-batch ends equal to a full refresh.
+SELECT * FROM ({{scd1_full_refresh}})

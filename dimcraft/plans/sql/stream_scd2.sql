@@ -1,0 +1,2 @@
+-- Rebuilding touched keys per batch ends equal to a full refresh.
+SELECT * FROM ({{scd2_full_refresh}})

@@ -1,0 +1,2 @@
+-- Merging every micro-batch of partial events ends equal to a sparse full refresh.
+SELECT * FROM ({{scd1_sparse_full_refresh}})
