@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators.segments import HOT, SEG, assign_segments, forward_fill, ordered_struct, seg_window
+from dimcraft.operators.segments import SEG, assign_segments, by_heat, forward_fill, ordered_struct, pinned, seg_window
 from dimcraft.spec import CdcSpec
 
 
@@ -45,9 +45,11 @@ def hydrate(events: DataFrame, spec: CdcSpec) -> DataFrame:
     segments (see ``segments``).
     """
     cols = events.columns
-    seg = assign_segments(events, spec)
-    filled = forward_fill(seg, spec, hydration_order(spec))
-    return filled.select(*cols)
+
+    def build(ev: DataFrame, segmented: bool) -> DataFrame:
+        seg = assign_segments(ev, spec, segmented)
+        return forward_fill(seg, spec, hydration_order(spec), segmented).select(*cols)
+    return by_heat(events, spec, build)
 
 
 def latest_per_key(events: DataFrame, spec: CdcSpec, by: tuple[str, ...] = (),
@@ -91,53 +93,60 @@ def touched_history(events: DataFrame, spec: CdcSpec, touched: DataFrame) -> Dat
     return events.join(touched, list(spec.keys), "left_semi")
 
 
-def classify_changes(deduped: DataFrame, spec: CdcSpec) -> DataFrame:
+def classify_changes(deduped: DataFrame, spec: CdcSpec, segmented: bool) -> DataFrame:
     """Label hydrated, deduplicated events as 'open', 'close' or NULL (no-op).
 
     Sequence per key: source time, operation rank, ingest time.  A delete
     closes; an event opens when it is the key's first, follows a delete, or its
     attributes differ NULL-safely from the previous event's.  Adds ``event_seq``
     (1-based position within the key) and ``action``.  ``deduped`` must carry
-    ``_hot`` and ``_seg``.
+    ``_seg``.
     """
     keys, attrs = list(spec.keys), list(spec.attrs)
+    deduped = pinned(deduped, segmented, "classify")
     order = sequence_order(spec)
     w = seg_window(spec).orderBy(*order)
     event = F.struct(*[F.col(a) for a in attrs], F.col(spec.op).alias("_op"))
     local = (deduped.withColumn("_rn", F.row_number().over(w))
              .withColumn("_prev", F.lag(event, 1).over(w)))
-    # Last event and size of each segment of a hot key, handed to the next segment.
-    seg_sum = (deduped.filter(F.col(HOT)).groupBy(*keys, SEG)
-               .agg(F.max(ordered_struct(order, ev=event)).getField("ev").alias("_last_ev"),
-                    F.count(F.lit(1)).alias("_n")))
-    by_seg = Window.partitionBy(*keys).orderBy(SEG)
-    handoff = seg_sum.select(
-        *keys, SEG, F.lag("_last_ev", 1).over(by_seg).alias("_prev_seg_ev"),
-        F.sum("_n").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
-    joined = local.join(handoff, [*keys, SEG], "left")
-    prev = F.when(F.col("_rn") == 1, F.col("_prev_seg_ev")).otherwise(F.col("_prev"))
+    if segmented:
+        # Last event and size of each segment, handed to the next segment of the key.
+        seg_sum = (deduped.groupBy(*keys, SEG)
+                   .agg(F.max(ordered_struct(order, ev=event)).getField("ev").alias("_last_ev"),
+                        F.count(F.lit(1)).alias("_n")))
+        by_seg = Window.partitionBy(*keys).orderBy(SEG)
+        handoff = seg_sum.select(
+            *keys, SEG, F.lag("_last_ev", 1).over(by_seg).alias("_prev_seg_ev"),
+            F.sum("_n").over(by_seg.rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"))
+        local = local.join(handoff, [*keys, SEG], "left")
+        prev = F.when(F.col("_rn") == 1, F.col("_prev_seg_ev")).otherwise(F.col("_prev"))
+        seq = (F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
+    else:
+        prev, seq = F.col("_prev"), F.col("_rn").cast("int")
     changed = C.differs([F.col(a) for a in attrs], [prev.getField(a) for a in attrs])
     action = (F.when(C.is_delete(spec.op), F.lit("close"))
               .when(prev.isNull() | C.is_delete(prev.getField("_op")) | changed, F.lit("open")))
-    seq = (F.col("_rn") + F.coalesce(F.col("_offset"), F.lit(0))).cast("int")
-    return joined.select(*deduped.columns, seq.alias("event_seq"), action.alias("action"))
+    return local.select(*deduped.columns, seq.alias("event_seq"), action.alias("action"))
 
 
-def prepare_history_events(events: DataFrame, spec: CdcSpec, hydrate_values: bool = True) -> DataFrame:
+def prepare_history_events(events: DataFrame, spec: CdcSpec, segmented: bool, hydrate_values: bool = True) -> DataFrame:
     """Dedupe, segment and (optionally) hydrate the events of a history build."""
-    seg = assign_segments(events.select(*spec.event_columns), spec)
-    group = [*spec.keys, HOT, SEG, spec.source_ts, spec.op, *spec.attrs]
+    seg = assign_segments(events.select(*spec.event_columns), spec, segmented)
+    group = [*spec.keys, SEG, spec.source_ts, spec.op, *spec.attrs]
     deduped = seg.groupBy(*group).agg(F.max(spec.ingest_ts).alias(spec.ingest_ts))
     if hydrate_values:
-        deduped = forward_fill(deduped, spec, hydration_order(spec))
+        deduped = forward_fill(deduped, spec, hydration_order(spec), segmented)
     return deduped
 
 
 def change_actions(events: DataFrame, spec: CdcSpec) -> DataFrame:
     """Deduplicated, hydrated events with their ``event_seq`` and ``action``."""
     cols = [*spec.keys, *spec.attrs, spec.op, spec.source_ts, spec.ingest_ts]
-    marked = classify_changes(prepare_history_events(events, spec), spec)
-    return marked.select(*cols, "event_seq", "action")
+
+    def build(ev: DataFrame, segmented: bool) -> DataFrame:
+        marked = classify_changes(prepare_history_events(ev, spec, segmented), spec, segmented)
+        return marked.select(*cols, "event_seq", "action")
+    return by_heat(events.select(*spec.event_columns), spec, build)
 
 
 def latest_per_operation(events: DataFrame, spec: CdcSpec) -> DataFrame:

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from dimcraft.functions import columns as C
 from dimcraft.operators.events import classify_changes, prepare_history_events, sequence_order
 from dimcraft.operators.scd1 import DEFAULT_ACTOR, stamp_audit
-from dimcraft.operators.segments import HOT, SEG, ordered_struct, seg_window
+from dimcraft.operators.segments import SEG, by_heat, ordered_struct, pinned, seg_window
 from dimcraft.spec import CdcSpec
 
 
-def version_intervals(marked: DataFrame, spec: CdcSpec) -> DataFrame:
+def version_intervals(marked: DataFrame, spec: CdcSpec, segmented: bool) -> DataFrame:
     """Each 'open' event starts a version that ends at the next 'open' or 'close' of its key.
 
     The next boundary is a ``lead`` over the boundary events of a segment; the
@@ -23,17 +23,19 @@ def version_intervals(marked: DataFrame, spec: CdcSpec) -> DataFrame:
     """
     keys = list(spec.keys)
     order = sequence_order(spec)
-    bounds = marked.filter(F.col("action").isNotNull())
+    bounds = pinned(marked.filter(F.col("action").isNotNull()), segmented, "bounds")
     w = seg_window(spec).orderBy(*order)
     local = bounds.withColumn("_next", F.lead(spec.source_ts, 1).over(w))
-    first_in_seg = (bounds.filter(F.col(HOT)).groupBy(*keys, SEG)
-                    .agg(F.min(ordered_struct(order, t=F.col(spec.source_ts))).getField("t").alias("_first")))
-    after = first_in_seg.select(*keys, SEG, F.lead("_first", 1).over(Window.partitionBy(*keys).orderBy(SEG))
-                                .alias("_next_seg"))
-    joined = local.join(after, [*keys, SEG], "left")
-    return (joined.filter(F.col("action") == "open")
-            .select(*keys, *spec.attrs, F.col(spec.source_ts).alias("valid_from"),
-                    F.coalesce(F.col("_next"), F.col("_next_seg")).alias("valid_to")))
+    nxt = F.col("_next")
+    if segmented:
+        first_in_seg = (bounds.groupBy(*keys, SEG)
+                        .agg(F.min(ordered_struct(order, t=F.col(spec.source_ts))).getField("t").alias("_first")))
+        after = first_in_seg.select(*keys, SEG, F.lead("_first", 1).over(Window.partitionBy(*keys).orderBy(SEG))
+                                    .alias("_next_seg"))
+        local = local.join(after, [*keys, SEG], "left")
+        nxt = F.coalesce(F.col("_next"), F.col("_next_seg"))
+    return (local.filter(F.col("action") == "open")
+            .select(*keys, *spec.attrs, F.col(spec.source_ts).alias("valid_from"), nxt.alias("valid_to")))
 
 
 def finish_versions(versions: DataFrame, spec: CdcSpec) -> DataFrame:
@@ -55,9 +57,10 @@ def history(events: DataFrame, spec: CdcSpec, hydrate: bool = True) -> DataFrame
     delete, or a change of attributes opens one.  Zero-length versions from
     changes at one instant are kept.  A key with only deletes has no row.
     """
-    prepared = prepare_history_events(events, spec, hydrate_values=hydrate)
-    marked = classify_changes(prepared, spec)
-    return finish_versions(version_intervals(marked, spec), spec)
+    def build(ev: DataFrame, segmented: bool) -> DataFrame:
+        prepared = prepare_history_events(ev, spec, segmented, hydrate_values=hydrate)
+        return version_intervals(classify_changes(prepared, spec, segmented), spec, segmented)
+    return finish_versions(by_heat(events.select(*spec.event_columns), spec, build), spec)
 
 
 def build(events: DataFrame, spec: CdcSpec, run_ts: datetime, actor: str = DEFAULT_ACTOR,

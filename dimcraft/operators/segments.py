@@ -7,39 +7,68 @@ segment number: 0 for ordinary keys, and floor(source time / segment width)
 for keys with more than ``SkewPolicy.hot_key_rows`` events.  Operators window
 over (key, segment) and use small per-segment summaries to carry state across
 segment edges, so the result equals a window over the whole key.
+
+The hot-key list is found with one small action (it has at most
+total_rows / hot_key_rows entries).  Without hot keys the operators plan as
+plain per-key windows.  With hot keys, cold keys still take the plain path
+and only the hot keys take the segmented one, whose phases write their input
+to the checkpoint folder once instead of recomputing it for each summary.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dimcraft.sources.store import materialize
 from dimcraft.spec import CdcSpec
 
 SEG = "_seg"
-HOT = "_hot"
 
 
 def hot_keys(events: DataFrame, spec: CdcSpec) -> DataFrame:
-    """Keys with more than ``hot_key_rows`` events.
-
-    The result has at most total_rows / hot_key_rows rows, which bounds the
-    broadcast that tags events with it.
-    """
+    """Keys with more than ``hot_key_rows`` events (at most total_rows / hot_key_rows rows)."""
     keys = list(spec.keys)
     return (events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > F.lit(spec.skew.hot_key_rows))
-            .select(*keys, F.lit(True).alias(HOT)))
+            .filter(F.col("_n") > F.lit(spec.skew.hot_key_rows)).select(*keys))
+
+
+def hot_key_table(events: DataFrame, spec: CdcSpec) -> DataFrame | None:
+    """The hot keys as a small local table, or None when no key is hot."""
+    hot = hot_keys(events, spec)
+    rows = hot.collect()
+    if not rows:
+        return None
+    return events.sparkSession.createDataFrame(rows, hot.schema)
 
 
-def assign_segments(events: DataFrame, spec: CdcSpec) -> DataFrame:
-    """Adds ``_hot`` and ``_seg`` and hash-partitions the rows by (keys, segment)."""
+def by_heat(events: DataFrame, spec: CdcSpec, build: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """``build(events, segmented)`` for cold keys, plus the segmented build for hot keys."""
+    hot = hot_key_table(events, spec)
+    if hot is None:
+        return build(events, False)
     keys = list(spec.keys)
-    width = F.lit(spec.skew.segment_seconds * 1_000_000)
-    tagged = events.join(F.broadcast(hot_keys(events, spec)), keys, "left")
-    hot = F.coalesce(F.col(HOT), F.lit(False))
-    seg = F.when(hot, F.floor(F.unix_micros(F.col(spec.source_ts)) / width)).otherwise(F.lit(0)).cast("long")
-    return tagged.withColumn(HOT, hot).withColumn(SEG, seg).repartition(*keys, SEG)
+    cold = build(events.join(F.broadcast(hot), keys, "left_anti"), False)
+    warm = build(events.join(F.broadcast(hot), keys, "left_semi"), True)
+    return cold.unionByName(warm)
+
+
+def assign_segments(events: DataFrame, spec: CdcSpec, segmented: bool) -> DataFrame:
+    """Adds ``_seg`` (time segment of a hot key, else 0) and hash-partitions by (keys, segment)."""
+    keys = list(spec.keys)
+    if segmented:
+        width = F.lit(spec.skew.segment_seconds * 1_000_000)
+        seg = F.floor(F.unix_micros(F.col(spec.source_ts)) / width).cast("long")
+    else:
+        seg = F.lit(0).cast("long")
+    return events.withColumn(SEG, seg).repartition(*keys, SEG)
+
+
+def pinned(df: DataFrame, segmented: bool, name: str) -> DataFrame:
+    """In the segmented path, write ``df`` once so that its two uses do not recompute it."""
+    return materialize(df, df.sparkSession, name) if segmented else df
 
 
 def seg_window(spec: CdcSpec) -> Window:
@@ -53,17 +82,20 @@ def ordered_struct(order: list[Column], **values: Column) -> Column:
     return F.struct(*fields)
 
 
-def forward_fill(df: DataFrame, spec: CdcSpec, order: list[Column]) -> DataFrame:
+def forward_fill(df: DataFrame, spec: CdcSpec, order: list[Column], segmented: bool) -> DataFrame:
     """Each attribute becomes its last non-NULL value so far per key in ``order``.
 
-    Leading NULLs stay NULL.  ``df`` must carry ``_hot`` and ``_seg``.
+    Leading NULLs stay NULL.  ``df`` must carry ``_seg``.
     """
     keys, attrs = list(spec.keys), list(spec.attrs)
+    df = pinned(df, segmented, "fill")
     running = seg_window(spec).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.select(*[c for c in df.columns if c not in attrs],
                       *[F.last(a, ignorenulls=True).over(running).alias(a) for a in attrs])
-    # Last non-NULL value of each attribute per segment of a hot key ...
-    seg_last = (df.filter(F.col(HOT)).groupBy(*keys, SEG)
+    if not segmented:
+        return local.select(*df.columns)
+    # Last non-NULL value of each attribute per segment ...
+    seg_last = (df.groupBy(*keys, SEG)
                 .agg(*[F.max(F.when(F.col(a).isNotNull(), ordered_struct(order, v=F.col(a))))
                        .getField("v").alias(f"_last_{a}") for a in attrs]))
     # ... carried into the later segments of the same key.
@@ -72,4 +104,4 @@ def forward_fill(df: DataFrame, spec: CdcSpec, order: list[Column]) -> DataFrame
                                           .alias(f"_carry_{a}") for a in attrs])
     joined = local.join(carry, [*keys, SEG], "left")
     return joined.select(*[c for c in df.columns if c not in attrs],
-                         *[F.coalesce(F.col(a), F.col(f"_carry_{a}")).alias(a) for a in attrs])
+                         *[F.coalesce(F.col(a), F.col(f"_carry_{a}")).alias(a) for a in attrs]).select(*df.columns)

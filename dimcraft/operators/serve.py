@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
+from dimcraft.operators.asof import asof_attach
 
 
 def current_value(dim: DataFrame, key: str, value, cols: list[str]) -> DataFrame:
@@ -72,29 +73,28 @@ def current_versions(history: DataFrame, key: str, cols: list[str]) -> DataFrame
 
 def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, ts: str,
                        history_cols: list[str], how: str = "inner") -> DataFrame:
-    """Attach to each fact the version valid at the fact's time.
+    """Attach to each fact the version valid at the fact's time (half-open, NULL end open).
 
-    An equi-join on the key with the half-open interval as a residual
-    condition, so Spark plans a shuffled hash or sort-merge join on the key,
-    never a nested loop.  Zero-length versions never match.
+    An as-of join: facts and versions are merged per key in time order and the
+    latest version start is carried forward, so the cost stays linear even for
+    a key with many versions and facts.  ``how='inner'`` drops facts without a
+    valid version; ``'left'`` keeps them with NULL version columns.  Zero-length
+    versions never match.  Repeated facts give repeated rows.
     """
-    h = history.select(F.col(key).alias("_hk"), "valid_from", "valid_to", *history_cols)
-    cond = ((F.col(key) == F.col("_hk")) & (F.col("valid_from") <= F.col(ts))
-            & (F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to"))))
-    return facts.join(h, cond, how).drop("_hk", "valid_from", "valid_to")
+    attached = asof_attach(facts, history, key, ts, history_cols)
+    if how == "inner":
+        attached = attached.filter(F.col("_v").isNotNull())
+    return attached.select(*facts.columns, *[F.col(f"_v.{c}").alias(c) for c in history_cols])
 
 
 def unmatched_facts(facts: DataFrame, history: DataFrame, key: str, ts: str, id_col: str) -> DataFrame:
     """Facts that find no valid version, with the reason.
 
     'unknown_employee' when the key has no version, 'before_first_version'
-    when the fact precedes the first version, else 'in_gap'.  A left anti join
-    on key and interval, then one small per-key aggregate for the reason.
+    when the fact precedes the first version, else 'in_gap'.  The as-of join
+    finds the facts; one small per-key aggregate of first starts gives the reason.
     """
-    h = history.select(F.col(key).alias("_hk"), "valid_from", "valid_to")
-    cond = ((F.col(key) == F.col("_hk")) & (F.col("valid_from") <= F.col(ts))
-            & (F.col("valid_to").isNull() | (F.col(ts) < F.col("valid_to"))))
-    missing = facts.join(h, cond, "left_anti")
+    missing = asof_attach(facts, history, key, ts, []).filter(F.col("_v").isNull()).drop("_v")
     firsts = history.groupBy(key).agg(F.min("valid_from").alias("_first_from"))
     reason = (F.when(F.col("_first_from").isNull(), F.lit("unknown_employee"))
               .when(F.col(ts) < F.col("_first_from"), F.lit("before_first_version"))

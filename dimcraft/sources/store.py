@@ -54,6 +54,9 @@ class TableStore:
         out = df
         if cluster_by:
             out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        elif partition_by:
+            # Few files per partition value; adaptive execution splits an oversized value.
+            out = out.hint("rebalance", *partition_by)
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
