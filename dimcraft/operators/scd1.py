@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
@@ -121,3 +122,36 @@ def drifted_keys(dim: DataFrame, events: DataFrame, spec: CdcSpec) -> DataFrame:
     trailing = (F.col("stored_last_source_datetime").isNull()
                 | (F.col("stored_last_source_datetime") < F.col("staging_last_source_datetime")))
     return both.filter(trailing).select(*keys, "stored_last_source_datetime", "staging_last_source_datetime")
+
+
+
+def replay_by_day(events: DataFrame, spec: CdcSpec, day_col: str, run_ts_of: Callable[[Column], Column],
+                  actor: str = DEFAULT_ACTOR) -> tuple[DataFrame, DataFrame]:
+    """Apply the batches of each ``day_col`` value in ascending order with the guarded upsert, in one pass.
+
+    Sequential application has a closed form: after day d a key's stored
+    source time is the running maximum of its daily winners' source times, so
+    day d writes its winner exactly when that winner's source time is >= the
+    maximum over the key's earlier days.  One aggregate gives each key's daily
+    winner (reduced map-side) and one window over those rows (at most one per
+    key and day, bounded by the calendar) decides every day's upserts.
+
+    Returns (upserts, target): the rows each day's batch writes, tagged with
+    the day, and the target after the last day.  ``inserted_*`` is the run of
+    the first day that wrote a key, ``updated_*`` the run of the last.
+    """
+    keys = list(spec.keys)
+    daily = latest_per_key(events, spec, by=(day_col,))
+    by_day = Window.partitionBy(*keys).orderBy(day_col)
+    before = F.max(spec.source_ts).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    written = (daily.withColumn("_before", before)
+               .filter(F.col("_before").isNull() | (F.col(spec.source_ts) >= F.col("_before"))))
+    whole_key = Window.partitionBy(*keys)
+    upserts = written.select(
+        *keys, *spec.attrs, C.is_active(spec.op).alias("is_active"),
+        F.col(spec.op).alias("last_source_operation"), F.col(spec.source_ts).alias("last_source_datetime"),
+        run_ts_of(F.min(day_col).over(whole_key)).alias("inserted_datetime"), F.lit(actor).alias("inserted_by"),
+        run_ts_of(F.col(day_col)).alias("updated_datetime"), F.lit(actor).alias("updated_by"),
+        day_col, F.max(day_col).over(whole_key).alias("_last_day"))
+    target = upserts.filter(F.col(day_col) == F.col("_last_day")).drop(day_col, "_last_day")
+    return upserts.drop("_last_day"), target

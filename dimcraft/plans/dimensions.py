@@ -16,6 +16,9 @@ from dimcraft.operators import events as E
 from dimcraft.operators import scd1, scd2
 from dimcraft.plans import common
 from dimcraft.plans import refresh as R
+from dimcraft.sources import schemas
+from dimcraft.sources.staging import Staging
+from dimcraft.sources.tables import table_path
 from dimcraft.spec import EMPLOYEE, EMPLOYEE_SPARSE, POSITION
 
 AS_OF = "2024-12-31 00:00:00"
@@ -145,3 +148,22 @@ def change_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     out = E.change_actions(common.events(spark, data_dir), EMPLOYEE)
     return out.select("employee_id", "event_seq", "_de_source_datetime", "_de_source_operation",
                       "_de_ingested_datetime", "action")
+
+
+def _staged(spark: SparkSession, data_dir: str, name: str, warehouse: str | None) -> tuple[DataFrame, "common.TableStore"]:
+    store = common.run_store(spark, name, warehouse)
+    staging = Staging(spark, f"{store.root}/staging", schemas.EMPLOYEE_EVENTS)
+    staging.load(table_path(data_dir, "employee_events"))
+    return staging.read(), store
+
+
+def scd1_replay_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Backfill the current dimension from empty, one ingest day at a time, in ingest order."""
+    staged, store = _staged(spark, data_dir, "scd1_replay", warehouse)
+    return R.replay_current(spark, staged, store, EMPLOYEE)
+
+
+def scd2_replay_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Backfill the history from empty with touched-key rebuilds, one ingest day at a time."""
+    staged, store = _staged(spark, data_dir, "scd2_replay", warehouse)
+    return R.replay_history(spark, staged, store, EMPLOYEE)

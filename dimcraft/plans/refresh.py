@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
@@ -131,3 +131,40 @@ def heal_current(spark: SparkSession, events: DataFrame, store: TableStore, spec
     healed = scd1.replace_touched(dim, rebuilt, spec, run_ts, actor)
     store.write(table, healed, cluster_by=tuple(spec.keys), bookmark=store.bookmark(table))
     return report
+
+
+
+def end_of_day(day: Column) -> Column:
+    """The last microsecond of a UTC date: the run time of that day's batch."""
+    return F.timestamp_micros((F.unix_date(day).cast("long") + 1) * F.lit(C.MICROS_PER_DAY) - 1)
+
+
+def replay_current(spark: SparkSession, staged: DataFrame, store: TableStore, spec: CdcSpec,
+                   table: str = CURRENT_TABLE, actor: str = scd1.DEFAULT_ACTOR) -> DataFrame:
+    """Backfill the current dimension from empty by applying each ingest day's arrivals in order.
+
+    All days are applied in one pass (see ``scd1.replay_by_day``): the upserts
+    each day's batch makes are written partitioned by ingest date, and the
+    target after the last day becomes the table's next version.
+    """
+    upserts, target = scd1.replay_by_day(staged, spec, "ingest_date", end_of_day, actor)
+    store.write(f"{table}_daily_upserts", upserts, partition_by=("ingest_date",))
+    return store.write(table, target, cluster_by=tuple(spec.keys))
+
+
+def replay_history(spark: SparkSession, staged: DataFrame, store: TableStore, spec: CdcSpec,
+                   table: str = HISTORY_TABLE, actor: str = scd1.DEFAULT_ACTOR) -> DataFrame:
+    """Backfill the history from empty with day-by-day touched-key rebuilds, in ingest order.
+
+    A key's replacement on one day is superseded by its replacement on the
+    next day that touches it, so after the last day every key holds the
+    rebuild from all of its events ingested up to its last touched day (that
+    is, all of its events), stamped with that day's run.  That end state is
+    built in one pass instead of one rebuild per day.
+    """
+    last_day = staged.groupBy(*spec.keys).agg(end_of_day(F.max("ingest_date")).alias("_run"))
+    hist = scd2.history(staged, spec).join(last_day, list(spec.keys))
+    stamped = hist.select(*[c for c in hist.columns if c != "_run"],
+                          F.col("_run").alias("inserted_datetime"), F.lit(actor).alias("inserted_by"),
+                          F.col("_run").alias("updated_datetime"), F.lit(actor).alias("updated_by"))
+    return store.write(table, stamped, cluster_by=(*spec.keys, "valid_from"))

@@ -58,7 +58,7 @@ class Staging:
             return 0
         use_micros_timestamps(self.spark)
         rows = self.with_ingest_date(self.spark.read.schema(self.schema).parquet(*new))
-        rows.write.mode("append").partitionBy("ingest_date").parquet(self.table_path)
+        self._write(rows)
         load_id = uuid.uuid4().hex
         self.spark.createDataFrame([(p, load_id) for p in new], _FILES_SCHEMA).coalesce(1) \
             .write.mode("append").parquet(self.files_path)
@@ -67,7 +67,11 @@ class Staging:
     def append(self, rows: DataFrame) -> None:
         """Append already-derived rows (e.g. accepted canonical events)."""
         use_micros_timestamps(self.spark)
-        self.with_ingest_date(rows).write.mode("append").partitionBy("ingest_date").parquet(self.table_path)
+        self._write(self.with_ingest_date(rows))
+
+    def _write(self, rows: DataFrame) -> None:
+        # Few files per ingest date; adaptive execution splits an oversized date.
+        rows.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(self.table_path)
 
     def read(self) -> DataFrame:
         schema = T.StructType([*self.schema.fields, T.StructField("ingest_date", T.DateType())])
