@@ -219,3 +219,40 @@ def approx_distinct_daily(events: DataFrame, spec: CdcSpec, by: str, rsd: float
     return (events.groupBy(F.col(by), C.utc_date(spec.ingest_ts).alias("ingest_date"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.approx_count_distinct(spec.keys[0], rsd).cast("double").alias("distinct_employees_est")))
+
+
+def first_bad_layer(layers: list[tuple[str, DataFrame]], key: str, cols: list[str]) -> DataFrame:
+    """For each key whose row in the last layer differs from the first, the first layer where it broke.
+
+    ``layers`` are (name, rows) in pipeline order, each with ``key`` and
+    ``cols``.  A key breaks at layer i when its row there is missing ('missing'),
+    appears without a row in layer i-1 ('extra'), or differs NULL-safely
+    ('wrong', with the differing columns).  One aggregate puts every layer's
+    row of a key side by side, so the layers are compared without joins.
+    """
+    tagged = None
+    for i, (_, df) in enumerate(layers):
+        part = df.select(key, F.lit(i).alias("_layer"), F.struct(*cols).alias("_row"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    n = len(layers)
+    side = tagged.groupBy(key).agg(*[F.max(F.when(F.col("_layer") == i, F.col("_row"))).alias(f"_r{i}")
+                                     for i in range(n)])
+
+    def step(i: int) -> tuple[Column, Column]:
+        prev, cur = F.col(f"_r{i - 1}"), F.col(f"_r{i}")
+        diffs = F.filter(F.array(*[F.when(~prev[c].eqNullSafe(cur[c]), F.lit(c)) for c in cols]),
+                         lambda x: x.isNotNull())
+        issue = (F.when(prev.isNotNull() & cur.isNull(), F.lit("missing"))
+                 .when(prev.isNull() & cur.isNotNull(), F.lit("extra"))
+                 .when(prev.isNotNull() & (F.size(diffs) > 0), F.lit("wrong")))
+        return issue, F.when(issue == "wrong", diffs).otherwise(F.array().cast("array<string>"))
+
+    broken = ~F.col("_r0").eqNullSafe(F.col(f"_r{n - 1}"))
+    layer, issue, detail = F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("array<string>")
+    for i in range(n - 1, 0, -1):
+        iss, det = step(i)
+        layer = F.when(iss.isNotNull(), F.lit(layers[i][0])).otherwise(layer)
+        detail = F.when(iss.isNotNull(), det).otherwise(detail)
+        issue = F.when(iss.isNotNull(), iss).otherwise(issue)
+    return side.filter(broken).select(key, layer.alias("first_bad_layer"), issue.alias("issue"),
+                                      detail.alias("mismatched_columns"))

@@ -32,6 +32,33 @@ def current_state(events: DataFrame, spec: CdcSpec) -> DataFrame:
     return _finish(latest_per_key(events, spec), spec)
 
 
+def sparse_state(events: DataFrame, spec: CdcSpec) -> DataFrame:
+    """Per key: for each attribute the (source time, ingest time, value) of the latest event
+    carrying it, and the (source time, ingest time, operation) of the latest event.
+
+    Merging two states is a max per column, so partial events can be folded in
+    any grouping or order (map-side, per micro-batch) with the same result.
+    """
+    order = [F.col(spec.source_ts).alias("_s"), F.col(spec.ingest_ts).alias("_i")]
+    per_attr = [F.max(F.when(F.col(a).isNotNull(), F.struct(*order, F.col(a).alias("_v")))).alias(f"_a_{a}")
+                for a in spec.attrs]
+    winner = F.max(F.struct(*order, F.col(spec.op).alias("_op"))).alias("_w")
+    return events.groupBy(*spec.keys).agg(*per_attr, winner)
+
+
+def merge_sparse_state(stored: DataFrame, batch: DataFrame, spec: CdcSpec) -> DataFrame:
+    cols = [*[f"_a_{a}" for a in spec.attrs], "_w"]
+    both = stored.select(*spec.keys, *cols).unionByName(batch.select(*spec.keys, *cols))
+    return both.groupBy(*spec.keys).agg(*[F.max(c).alias(c) for c in cols])
+
+
+def state_to_dimension(state: DataFrame, spec: CdcSpec) -> DataFrame:
+    return state.select(*spec.keys, *[F.col(f"_a_{a}._v").alias(a) for a in spec.attrs],
+                        C.is_active("_w._op").alias("is_active"),
+                        F.col("_w._op").alias("last_source_operation"),
+                        F.col("_w._s").alias("last_source_datetime"))
+
+
 def current_state_sparse(events: DataFrame, spec: CdcSpec) -> DataFrame:
     """One row per key from sparse events (NULL means unchanged).
 
@@ -40,16 +67,7 @@ def current_state_sparse(events: DataFrame, spec: CdcSpec) -> DataFrame:
     One aggregate: a max over (source time, ingest time, value) per attribute,
     reduced map-side.
     """
-    keys = list(spec.keys)
-    order = [F.col(spec.source_ts).alias("_s"), F.col(spec.ingest_ts).alias("_i")]
-    per_attr = [F.max(F.when(F.col(a).isNotNull(), F.struct(*order, F.col(a).alias("_v")))).alias(f"_a_{a}")
-                for a in spec.attrs]
-    winner = F.max(F.struct(*order, F.col(spec.op).alias("_op"))).alias("_w")
-    agg = events.groupBy(*keys).agg(*per_attr, winner)
-    return agg.select(*keys, *[F.col(f"_a_{a}._v").alias(a) for a in spec.attrs],
-                      C.is_active("_w._op").alias("is_active"),
-                      F.col("_w._op").alias("last_source_operation"),
-                      F.col("_w._s").alias("last_source_datetime"))
+    return state_to_dimension(sparse_state(events, spec), spec)
 
 
 def build(events: DataFrame, spec: CdcSpec) -> DataFrame:

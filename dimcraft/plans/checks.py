@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
+from dimcraft.operators import events as E
 from dimcraft.operators import logs, quality, scd1, scd2
 from dimcraft.plans import common
 from dimcraft.plans import refresh as R
@@ -177,3 +178,23 @@ def cost_spike_triage(spark: SparkSession, data_dir: str, as_of: str = "2025-01-
     """Warehouse and tag pairs ranked by last week's credits above their usual weekly use."""
     log = read_table(spark, data_dir, "query_history")
     return logs.cost_spike_triage(log, ["warehouse_name", "query_tag"], "credits_used", "start_time", C.utc(as_of))
+
+
+def first_bad_layer(spark: SparkSession, data_dir: str, snapshot_ts: str = YEAR_END) -> DataFrame:
+    """Keys of the active-employee report that disagree with the source's year-end snapshot, each
+    with the first layer (staging, dimension, report) where its row was lost or changed.
+
+    Layers hold active employees with (full_name, department, salary): the
+    source snapshot ('ACTIVE' rows), staging (each key's latest event up to
+    the snapshot, when it is a create or update), the current dimension built
+    from the same events, and the active roster report.
+    """
+    events = common.events(spark, data_dir).filter(F.col("_de_ingested_datetime") <= C.ts_lit(snapshot_ts))
+    source = _year_end_snapshot(spark, data_dir, snapshot_ts).filter(F.col("status") == "ACTIVE")
+    latest = E.latest_per_key(events, EMPLOYEE)
+    staging = latest.filter(C.is_active(EMPLOYEE.op))
+    dim = scd1.current_state(events, EMPLOYEE)
+    report = dim.filter("is_active")
+    layers = [("source", source), ("staging", staging), ("dimension", dim.filter("is_active")), ("report", report)]
+    return quality.first_bad_layer([(n, d.select("employee_id", *COMPARED)) for n, d in layers],
+                                   "employee_id", COMPARED)

@@ -13,7 +13,11 @@ from importlib import resources
 
 def load(name: str) -> str:
     """The SQL of ``name``; ``{{other}}`` inside it is replaced by the SQL of ``other``."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    return expand(resources.files(__package__).joinpath(f"{name}.sql").read_text())
+
+
+def expand(text: str) -> str:
+    """Replace every ``{{name}}`` in ``text`` by the SQL of ``name``."""
     for other in re.findall(r"\{\{(\w+)\}\}", text):
         text = text.replace("{{" + other + "}}", load(other))
     return text

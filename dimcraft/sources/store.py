@@ -27,6 +27,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("schema_json", T.StringType()),
     T.StructField("bookmark", T.TimestampType()),
     T.StructField("committed_at", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 
@@ -34,14 +35,15 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._heads: dict[str, tuple[str, str, datetime | None]] = {}
+        self._heads: dict[str, tuple] = {}
 
     @property
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
     def write(self, name: str, df: DataFrame, *, cluster_by: tuple[str, ...] = (),
-              partition_by: tuple[str, ...] = (), bookmark: datetime | None = None) -> DataFrame:
+              partition_by: tuple[str, ...] = (), bookmark: datetime | None = None,
+              batch_id: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return a reader of it.
 
         ``cluster_by`` range-partitions and sorts the rows so that each key's
@@ -63,12 +65,12 @@ class TableStore:
         writer.parquet(path)
         schema_json = df.schema.json()
         commit = self.spark.createDataFrame(
-            [(name, version, path, schema_json, bookmark, now)], _LOG_SCHEMA)
+            [(name, version, path, schema_json, bookmark, now, batch_id)], _LOG_SCHEMA)
         commit.coalesce(1).write.mode("append").parquet(self._log_path)
-        self._heads[name] = (path, schema_json, bookmark)
+        self._heads[name] = (path, schema_json, bookmark, batch_id)
         return self._reader(path, schema_json)
 
-    def _head(self, name: str) -> tuple[str, str, datetime | None] | None:
+    def _head(self, name: str) -> tuple | None:
         if name in self._heads:
             return self._heads[name]
         try:
@@ -82,7 +84,7 @@ class TableStore:
             raise
         if not rows:
             return None
-        head = (rows[0]["path"], rows[0]["schema_json"], rows[0]["bookmark"])
+        head = (rows[0]["path"], rows[0]["schema_json"], rows[0]["bookmark"], rows[0]["batch_id"])
         self._heads[name] = head
         return head
 
@@ -101,6 +103,11 @@ class TableStore:
         head = self._head(name)
         return None if head is None else head[2]
 
+    def last_batch(self, name: str) -> int | None:
+        """The stream batch id that produced the newest version (None when unknown)."""
+        head = self._head(name)
+        return None if head is None else head[3]
+
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the checkpoint root and read it back.
