@@ -38,7 +38,8 @@ def asof_attach(left: DataFrame, versions: DataFrame, key: str, ts: str, cols: l
 
     def build(stream: DataFrame, segmented: bool) -> DataFrame:
         seg = assign_segments(stream, spec, segmented)
-        return forward_fill(seg, spec, [F.col("_t"), F.col("_kind"), end], segmented).drop("_seg")
+        filled = forward_fill(seg, spec, [F.col("_t"), F.col("_kind"), end], segmented)
+        return filled.drop("_seg") if segmented else filled
     rows = by_heat(l.unionByName(v), spec, build).filter(F.col("_kind") == 1)
     valid = F.col("_v").isNotNull() & (F.col("_v.valid_to").isNull() | (F.col("_t") < F.col("_v.valid_to")))
     return rows.select(*[F.col(f"_l.{c}").alias(c) for c in lcols], F.when(valid, F.col("_v")).alias("_v"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators.segments import SEG, assign_segments, by_heat, forward_fill, ordered_struct, pinned, seg_window
+from dimcraft.operators.segments import SEG, assign_segments, by_heat, forward_fill, ordered_struct, parts, pinned, seg_window
 from dimcraft.spec import CdcSpec
 
 
@@ -99,13 +99,13 @@ def classify_changes(deduped: DataFrame, spec: CdcSpec, segmented: bool) -> Data
     Sequence per key: source time, operation rank, ingest time.  A delete
     closes; an event opens when it is the key's first, follows a delete, or its
     attributes differ NULL-safely from the previous event's.  Adds ``event_seq``
-    (1-based position within the key) and ``action``.  ``deduped`` must carry
-    ``_seg``.
+    (1-based position within the key) and ``action``.  In the segmented path
+    ``deduped`` carries ``_seg``.
     """
     keys, attrs = list(spec.keys), list(spec.attrs)
     deduped = pinned(deduped, segmented, "classify")
     order = sequence_order(spec)
-    w = seg_window(spec).orderBy(*order)
+    w = seg_window(spec, segmented).orderBy(*order)
     event = F.struct(*[F.col(a) for a in attrs], F.col(spec.op).alias("_op"))
     local = (deduped.withColumn("_rn", F.row_number().over(w))
              .withColumn("_prev", F.lag(event, 1).over(w)))
@@ -132,7 +132,7 @@ def classify_changes(deduped: DataFrame, spec: CdcSpec, segmented: bool) -> Data
 def prepare_history_events(events: DataFrame, spec: CdcSpec, segmented: bool, hydrate_values: bool = True) -> DataFrame:
     """Dedupe, segment and (optionally) hydrate the events of a history build."""
     seg = assign_segments(events.select(*spec.event_columns), spec, segmented)
-    group = [*spec.keys, SEG, spec.source_ts, spec.op, *spec.attrs]
+    group = [*parts(spec, segmented), spec.source_ts, spec.op, *spec.attrs]
     deduped = seg.groupBy(*group).agg(F.max(spec.ingest_ts).alias(spec.ingest_ts))
     if hydrate_values:
         deduped = forward_fill(deduped, spec, hydration_order(spec), segmented)

@@ -24,7 +24,7 @@ def version_intervals(marked: DataFrame, spec: CdcSpec, segmented: bool) -> Data
     keys = list(spec.keys)
     order = sequence_order(spec)
     bounds = pinned(marked.filter(F.col("action").isNotNull()), segmented, "bounds")
-    w = seg_window(spec).orderBy(*order)
+    w = seg_window(spec, segmented).orderBy(*order)
     local = bounds.withColumn("_next", F.lead(spec.source_ts, 1).over(w))
     nxt = F.col("_next")
     if segmented:

@@ -56,23 +56,31 @@ def by_heat(events: DataFrame, spec: CdcSpec, build: Callable[[DataFrame, bool],
 
 
 def assign_segments(events: DataFrame, spec: CdcSpec, segmented: bool) -> DataFrame:
-    """Adds ``_seg`` (time segment of a hot key, else 0) and hash-partitions by (keys, segment)."""
+    """Hash-partitions by key, or for hot keys adds ``_seg`` (source-time segment) and partitions by both.
+
+    Every later aggregate and window of the operator groups by a superset of
+    these columns, so this is the operator's only shuffle of the events.
+    """
     keys = list(spec.keys)
-    if segmented:
-        width = F.lit(spec.skew.segment_seconds * 1_000_000)
-        seg = F.floor(F.unix_micros(F.col(spec.source_ts)) / width).cast("long")
-    else:
-        seg = F.lit(0).cast("long")
+    if not segmented:
+        return events.repartition(*keys)
+    width = F.lit(spec.skew.segment_seconds * 1_000_000)
+    seg = F.floor(F.unix_micros(F.col(spec.source_ts)) / width).cast("long")
     return events.withColumn(SEG, seg).repartition(*keys, SEG)
 
 
+def parts(spec: CdcSpec, segmented: bool) -> list[str]:
+    """The columns a window partitions by: the keys, plus the segment for hot keys."""
+    return [*spec.keys, SEG] if segmented else list(spec.keys)
+
+
 def pinned(df: DataFrame, segmented: bool, name: str) -> DataFrame:
     """In the segmented path, write ``df`` once so that its two uses do not recompute it."""
     return materialize(df, df.sparkSession, name) if segmented else df
 
 
-def seg_window(spec: CdcSpec) -> Window:
-    return Window.partitionBy(*spec.keys, SEG)
+def seg_window(spec: CdcSpec, segmented: bool) -> Window:
+    return Window.partitionBy(*parts(spec, segmented))
 
 
 def ordered_struct(order: list[Column], **values: Column) -> Column:
@@ -85,11 +93,11 @@ def ordered_struct(order: list[Column], **values: Column) -> Column:
 def forward_fill(df: DataFrame, spec: CdcSpec, order: list[Column], segmented: bool) -> DataFrame:
     """Each attribute becomes its last non-NULL value so far per key in ``order``.
 
-    Leading NULLs stay NULL.  ``df`` must carry ``_seg``.
+    Leading NULLs stay NULL.  In the segmented path ``df`` carries ``_seg``.
     """
     keys, attrs = list(spec.keys), list(spec.attrs)
     df = pinned(df, segmented, "fill")
-    running = seg_window(spec).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = seg_window(spec, segmented).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = df.select(*[c for c in df.columns if c not in attrs],
                       *[F.last(a, ignorenulls=True).over(running).alias(a) for a in attrs])
     if not segmented:

@@ -46,16 +46,19 @@ class TableStore:
               batch_id: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return a reader of it.
 
-        ``cluster_by`` range-partitions and sorts the rows so that each key's
-        rows sit together and Parquet min/max statistics can skip row groups on
-        key lookups.  ``partition_by`` lays the table out in folders.
+        ``cluster_by`` shuffles by its first column and sorts by all of them,
+        so each key's rows sit together and Parquet min/max statistics skip row
+        groups on key lookups.  The shuffle is a rebalance: adaptive execution
+        splits a partition that a hot key makes oversized and merges small
+        ones, and no sampling pass recomputes the plan (as a range partitioning
+        would).  ``partition_by`` lays the table out in folders.
         """
         now = datetime.now(timezone.utc)
         version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         out = df
         if cluster_by:
-            out = out.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+            out = out.hint("rebalance", cluster_by[0]).sortWithinPartitions(*cluster_by)
         elif partition_by:
             # Few files per partition value; adaptive execution splits an oversized value.
             out = out.hint("rebalance", *partition_by)
