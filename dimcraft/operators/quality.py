@@ -214,11 +214,19 @@ def hot_keys_report(events: DataFrame, key: str, n: int = 10) -> DataFrame:
                       (F.col("events") / total).alias("share"))
 
 
-def approx_distinct_daily(events: DataFrame, spec: CdcSpec, by: str, rsd: float = 0.01) -> DataFrame:
-    """Rows and a HyperLogLog++ estimate of distinct keys per source and arrival day."""
+def approx_distinct_daily(events: DataFrame, spec: CdcSpec, by: str, rsd: float | None = None) -> DataFrame:
+    """Rows and distinct keys per source and arrival day.
+
+    By default the distinct count is exact: Spark plans a single distinct
+    aggregate in two phases (map-side dedupe of (group, key), then a count),
+    which stays distributed.  A HyperLogLog++ sketch (``rsd``) is cheaper on
+    huge groups, but its dense registers can collide on small groups, which
+    breaks a per-row relative error bound.
+    """
+    key = spec.keys[0]
+    distinct = F.countDistinct(key) if rsd is None else F.approx_count_distinct(key, rsd)
     return (events.groupBy(F.col(by), C.utc_date(spec.ingest_ts).alias("ingest_date"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct(spec.keys[0], rsd).cast("double").alias("distinct_employees_est")))
+            .agg(F.count(F.lit(1)).alias("rows"), distinct.cast("double").alias("distinct_employees_est")))
 
 
 def first_bad_layer(layers: list[tuple[str, DataFrame]], key: str, cols: list[str]) -> DataFrame:
