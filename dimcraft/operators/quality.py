@@ -190,10 +190,14 @@ def interval_check(history: DataFrame, key: str) -> DataFrame:
     overlapping pairs = n(n-1)/2 - disjoint pairs.
     """
     v = history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    starts = v.select(key, F.col("valid_from").alias("_t"), F.lit(1).alias("_kind"))
-    ends = v.filter(F.col("valid_to").isNotNull()).select(key, F.col("valid_to").alias("_t"), F.lit(0).alias("_kind"))
+    # Both points of a version in one pass: its start (kind 1) and, when closed, its end (kind 0).
+    point = F.explode(F.filter(F.array(
+        F.struct(F.col("valid_from").alias("_t"), F.lit(1).alias("_kind")),
+        F.when(F.col("valid_to").isNotNull(), F.struct(F.col("valid_to").alias("_t"), F.lit(0).alias("_kind")))),
+        lambda p: p.isNotNull()))
+    points = v.select(key, point.alias("_p")).select(key, "_p._t", "_p._kind")
     w = Window.partitionBy(key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = starts.unionByName(ends).withColumn("_ends_before", F.sum(1 - F.col("_kind")).over(w))
+    swept = points.withColumn("_ends_before", F.sum(1 - F.col("_kind")).over(w))
     per_key = (swept.groupBy(key)
                .agg(F.sum("_kind").alias("_n"),
                     F.sum(F.when(F.col("_kind") == 1, F.col("_ends_before"))).alias("_disjoint")))

@@ -145,14 +145,18 @@ def daily_totals(history: DataFrame, group: Column, measure: str, start: str, en
     """
     spans = covered_days(history, start, end, tick_offset_seconds).withColumn("_g", group)
     m = F.coalesce(F.col(measure), F.lit(0)).cast("long")
-    ups = spans.select("_g", F.col("_lo").alias("day"), F.lit(1).cast("long").alias("_dn"), m.alias("_dm"))
-    downs = (spans.filter(F.col("_hi") < F.lit(end).cast("date"))
-             .select("_g", F.date_add("_hi", 1).alias("day"), F.lit(-1).cast("long").alias("_dn"), (-m).alias("_dm")))
-    deltas = ups.unionByName(downs).groupBy("_g", "day").agg(F.sum("_dn").alias("_dn"), F.sum("_dm").alias("_dm"))
+    # Each version's +1 on its first day and -1 on the day after its last, in one pass.
+    end = F.lit(end).cast("date")
+    delta = F.explode(F.filter(F.array(
+        F.struct(F.col("_lo").alias("day"), F.lit(1).cast("long").alias("_dn"), m.alias("_dm")),
+        F.when(F.col("_hi") < end, F.struct(F.date_add("_hi", 1).alias("day"), F.lit(-1).cast("long").alias("_dn"),
+                                            (-m).alias("_dm")))), lambda d: d.isNotNull()))
+    deltas = (spans.select("_g", delta.alias("_d")).select("_g", "_d.day", "_d._dn", "_d._dm")
+              .groupBy("_g", "day").agg(F.sum("_dn").alias("_dn"), F.sum("_dm").alias("_dm")))
     w = Window.partitionBy("_g").orderBy("day")
     running = (deltas.withColumn("headcount", F.sum("_dn").over(w.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("measure_total", F.sum("_dm").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(w), 1), F.lit(end).cast("date"))))
+               .withColumn("_until", F.coalesce(F.date_sub(F.lead("day").over(w), 1), end)))
     return (running.filter(F.col("headcount") > 0)
             .select(F.col("_g").alias("group"), F.explode(F.sequence("day", "_until")).alias("day"),
                     "headcount", "measure_total"))

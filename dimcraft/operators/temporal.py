@@ -37,8 +37,8 @@ def unified_history(left: DataFrame, right: DataFrame, key: str, left_cols: list
     neighbours are not merged.
     """
     def bounds(h: DataFrame) -> DataFrame:
-        return (h.select(key, F.col("valid_from").alias("_b"))
-                .unionByName(h.filter(F.col("valid_to").isNotNull()).select(key, F.col("valid_to").alias("_b"))))
+        ends = F.filter(F.array(F.col("valid_from"), F.col("valid_to")), lambda b: b.isNotNull())
+        return h.select(key, F.explode(ends).alias("_b"))
     points = bounds(left).unionByName(bounds(right)).distinct()
     w = Window.partitionBy(key).orderBy("_b")
     segs = points.select(key, F.col("_b").alias("valid_from"), F.lead("_b").over(w).alias("valid_to"))
