@@ -11,7 +11,6 @@ from dimcraft.spec import ACTIVE_OPERATIONS, DELETE_OPERATION, OPERATION_RANK, O
 
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
-MICROS_PER_MINUTE = 60_000_000
 
 
 def col(c: str | Column) -> Column:
@@ -52,17 +51,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_day_start(day: str | Column) -> Column:
-    """00:00:00 UTC of a DATE as an instant."""
-    return F.timestamp_micros(F.unix_date(col(day)).cast("long") * F.lit(MICROS_PER_DAY))
-
-
-def utc_minute(ts: str | Column) -> Column:
-    """An instant truncated to its UTC minute."""
-    micros = F.unix_micros(col(ts))
-    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_MINUTE)))
-
-
 def utc_month(ts: str | Column) -> Column:
     """First day of the UTC month of an instant."""
     return F.trunc(utc_date(ts), "month")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,21 +68,6 @@ def latest_per_key(events: DataFrame, spec: CdcSpec, by: tuple[str, ...] = (),
                     F.col("_w._s").alias(spec.source_ts), F.col("_w._i").alias(spec.ingest_ts)))
 
 
-def lookback(events: DataFrame, spec: CdcSpec, as_of: datetime, hours: int = 24,
-             since: datetime | None = None) -> DataFrame:
-    """Events that arrived in the batch window: ``as_of - hours <= ingest <= as_of``.
-
-    With ``since`` (a stored bookmark) the window is ``since < ingest <= as_of``
-    instead, so a run after an outage longer than the lookback loses nothing.
-    """
-    ing = F.col(spec.ingest_ts)
-    upper = ing <= C.ts_lit(as_of)
-    if since is not None:
-        return events.filter((ing > C.ts_lit(since)) & upper)
-    lower = F.timestamp_add("HOUR", F.lit(-hours), C.ts_lit(as_of))
-    return events.filter((ing >= lower) & upper)
-
-
 def touched_keys(batch: DataFrame, spec: CdcSpec) -> DataFrame:
     return batch.select(*spec.keys).distinct()
 
