@@ -11,7 +11,7 @@ successful write, and rerunning with the same ``as_of`` changes no value.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,13 +32,24 @@ def now_utc() -> datetime:
 
 def batch_window(events: DataFrame, spec: CdcSpec, as_of: datetime, lookback_hours: int,
                  bookmark: datetime | None) -> DataFrame:
-    """Events ingested in the lookback or after the bookmark, up to ``as_of``."""
+    """Events ingested in the lookback or after the bookmark, up to ``as_of``.
+
+    On a staging table partitioned by ``ingest_date`` the same window is also
+    stated on the partition column, so only the window's date folders are
+    listed and read; on plain files the timestamp filter is pushed to the
+    Parquet scan and skips row groups.
+    """
     ing = F.col(spec.ingest_ts)
-    lower = F.timestamp_add("HOUR", F.lit(-lookback_hours), C.ts_lit(as_of))
-    recent = ing >= lower
+    lower = C.utc(as_of) - timedelta(hours=lookback_hours)
+    if bookmark is not None:
+        lower = min(lower, C.utc(bookmark))
+    recent = ing >= C.ts_lit(C.utc(as_of) - timedelta(hours=lookback_hours))
     if bookmark is not None:
         recent = recent | (ing > C.ts_lit(bookmark))
-    return events.filter(recent & (ing <= C.ts_lit(as_of)))
+    batch = events.filter(recent & (ing <= C.ts_lit(as_of)))
+    if "ingest_date" in events.columns:
+        batch = batch.filter(F.col("ingest_date").between(F.lit(lower.date()), F.lit(C.utc(as_of).date())))
+    return batch
 
 
 def upto(events: DataFrame, spec: CdcSpec, as_of: datetime) -> DataFrame:
