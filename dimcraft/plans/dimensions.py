@@ -106,11 +106,13 @@ def scd1_outage_catch_up(spark: SparkSession, data_dir: str, last_success: str =
 
 def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
                       warehouse: str | None = None) -> DataFrame:
-    """The 30-minute entry point run twice: the first run builds both dimensions in full,
-    the second (30 minutes later) refreshes them incrementally.  Returns the current dimension."""
-    events, store = common.events(spark, data_dir), common.run_store(spark, "scheduled", warehouse)
-    R.scheduled_refresh(spark, events, store, C.utc(as_of) - timedelta(minutes=30), EMPLOYEE)
-    return R.scheduled_refresh(spark, events, store, as_of, EMPLOYEE)[R.CURRENT_TABLE]
+    """The 30-minute entry point run twice from staging: the landed files are loaded into the
+    staging table (partitioned by ingest date), the first run builds both dimensions in full, the
+    second (30 minutes later) refreshes them from the new arrivals, reading only their date
+    partitions.  Returns the current dimension."""
+    staged, store = _staged(spark, data_dir, "scheduled", warehouse)
+    R.scheduled_refresh(spark, staged, store, C.utc(as_of) - timedelta(minutes=30), EMPLOYEE)
+    return R.scheduled_refresh(spark, staged, store, as_of, EMPLOYEE)[R.CURRENT_TABLE]
 
 
 def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
