@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.sources.store import materialize
-from dimcraft.spec import CdcSpec
+from dimcraft.spec import CdcSpec, SkewPolicy
 
 SEG = "_seg"
 
@@ -113,3 +113,30 @@ def forward_fill(df: DataFrame, spec: CdcSpec, order: list[Column], segmented: b
     joined = local.join(carry, [*keys, SEG], "left")
     return joined.select(*[c for c in df.columns if c not in attrs],
                          *[F.coalesce(F.col(a), F.col(f"_carry_{a}")).alias(a) for a in attrs]).select(*df.columns)
+
+
+def previous_row(df: DataFrame, keys: list[str], time_col: str, order: list[Column], value: Column,
+                 skew: SkewPolicy) -> DataFrame:
+    """Adds ``_prev``: ``value`` of the previous row of the same key in ``order`` (NULL for the first).
+
+    ``order`` must start with ``time_col`` and be total.  Hot keys are cut into
+    segments of ``time_col``; the first row of a segment takes the last row of
+    the key's previous non-empty segment from a per-segment summary.
+    """
+    spec = CdcSpec(keys=tuple(keys), attrs=(), source_ts=time_col, ingest_ts=time_col, skew=skew)
+    cols = df.columns
+
+    def build(d: DataFrame, segmented: bool) -> DataFrame:
+        d = pinned(assign_segments(d, spec, segmented), segmented, "previous")
+        w = seg_window(spec, segmented).orderBy(*order)
+        local = d.withColumn("_prev", F.lag(value, 1).over(w))
+        if not segmented:
+            return local.select(*cols, "_prev")
+        local = local.withColumn("_rn", F.row_number().over(w))
+        last = d.groupBy(*keys, SEG).agg(F.max(ordered_struct(order, v=value)).getField("v").alias("_last"))
+        handoff = last.select(*keys, SEG, F.lag("_last", 1).over(Window.partitionBy(*keys).orderBy(SEG))
+                              .alias("_prev_seg"))
+        joined = local.join(handoff, [*keys, SEG], "left")
+        prev = F.when(F.col("_rn") == 1, F.col("_prev_seg")).otherwise(F.col("_prev"))
+        return joined.select(*cols, prev.alias("_prev"))
+    return by_heat(df, spec, build)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators.asof import asof_attach
+from dimcraft.operators.asof import FAR_FUTURE, asof_attach
+from dimcraft.operators.segments import previous_row
+from dimcraft.spec import SkewPolicy
 
 
 def current_value(dim: DataFrame, key: str, value, cols: list[str]) -> DataFrame:
@@ -102,16 +104,19 @@ def unmatched_facts(facts: DataFrame, history: DataFrame, key: str, ts: str, id_
     return missing.join(firsts, key, "left").select(id_col, key, ts, reason.alias("reason"))
 
 
-def change_events(history: DataFrame, key: str, col: str) -> DataFrame:
+def change_events(history: DataFrame, key: str, col: str, skew: SkewPolicy = SkewPolicy()) -> DataFrame:
     """Every change of ``col`` between consecutive versions of a key.
 
     Versions are ordered by valid_from, then valid_to with NULL last.
     ``after_gap`` is true when the previous version ended before this one began
-    (the key was deleted in between).
+    (the key was deleted in between).  The previous version comes from a
+    window over (key, time segment), so a key with very many versions is
+    split across tasks.
     """
-    w = Window.partitionBy(key).orderBy("valid_from", F.col("valid_to").asc_nulls_last())
-    prev = (history.select(key, "valid_from", "valid_to", col)
-            .withColumn("_prev", F.lag(F.struct(F.col(col).alias("v"), F.col("valid_to").alias("t")), 1).over(w)))
+    far = F.coalesce(F.col("valid_to"), F.lit(FAR_FUTURE).cast("timestamp"))
+    order = [F.col("valid_from"), far, F.col(col)]
+    value = F.struct(F.col(col).alias("v"), F.col("valid_to").alias("t"))
+    prev = previous_row(history.select(key, "valid_from", "valid_to", col), [key], "valid_from", order, value, skew)
     changed = prev.filter(F.col("_prev").isNotNull() & ~F.col("_prev.v").eqNullSafe(F.col(col)))
     return changed.select(key, F.col("valid_from").alias("changed_at"), F.col("_prev.v").alias(f"old_{col}"),
                           F.col(col).alias(f"new_{col}"), (F.col(col) - F.col("_prev.v")).alias("delta"),
