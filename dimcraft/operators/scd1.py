@@ -95,18 +95,32 @@ def upsert(target: DataFrame, changes: DataFrame, keys: tuple[str, ...]) -> Data
     return kept.unionByName(changes.select(*target.columns))
 
 
-def guarded_changes(target: DataFrame, batch_latest: DataFrame, spec: CdcSpec) -> DataFrame:
-    """Batch rows that may be written: the key is new, or its source time is >= the stored one.
-
-    The stored rows are first narrowed to the batch's keys by a semi-join, so
-    the large dimension is scanned once and only a small side is joined.
+def merge_latest(target: DataFrame, latest: DataFrame, spec: CdcSpec, run_ts: datetime,
+                 actor: str = DEFAULT_ACTOR, broadcast_keys: bool = False) -> DataFrame:
+    """Guarded upsert of one row per key (the batch's latest event per key, as built by
+    ``current_state``): a row is written when its key is new or its source time is >= the
+    stored one; other stored rows stay.  Written rows keep the stored ``inserted_*``.
+
+    The stored table is read twice: once narrowly (key, last source time and
+    ``inserted_*``) for the batch's keys, and once in full for the output.
+    With ``broadcast_keys`` (the caller has checked that ``latest`` is small)
+    both joins against it are broadcast, so the stored table is never shuffled.
     """
     keys = list(spec.keys)
-    stored = (target.join(batch_latest.select(*keys), keys, "left_semi")
-              .select(*keys, F.col("last_source_datetime").alias("_stored_src"), F.lit(True).alias("_found")))
-    cand = batch_latest.join(stored, keys, "left")
+    hint = F.broadcast if broadcast_keys else (lambda d: d)
+    lookup = (target.join(hint(latest.select(*keys)), keys, "left_semi")
+              .select(*keys, F.col("last_source_datetime").alias("_stored_src"),
+                      F.col("inserted_datetime").alias("_old_ins"), F.col("inserted_by").alias("_old_by"),
+                      F.lit(True).alias("_found")))
+    cand = latest.join(lookup, keys, "left")
     keep = F.col("_found").isNull() | (F.col("last_source_datetime") >= F.col("_stored_src"))
-    return cand.filter(keep).drop("_stored_src", "_found")
+    run = C.ts_lit(run_ts)
+    changes = cand.filter(keep).select(
+        *latest.columns, F.coalesce(F.col("_old_ins"), run).alias("inserted_datetime"),
+        F.coalesce(F.col("_old_by"), F.lit(actor)).alias("inserted_by"),
+        run.alias("updated_datetime"), F.lit(actor).alias("updated_by"))
+    kept = target.join(hint(changes.select(*keys)), keys, "left_anti")
+    return kept.unionByName(changes.select(*target.columns))
 
 
 def merge(target: DataFrame | None, batch: DataFrame, spec: CdcSpec, run_ts: datetime,
@@ -119,9 +133,7 @@ def merge(target: DataFrame | None, batch: DataFrame, spec: CdcSpec, run_ts: dat
     latest = current_state(batch, spec)
     if target is None:
         return stamp_audit(latest, run_ts, actor)
-    changes = guarded_changes(target, latest, spec)
-    stamped = stamp_audit(changes, run_ts, actor, existing=target, keys=spec.keys)
-    return upsert(target, stamped, spec.keys)
+    return merge_latest(target, latest, spec, run_ts, actor)
 
 
 def replace_touched(target: DataFrame, rebuilt: DataFrame, spec: CdcSpec, run_ts: datetime,

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from dimcraft.functions import columns as C
 from dimcraft.operators import events as E
 from dimcraft.operators import scd1, scd2
-from dimcraft.sources.store import TableStore, materialize
+from dimcraft.sources.store import TableStore, bounded_broadcast, materialize
 from dimcraft.spec import CdcSpec
 
+# Largest key set (rows) that a refresh broadcasts to the joins against the stored tables.
+MAX_BROADCAST_KEYS = 2_000_000
 CURRENT_TABLE = "dim_employee"
 HISTORY_TABLE = "dim_employee_history"
 
@@ -56,6 +58,14 @@ def upto(events: DataFrame, spec: CdcSpec, as_of: datetime) -> DataFrame:
     return events.filter(F.col(spec.ingest_ts) <= C.ts_lit(as_of))
 
 
+def _touched(spark: SparkSession, events: DataFrame, spec: CdcSpec, as_of: datetime, lookback_hours: int,
+             bookmark: datetime | None) -> DataFrame:
+    """The batch's distinct keys, written once and broadcast when a count proves them small."""
+    batch = batch_window(events, spec, as_of, lookback_hours, bookmark)
+    touched = materialize(E.touched_keys(batch, spec), spark, "touched-keys")
+    return bounded_broadcast(touched, MAX_BROADCAST_KEYS)[0]
+
+
 def refresh_current(spark: SparkSession, events: DataFrame, store: TableStore, as_of, spec: CdcSpec,
                     table: str = CURRENT_TABLE, lookback_hours: int = 24, run_ts: datetime | None = None,
                     actor: str = scd1.DEFAULT_ACTOR) -> DataFrame:
@@ -66,7 +76,9 @@ def refresh_current(spark: SparkSession, events: DataFrame, store: TableStore, a
         dim = scd1.stamp_audit(scd1.current_state(upto(events, spec, as_of), spec), run_ts, actor)
     else:
         batch = batch_window(events, spec, as_of, lookback_hours, store.bookmark(table))
-        dim = scd1.merge(target, batch, spec, run_ts, actor)
+        latest = materialize(scd1.current_state(batch, spec), spark, "batch-latest")
+        latest, small = bounded_broadcast(latest, MAX_BROADCAST_KEYS)
+        dim = scd1.merge_latest(target, latest, spec, run_ts, actor, broadcast_keys=small)
     return store.write(table, dim, cluster_by=tuple(spec.keys), bookmark=as_of)
 
 
@@ -86,8 +98,7 @@ def refresh_current_sparse(spark: SparkSession, events: DataFrame, store: TableS
     if target is None:
         dim = scd1.stamp_audit(scd1.current_state_sparse(known, spec), run_ts, actor)
     else:
-        batch = batch_window(events, spec, as_of, lookback_hours, store.bookmark(table))
-        touched = E.touched_keys(batch, spec)
+        touched = _touched(spark, events, spec, as_of, lookback_hours, store.bookmark(table))
         rebuilt = scd1.current_state_sparse(E.touched_history(known, spec, touched), spec)
         dim = scd1.replace_touched(target, rebuilt, spec, run_ts, actor)
     return store.write(table, dim, cluster_by=tuple(spec.keys), bookmark=as_of)
@@ -107,8 +118,7 @@ def refresh_history(spark: SparkSession, events: DataFrame, store: TableStore, a
     if target is None:
         hist = scd2.build(known, spec, run_ts, actor)
     else:
-        batch = batch_window(events, spec, as_of, lookback_hours, store.bookmark(table))
-        touched = E.touched_keys(batch, spec)
+        touched = _touched(spark, events, spec, as_of, lookback_hours, store.bookmark(table))
         rebuilt = scd2.build(E.touched_history(known, spec, touched), spec, run_ts, actor)
         hist = scd2.replace_keys(target, rebuilt, touched, spec)
     return store.write(table, hist, cluster_by=(*spec.keys, "valid_from"), bookmark=as_of)

@@ -121,3 +121,14 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """``df`` with a broadcast hint when a count proves it has at most ``max_rows`` rows.
+
+    Returns the frame and whether it was hinted; beyond the bound the caller's
+    joins stay shuffle joins.  Count a materialized frame, so that the count
+    does not recompute it.
+    """
+    small = df.count() <= max_rows
+    return (F.broadcast(df) if small else df), small
