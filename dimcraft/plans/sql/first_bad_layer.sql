@@ -1,0 +1,45 @@
+-- Active employees per layer (year-end source snapshot, latest staged event, current dimension, roster report);
+-- keys whose report row differs from the source, with the first layer whose row differs from the layer before.
+WITH ev AS (SELECT * FROM employee_events WHERE _de_ingested_datetime <= TIMESTAMPTZ '2024-12-31 23:59:59+00'),
+latest AS (
+    SELECT * FROM ev
+    QUALIFY row_number() OVER (PARTITION BY employee_id
+                               ORDER BY _de_source_datetime DESC, _de_ingested_datetime DESC,
+                                        _de_source_operation DESC NULLS LAST, full_name DESC NULLS LAST,
+                                        department DESC NULLS LAST, salary DESC NULLS LAST) = 1
+),
+l0 AS (SELECT employee_id, full_name, department, salary FROM source_snapshots
+       WHERE snapshot_ts = TIMESTAMPTZ '2024-12-31 23:59:59+00' AND status = 'ACTIVE'),
+l1 AS (SELECT employee_id, full_name, department, salary FROM latest WHERE _de_source_operation IN ('create', 'update')),
+l2 AS (SELECT employee_id, full_name, department, salary FROM latest WHERE _de_source_operation IN ('create', 'update')),
+l3 AS (SELECT * FROM l2),
+keys AS (SELECT employee_id FROM l0 UNION SELECT employee_id FROM l1 UNION SELECT employee_id FROM l2 UNION SELECT employee_id FROM l3),
+j AS (
+    SELECT k.employee_id,
+           CASE WHEN l0.employee_id IS NOT NULL THEN {'n': l0.full_name, 'd': l0.department, 's': l0.salary} END AS r0,
+           CASE WHEN l1.employee_id IS NOT NULL THEN {'n': l1.full_name, 'd': l1.department, 's': l1.salary} END AS r1,
+           CASE WHEN l2.employee_id IS NOT NULL THEN {'n': l2.full_name, 'd': l2.department, 's': l2.salary} END AS r2,
+           CASE WHEN l3.employee_id IS NOT NULL THEN {'n': l3.full_name, 'd': l3.department, 's': l3.salary} END AS r3
+    FROM keys k LEFT JOIN l0 USING (employee_id) LEFT JOIN l1 USING (employee_id)
+    LEFT JOIN l2 USING (employee_id) LEFT JOIN l3 USING (employee_id)
+),
+steps AS (
+    SELECT employee_id, r0, r3, unnest([
+        {'i': 1, 'layer': 'staging', 'p': r0, 'c': r1},
+        {'i': 2, 'layer': 'dimension', 'p': r1, 'c': r2},
+        {'i': 3, 'layer': 'report', 'p': r2, 'c': r3}]) AS st
+    FROM j WHERE r0 IS DISTINCT FROM r3
+),
+judged AS (
+    SELECT employee_id, st.i AS i, st.layer AS layer,
+           CASE WHEN st.p IS NOT NULL AND st.c IS NULL THEN 'missing'
+                WHEN st.p IS NULL AND st.c IS NOT NULL THEN 'extra'
+                WHEN st.p IS NOT NULL AND st.p IS DISTINCT FROM st.c THEN 'wrong' END AS issue,
+           list_filter([CASE WHEN st.p.n IS DISTINCT FROM st.c.n THEN 'full_name' END,
+                        CASE WHEN st.p.d IS DISTINCT FROM st.c.d THEN 'department' END,
+                        CASE WHEN st.p.s IS DISTINCT FROM st.c.s THEN 'salary' END], lambda x: x IS NOT NULL) AS diffs
+    FROM steps
+)
+SELECT employee_id, arg_min(layer, i) AS first_bad_layer, arg_min(issue, i) AS issue,
+       arg_min(CASE WHEN issue = 'wrong' THEN diffs ELSE CAST([] AS VARCHAR[]) END, i) AS mismatched_columns
+FROM judged WHERE issue IS NOT NULL GROUP BY employee_id
