@@ -30,7 +30,7 @@ steps AS (
         {'i': 3, 'layer': 'report', 'p': r2, 'c': r3}]) AS st
     FROM j WHERE r0 IS DISTINCT FROM r3
 ),
-judged AS (
+screened AS (
     SELECT employee_id, st.i AS i, st.layer AS layer,
            CASE WHEN st.p IS NOT NULL AND st.c IS NULL THEN 'missing'
                 WHEN st.p IS NULL AND st.c IS NOT NULL THEN 'extra'
@@ -42,4 +42,4 @@ judged AS (
 )
 SELECT employee_id, arg_min(layer, i) AS first_bad_layer, arg_min(issue, i) AS issue,
        arg_min(CASE WHEN issue = 'wrong' THEN diffs ELSE CAST([] AS VARCHAR[]) END, i) AS mismatched_columns
-FROM judged WHERE issue IS NOT NULL GROUP BY employee_id
+FROM screened WHERE issue IS NOT NULL GROUP BY employee_id
