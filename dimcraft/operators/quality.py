@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.spec import CdcSpec
+from dimcraft.operators.segments import running_count
+from dimcraft.spec import CdcSpec, SkewPolicy
 
 
 def freshness(events: DataFrame, spec: CdcSpec, by: str, as_of: datetime, max_lag_minutes: float,
@@ -180,14 +181,15 @@ def volume_anomalies(events: DataFrame, spec: CdcSpec, by: str, days: int = 28,
                         z.alias("z"), anomaly.alias("is_anomaly"))
 
 
-def interval_check(history: DataFrame, key: str) -> DataFrame:
+def interval_check(history: DataFrame, key: str, skew: SkewPolicy = SkewPolicy()) -> DataFrame:
     """Keys whose versions overlap or that have several open versions.
 
     Overlapping pairs are counted without pairing rows: of n non-empty
     versions of a key, a pair is disjoint exactly when one ends at or before
     the other starts.  A sweep over the key's start and end points (ends
     first at equal times) counts, for each start, the ends already passed;
-    overlapping pairs = n(n-1)/2 - disjoint pairs.
+    overlapping pairs = n(n-1)/2 - disjoint pairs.  The sweep is a running
+    count over (key, time segment), so a key with very many versions is split.
     """
     v = history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
     # Both points of a version in one pass: its start (kind 1) and, when closed, its end (kind 0).
@@ -196,8 +198,8 @@ def interval_check(history: DataFrame, key: str) -> DataFrame:
         F.when(F.col("valid_to").isNotNull(), F.struct(F.col("valid_to").alias("_t"), F.lit(0).alias("_kind")))),
         lambda p: p.isNotNull()))
     points = v.select(key, point.alias("_p")).select(key, "_p._t", "_p._kind")
-    w = Window.partitionBy(key).orderBy("_t", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = points.withColumn("_ends_before", F.sum(1 - F.col("_kind")).over(w))
+    swept = running_count(points, [key], "_t", [F.col("_t"), F.col("_kind")], F.col("_kind") == 0, skew) \
+        .withColumnRenamed("_running", "_ends_before")
     per_key = (swept.groupBy(key)
                .agg(F.sum("_kind").alias("_n"),
                     F.sum(F.when(F.col("_kind") == 1, F.col("_ends_before"))).alias("_disjoint")))

@@ -140,3 +140,52 @@ def previous_row(df: DataFrame, keys: list[str], time_col: str, order: list[Colu
         prev = F.when(F.col("_rn") == 1, F.col("_prev_seg")).otherwise(F.col("_prev"))
         return joined.select(*cols, prev.alias("_prev"))
     return by_heat(df, spec, build)
+
+
+def next_row(df: DataFrame, keys: list[str], time_col: str, order: list[Column], value: Column,
+             skew: SkewPolicy) -> DataFrame:
+    """Adds ``_next``: ``value`` of the next row of the same key in ``order`` (NULL for the last).
+
+    The mirror of ``previous_row``: the last row of a hot key's segment takes
+    the first row of the key's next non-empty segment.
+    """
+    spec = CdcSpec(keys=tuple(keys), attrs=(), source_ts=time_col, ingest_ts=time_col, skew=skew)
+    cols = df.columns
+
+    def build(d: DataFrame, segmented: bool) -> DataFrame:
+        d = pinned(assign_segments(d, spec, segmented), segmented, "next")
+        w = seg_window(spec, segmented).orderBy(*order)
+        local = d.withColumn("_next", F.lead(value, 1).over(w))
+        if not segmented:
+            return local.select(*cols, "_next")
+        local = local.withColumn("_rn_desc", F.row_number().over(seg_window(spec, segmented)
+                                                                  .orderBy(*[c.desc() for c in order])))
+        first = d.groupBy(*keys, SEG).agg(F.min(ordered_struct(order, v=value)).getField("v").alias("_first"))
+        handoff = first.select(*keys, SEG, F.lead("_first", 1).over(Window.partitionBy(*keys).orderBy(SEG))
+                               .alias("_next_seg"))
+        joined = local.join(handoff, [*keys, SEG], "left")
+        nxt = F.when(F.col("_rn_desc") == 1, F.col("_next_seg")).otherwise(F.col("_next"))
+        return joined.select(*cols, nxt.alias("_next"))
+    return by_heat(df, spec, build)
+
+
+def running_count(df: DataFrame, keys: list[str], time_col: str, order: list[Column], counted: Column,
+                  skew: SkewPolicy) -> DataFrame:
+    """Adds ``_running``: how many rows of the same key up to and including this one (in
+    ``order``) satisfy ``counted``.  Hot keys add the counts of their earlier segments."""
+    spec = CdcSpec(keys=tuple(keys), attrs=(), source_ts=time_col, ingest_ts=time_col, skew=skew)
+    cols = df.columns
+    flag = F.when(counted, F.lit(1)).otherwise(F.lit(0))
+
+    def build(d: DataFrame, segmented: bool) -> DataFrame:
+        d = pinned(assign_segments(d, spec, segmented), segmented, "running")
+        w = seg_window(spec, segmented).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = d.withColumn("_running", F.sum(flag).over(w))
+        if not segmented:
+            return local.select(*cols, "_running")
+        per_seg = d.groupBy(*keys, SEG).agg(F.sum(flag).alias("_n"))
+        earlier = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = per_seg.select(*keys, SEG, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+        joined = local.join(offsets, [*keys, SEG], "left")
+        return joined.select(*cols, (F.col("_running") + F.coalesce(F.col("_offset"), F.lit(0))).alias("_running"))
+    return by_heat(df, spec, build)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
 from dimcraft.operators import serve
 from dimcraft.operators.asof import asof_attach
+from dimcraft.operators.segments import next_row
 from dimcraft.spec import SkewPolicy
 
 
@@ -40,8 +41,8 @@ def unified_history(left: DataFrame, right: DataFrame, key: str, left_cols: list
         ends = F.filter(F.array(F.col("valid_from"), F.col("valid_to")), lambda b: b.isNotNull())
         return h.select(key, F.explode(ends).alias("_b"))
     points = bounds(left).unionByName(bounds(right)).distinct()
-    w = Window.partitionBy(key).orderBy("_b")
-    segs = points.select(key, F.col("_b").alias("valid_from"), F.lead("_b").over(w).alias("valid_to"))
+    segs = next_row(points, [key], "_b", [F.col("_b")], F.col("_b"), skew).select(
+        key, F.col("_b").alias("valid_from"), F.col("_next").alias("valid_to"))
     with_left = asof_attach(segs, left, key, "valid_from", left_cols, skew).withColumnRenamed("_v", "_e")
     both = asof_attach(with_left, right, key, "valid_from", right_cols, skew).withColumnRenamed("_v", "_p")
     kept = both.filter(F.col("_e").isNotNull() | F.col("_p").isNotNull())

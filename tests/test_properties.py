@@ -153,6 +153,9 @@ def test_interval_check_matches_pair_count(spark, spans):
     df = spark.createDataFrame(rows, "employee_id long, valid_from timestamp, valid_to timestamp")
     got = {r["employee_id"]: (r["overlapping_pairs"], r["open_versions"])
            for r in quality.interval_check(df, "employee_id").collect()}
+    split = {r["employee_id"]: (r["overlapping_pairs"], r["open_versions"])
+             for r in quality.interval_check(df, "employee_id", SkewPolicy(hot_key_rows=2, segment_seconds=7200)).collect()}
+    assert split == got
     want = {}
     for k in {r[0] for r in rows}:
         mine = [r for r in rows if r[0] == k]
