@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators.segments import SEG, assign_segments, by_heat, forward_fill, ordered_struct, parts, pinned, seg_window
+from dimcraft.operators.segments import (SEG, assign_segments, by_heat, forward_fill, ordered_struct, parts, pinned,
+                                        seg_window)
 from dimcraft.spec import CdcSpec
 
 

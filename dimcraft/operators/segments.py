@@ -2,11 +2,12 @@
 
 Window functions partitioned by a business key sort all of that key's rows in
 one task; adaptive execution does not split windows.  When one key holds a
-large share of the log, that task dominates the job.  Here every key gets a
-segment number: 0 for ordinary keys, and floor(source time / segment width)
-for keys with more than ``SkewPolicy.hot_key_rows`` events.  Operators window
-over (key, segment) and use small per-segment summaries to carry state across
-segment edges, so the result equals a window over the whole key.
+large share of the log, that task dominates the job.  Here keys with more
+than ``SkewPolicy.hot_key_rows`` events get a segment number,
+floor(source time / segment width); operators window over (key, segment)
+and use small per-segment summaries to carry state across segment edges, so
+the result equals a window over the whole key.  Ordinary keys are windowed by
+key alone.
 
 The hot-key list is found with one small action (it has at most
 total_rows / hot_key_rows entries).  Without hot keys the operators plan as
