@@ -17,7 +17,14 @@ def hydration_order(spec: CdcSpec) -> list[Column]:
 
 
 def sequence_order(spec: CdcSpec) -> list[Column]:
-    """History order: source time, operation rank (delete, update, create, other), ingest time."""
+    """History order: source time, operation rank (delete, update, create, other), ingest time.
+
+    With ``spec.tie_order == "arrival"`` events tied on source time keep their
+    arrival order instead, as hydration and the current-state build do.
+    """
+    if spec.tie_order == "arrival":
+        return [F.col(spec.source_ts), F.col(spec.ingest_ts), C.operation_rank(spec.op), F.col(spec.op),
+                *[F.col(a) for a in spec.attrs]]
     return [F.col(spec.source_ts), C.operation_rank(spec.op), F.col(spec.ingest_ts), F.col(spec.op),
             *[F.col(a) for a in spec.attrs]]
 

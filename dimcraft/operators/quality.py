@@ -270,3 +270,14 @@ def first_bad_layer(layers: list[tuple[str, DataFrame]], key: str, cols: list[st
         issue = F.when(iss.isNotNull(), iss).otherwise(issue)
     return side.filter(broken).select(key, layer.alias("first_bad_layer"), issue.alias("issue"),
                                       detail.alias("mismatched_columns"))
+
+
+def batch_checksums(rows: DataFrame, batch_col: str, cols: list[str]) -> DataFrame:
+    """Per batch: row count and the sum of row hashes as an exact DECIMAL(38,0).
+
+    The sum is independent of row order and file layout, so it can be compared
+    with a checksum the source computes the same way; summing as DECIMAL avoids
+    the overflow a BIGINT sum of 64-bit hashes would hit.
+    """
+    h = C.row_checksum(cols).cast("decimal(38,0)")
+    return rows.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("checksum"))

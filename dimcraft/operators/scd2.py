@@ -46,7 +46,7 @@ def finish_versions(versions: DataFrame, spec: CdcSpec) -> DataFrame:
                            is_open.alias("is_current"), is_open.alias("is_active"))
 
 
-def history(events: DataFrame, spec: CdcSpec, hydrate: bool = True) -> DataFrame:
+def history(events: DataFrame, spec: CdcSpec, hydrate: bool = True, drop_zero_length: bool = False) -> DataFrame:
     """Full history from a change log, without audit columns.
 
     Deliveries of the same change count once at their latest ingest time; each
@@ -55,12 +55,16 @@ def history(events: DataFrame, spec: CdcSpec, hydrate: bool = True) -> DataFrame
     events are sequenced by source time, operation rank and ingest time; a
     delete closes the open version, and the first event, an event after a
     delete, or a change of attributes opens one.  Zero-length versions from
-    changes at one instant are kept.  A key with only deletes has no row.
+    changes at one instant are kept unless ``drop_zero_length``, which also
+    makes ``scd2_key`` unique.  A key with only deletes has no row.
     """
     def build(ev: DataFrame, segmented: bool) -> DataFrame:
         prepared = prepare_history_events(ev, spec, segmented, hydrate_values=hydrate)
         return version_intervals(classify_changes(prepared, spec, segmented), spec, segmented)
-    return finish_versions(by_heat(events.select(*spec.event_columns), spec, build), spec)
+    versions = by_heat(events.select(*spec.event_columns), spec, build)
+    if drop_zero_length:
+        versions = versions.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    return finish_versions(versions, spec)
 
 
 def build(events: DataFrame, spec: CdcSpec, run_ts: datetime, actor: str = DEFAULT_ACTOR,

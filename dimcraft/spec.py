@@ -31,6 +31,8 @@ class CdcSpec:
     source_ts  time of the change at the source; orders events
     ingest_ts  time the event landed; selects batches and breaks ties
     sparse     True when an update carries only changed columns (NULL = unchanged)
+    tie_order  how the history orders events at one source time: "operation"
+               (delete, update, create, other, then arrival) or "arrival"
     """
 
     keys: tuple[str, ...] = ("employee_id",)
@@ -39,6 +41,7 @@ class CdcSpec:
     source_ts: str = "_de_source_datetime"
     ingest_ts: str = "_de_ingested_datetime"
     sparse: bool = False
+    tie_order: str = "operation"
     skew: SkewPolicy = field(default_factory=SkewPolicy)
 
     @property

@@ -127,3 +127,16 @@ def test_history_from_snapshots(spark):
     d = lambda t: t.day
     assert got == [(1, 10, d(s1), d(s3)), (1, 20, d(s3), None), (2, 10, d(s1), d(s2)), (2, 10, d(s3), None),
                    (3, 10, d(s2), d(s3))]
+
+
+def test_row_checksums_ignore_order_and_see_moved_nulls(spark):
+    a = spark.createDataFrame([(1, "x", None), (1, None, "x"), (2, "y", "z")], "b long, c1 string, c2 string")
+    shuffled = a.orderBy(F.rand(7))
+    s1 = {r["b"]: (r["rows"], r["checksum"]) for r in quality.batch_checksums(a, "b", ["c1", "c2"]).collect()}
+    s2 = {r["b"]: (r["rows"], r["checksum"]) for r in quality.batch_checksums(shuffled, "b", ["c1", "c2"]).collect()}
+    assert s1 == s2
+    one = spark.createDataFrame([(1, "x", None)], "b long, c1 string, c2 string")
+    other = spark.createDataFrame([(1, None, "x")], "b long, c1 string, c2 string")
+    h1 = quality.batch_checksums(one, "b", ["c1", "c2"]).first()["checksum"]
+    h2 = quality.batch_checksums(other, "b", ["c1", "c2"]).first()["checksum"]
+    assert h1 != h2

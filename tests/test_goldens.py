@@ -84,3 +84,23 @@ def test_edge_feed_as_of_roster_keeps_later_deleted(spark):
     hist = scd2.history(events_df(spark, EDGE_FEED, sparse=True), EMPLOYEE_SPARSE)
     roster = serve.snapshot_as_of(hist, "employee_id", day(2), ["department"])
     assert 4 in [r["employee_id"] for r in roster.collect()]
+
+
+def test_history_options_on_tied_edge_cases(spark):
+    from dataclasses import replace
+    events = events_df(spark, EDGE_FEED, sparse=True)
+
+    def versions(spec, **kw):
+        out: dict = {}
+        for r in scd2.history(events, spec, **kw).orderBy("employee_id", "valid_from", "valid_to").collect():
+            vt = None if r["valid_to"] is None else r["valid_to"].day
+            out.setdefault(r["employee_id"], []).append((r["department"], r["salary"], r["valid_from"].day, vt))
+        return out
+    no_empty = versions(EMPLOYEE_SPARSE, drop_zero_length=True)
+    assert sorted(no_empty[7], key=repr) == [("Law", 20, 3, None), ("Ops", 10, 1, 3)]
+    assert no_empty[9] == [("Ops", 10, 1, None)]
+    arrival = versions(replace(EMPLOYEE_SPARSE, tie_order="arrival"))
+    # Key 8: the tied delete arrived last, so it closes the version, as in the current-state build.
+    assert sorted(arrival[8], key=repr) == [("Ops", 10, 1, 3), ("Ops", 20, 3, 3)]
+    # Key 9: the update arrived after its tied create, so the key ends with salary 20.
+    assert sorted(arrival[9], key=repr) == [("Ops", 10, 1, 1), ("Ops", 20, 1, None)]
