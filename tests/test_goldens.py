@@ -104,3 +104,19 @@ def test_history_options_on_tied_edge_cases(spark):
     assert sorted(arrival[8], key=repr) == [("Ops", 10, 1, 3), ("Ops", 20, 3, 3)]
     # Key 9: the update arrived after its tied create, so the key ends with salary 20.
     assert sorted(arrival[9], key=repr) == [("Ops", 10, 1, 1), ("Ops", 20, 1, None)]
+
+
+def test_composite_keys_equal_separate_builds(spark):
+    from dataclasses import replace
+    from pyspark.sql import functions as F
+    events = events_df(spark, EDGE_FEED, sparse=True)
+    events = events.withColumn("source_system", F.when(F.col("employee_id") % 2 == 0, "even").otherwise("odd"))
+    spec = replace(EMPLOYEE_SPARSE, keys=("source_system", "employee_id"))
+    both = rows(scd2.history(events, spec), ["source_system", "employee_id", "department", "salary", "valid_from"])
+    single = []
+    for src in ("even", "odd"):
+        part = scd2.history(events.filter(F.col("source_system") == src), EMPLOYEE_SPARSE)
+        single += [(src, *r) for r in rows(part, ["employee_id", "department", "salary", "valid_from"])]
+    assert both == sorted(single)
+    cur = rows(scd1.current_state_sparse(events, spec), ["source_system", "employee_id", "salary"])
+    assert len(cur) == 12
