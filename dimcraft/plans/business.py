@@ -13,7 +13,7 @@ from dimcraft.functions import columns as C
 from dimcraft.operators import scd1, scd2, serve
 from dimcraft.plans import common
 from dimcraft.sources.tables import read_table
-from dimcraft.spec import EMPLOYEE, EMPLOYEE_SPARSE
+from dimcraft.spec import EMPLOYEE, EMPLOYEE_SPARSE, POSITION
 
 ATTRS = ["full_name", "department", "salary"]
 
@@ -134,3 +134,11 @@ def payroll_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame
             .agg(F.count(F.lit(1)).alias("lines"),
                  F.coalesce(F.sum("gross_cents"), F.lit(0)).alias("gross_cents_total"),
                  F.countDistinct("employee_id").alias("employees")))
+
+
+def position_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payroll line with the position (title, location, manager) held at its payroll time."""
+    facts = read_table(spark, data_dir, "payroll_facts").select("payroll_id", "employee_id", "payroll_ts")
+    positions = scd2.history(common.positions(spark, data_dir), POSITION)
+    return serve.point_in_time_join(facts, positions, "employee_id", "payroll_ts",
+                                    ["position_id", "job_title", "location", "manager_id"])

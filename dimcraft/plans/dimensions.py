@@ -95,6 +95,19 @@ def scd2_incremental(spark: SparkSession, data_dir: str, as_of: str = AS_OF, loo
     return R.refresh_history(spark, events, store, as_of, EMPLOYEE, lookback_hours=lookback_hours)
 
 
+def scd2_sparse_incremental(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_hours: int = 24,
+                            warehouse: str | None = None) -> DataFrame:
+    """Sparse-feed history refresh: first build at as_of - lookback, then touched-key rebuild at as_of.
+
+    Partial events are hydrated from each touched key's whole history, so the
+    result equals a full sparse-history build over everything that had arrived.
+    """
+    events, store = common.sparse_events(spark, data_dir), common.run_store(spark, "scd2_sparse_incr", warehouse)
+    table = "dim_employee_history_sparse"
+    R.refresh_history(spark, events, store, _previous_run(as_of, lookback_hours), EMPLOYEE_SPARSE, table=table)
+    return R.refresh_history(spark, events, store, as_of, EMPLOYEE_SPARSE, table=table, lookback_hours=lookback_hours)
+
+
 def scd1_outage_catch_up(spark: SparkSession, data_dir: str, last_success: str = "2024-12-20 00:00:00",
                          as_of: str = AS_OF, warehouse: str | None = None) -> DataFrame:
     """A run at ``last_success`` stores its bookmark; after an outage longer than the lookback the
