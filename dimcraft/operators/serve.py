@@ -139,7 +139,7 @@ def covered_days(history: DataFrame, start: str, end: str, tick_offset_seconds:
     return out.filter(F.col("_lo") <= F.col("_hi"))
 
 
-def daily_totals(history: DataFrame, group: Column, measure: str, start: str, end: str,
+def daily_totals(history: DataFrame, group: Column, measure: str | None, start: str, end: str,
                  tick_offset_seconds: int = 0) -> DataFrame:
     """Per day and group: versions valid at the day's tick and the sum of ``measure``.
 
@@ -149,7 +149,7 @@ def daily_totals(history: DataFrame, group: Column, measure: str, start: str, en
     versions plus groups x days, never to versions x days.
     """
     spans = covered_days(history, start, end, tick_offset_seconds).withColumn("_g", group)
-    m = F.coalesce(F.col(measure), F.lit(0)).cast("long")
+    m = (F.coalesce(F.col(measure), F.lit(0)) if measure else F.lit(0)).cast("long")
     # Each version's +1 on its first day and -1 on the day after its last, in one pass.
     end = F.lit(end).cast("date")
     delta = F.explode(F.filter(F.array(

@@ -142,3 +142,21 @@ def position_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     positions = scd2.history(common.positions(spark, data_dir), POSITION)
     return serve.point_in_time_join(facts, positions, "employee_id", "payroll_ts",
                                     ["position_id", "job_title", "location", "manager_id"])
+
+
+def manager_span_of_control(spark: SparkSession, data_dir: str, start: str = "2024-01-01",
+                            end: str = "2024-12-31") -> DataFrame:
+    """Direct reports per manager at 23:59:59 UTC of each month end, from the position history.
+
+    A report is an employee whose position version valid at the tick names the
+    manager.  ``manager_active`` tells whether the manager's own current
+    employee row is active, to spot reports attached to departed managers.
+    """
+    positions = scd2.history(common.positions(spark, data_dir), POSITION).filter(F.col("manager_id").isNotNull())
+    daily = serve.daily_totals(positions, F.col("manager_id"), None, start, end, tick_offset_seconds=86_399)
+    month_ends = daily.filter(F.col("day") == F.last_day("day"))
+    managers = current(spark, data_dir).select(F.col("employee_id").alias("group"), "is_active")
+    return (month_ends.join(managers, "group", "left")
+            .select(F.col("day").alias("month_end"), F.col("group").alias("manager_id"),
+                    F.col("headcount").alias("direct_reports"),
+                    F.coalesce(F.col("is_active"), F.lit(False)).alias("manager_active")))
