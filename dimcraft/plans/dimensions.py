@@ -108,6 +108,15 @@ def scd2_sparse_incremental(spark: SparkSession, data_dir: str, as_of: str = AS_
     return R.refresh_history(spark, events, store, as_of, EMPLOYEE_SPARSE, table=table, lookback_hours=lookback_hours)
 
 
+def scd2_position_incremental(spark: SparkSession, data_dir: str, as_of: str = AS_OF, lookback_hours: int = 24,
+                              warehouse: str | None = None) -> DataFrame:
+    """Position history refresh: first build at as_of - lookback, then touched-key rebuild at as_of."""
+    events, store = common.positions(spark, data_dir), common.run_store(spark, "scd2_position_incr", warehouse)
+    table = "dim_position_history"
+    R.refresh_history(spark, events, store, _previous_run(as_of, lookback_hours), POSITION, table=table)
+    return R.refresh_history(spark, events, store, as_of, POSITION, table=table, lookback_hours=lookback_hours)
+
+
 def scd1_outage_catch_up(spark: SparkSession, data_dir: str, last_success: str = "2024-12-20 00:00:00",
                          as_of: str = AS_OF, warehouse: str | None = None) -> DataFrame:
     """A run at ``last_success`` stores its bookmark; after an outage longer than the lookback the
