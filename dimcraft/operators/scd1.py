@@ -136,11 +136,25 @@ def merge(target: DataFrame | None, batch: DataFrame, spec: CdcSpec, run_ts: dat
     return merge_latest(target, latest, spec, run_ts, actor)
 
 
-def replace_touched(target: DataFrame, rebuilt: DataFrame, spec: CdcSpec, run_ts: datetime,
+def replace_touched(target: DataFrame, rebuilt: DataFrame, touched: DataFrame, spec: CdcSpec, run_ts: datetime,
                     actor: str = DEFAULT_ACTOR) -> DataFrame:
-    """Upsert rows rebuilt from the whole history of touched keys, keeping ``inserted_*``."""
-    stamped = stamp_audit(rebuilt, run_ts, actor, existing=target, keys=spec.keys)
-    return upsert(target, stamped, spec.keys)
+    """Replace the stored rows of the ``touched`` keys by ``rebuilt`` (rebuilt from their whole
+    history), keeping ``inserted_*``.  Every key of ``rebuilt`` must be in ``touched``.
+
+    The stored table is joined only against ``touched`` (broadcast it when a
+    count proves it small): narrowly to fetch ``inserted_*`` and once in full
+    for the output.
+    """
+    keys = list(spec.keys)
+    old = (target.join(touched, keys, "left_semi")
+           .select(*keys, F.col("inserted_datetime").alias("_old_ins"), F.col("inserted_by").alias("_old_by")))
+    run = C.ts_lit(run_ts)
+    stamped = rebuilt.join(old, keys, "left").select(
+        *rebuilt.columns, F.coalesce(F.col("_old_ins"), run).alias("inserted_datetime"),
+        F.coalesce(F.col("_old_by"), F.lit(actor)).alias("inserted_by"),
+        run.alias("updated_datetime"), F.lit(actor).alias("updated_by"))
+    kept = target.join(touched, keys, "left_anti")
+    return kept.unionByName(stamped.select(*target.columns))
 
 
 def drifted_keys(dim: DataFrame, events: DataFrame, spec: CdcSpec) -> DataFrame:

@@ -42,15 +42,15 @@ def batch_window(events: DataFrame, spec: CdcSpec, as_of: datetime, lookback_hou
     Parquet scan and skips row groups.
     """
     ing = F.col(spec.ingest_ts)
-    lower = C.utc(as_of) - timedelta(hours=lookback_hours)
-    if bookmark is not None:
-        lower = min(lower, C.utc(bookmark))
-    recent = ing >= C.ts_lit(C.utc(as_of) - timedelta(hours=lookback_hours))
+    as_of = C.utc(as_of)
+    lower = as_of - timedelta(hours=lookback_hours)
+    recent = ing >= C.ts_lit(lower)
     if bookmark is not None:
         recent = recent | (ing > C.ts_lit(bookmark))
+        lower = min(lower, C.utc(bookmark))
     batch = events.filter(recent & (ing <= C.ts_lit(as_of)))
     if "ingest_date" in events.columns:
-        batch = batch.filter(F.col("ingest_date").between(F.lit(lower.date()), F.lit(C.utc(as_of).date())))
+        batch = batch.filter(F.col("ingest_date").between(F.lit(lower.date()), F.lit(as_of.date())))
     return batch
 
 
@@ -100,7 +100,7 @@ def refresh_current_sparse(spark: SparkSession, events: DataFrame, store: TableS
     else:
         touched = _touched(spark, events, spec, as_of, lookback_hours, store.bookmark(table))
         rebuilt = scd1.current_state_sparse(E.touched_history(known, spec, touched), spec)
-        dim = scd1.replace_touched(target, rebuilt, spec, run_ts, actor)
+        dim = scd1.replace_touched(target, rebuilt, touched, spec, run_ts, actor)
     return store.write(table, dim, cluster_by=tuple(spec.keys), bookmark=as_of)
 
 
@@ -148,8 +148,9 @@ def heal_current(spark: SparkSession, events: DataFrame, store: TableStore, spec
     dim = store.read(table)
     report = scd1.drifted_keys(dim, events, spec)
     report = materialize(report, spark, "drift-report")
-    rebuilt = scd1.build(E.touched_history(events, spec, report.select(*spec.keys)), spec)
-    healed = scd1.replace_touched(dim, rebuilt, spec, run_ts, actor)
+    keys = bounded_broadcast(report.select(*spec.keys), MAX_BROADCAST_KEYS)[0]
+    rebuilt = scd1.build(E.touched_history(events, spec, keys), spec)
+    healed = scd1.replace_touched(dim, rebuilt, keys, spec, run_ts, actor)
     store.write(table, healed, cluster_by=tuple(spec.keys), bookmark=store.bookmark(table))
     return report
 
