@@ -27,7 +27,7 @@ def scd1_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None
                       run_ts: datetime | None = None) -> DataFrame:
     """Current-state employee dimension from the whole full-image log; written clustered by key."""
     dim = scd1.stamp_audit(scd1.current_state(common.events(spark, data_dir), EMPLOYEE), run_ts or R.now_utc())
-    return common.store(spark, warehouse).write(R.CURRENT_TABLE, dim, cluster_by=EMPLOYEE.keys)
+    return common.store(spark, warehouse).write(R.CURRENT_TABLE, dim, cluster_by=EMPLOYEE.keys, colocated=True)
 
 
 def scd1_sparse_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -35,20 +35,21 @@ def scd1_sparse_full_refresh(spark: SparkSession, data_dir: str, warehouse: str
     """Current-state dimension from the sparse log (NULL means unchanged)."""
     dim = scd1.stamp_audit(scd1.current_state_sparse(common.sparse_events(spark, data_dir), EMPLOYEE_SPARSE),
                            run_ts or R.now_utc())
-    return common.store(spark, warehouse).write("dim_employee_sparse", dim, cluster_by=EMPLOYEE.keys)
+    return common.store(spark, warehouse).write("dim_employee_sparse", dim, cluster_by=EMPLOYEE.keys, colocated=True)
 
 
 def scd1_position_current(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Current position per employee from the position log; latest event wins."""
     dim = scd1.current_state(common.positions(spark, data_dir), POSITION)
-    return common.store(spark, warehouse).write("dim_position", dim, cluster_by=POSITION.keys)
+    return common.store(spark, warehouse).write("dim_position", dim, cluster_by=POSITION.keys, colocated=True)
 
 
 def scd2_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None,
                       run_ts: datetime | None = None) -> DataFrame:
     """Full-history employee dimension from the whole full-image log."""
     hist = scd2.build(common.events(spark, data_dir), EMPLOYEE, run_ts or R.now_utc())
-    return common.store(spark, warehouse).write(R.HISTORY_TABLE, hist, cluster_by=("employee_id", "valid_from"))
+    return common.store(spark, warehouse).write(R.HISTORY_TABLE, hist, cluster_by=("employee_id", "valid_from"),
+                                                colocated=True)
 
 
 def scd2_sparse_full_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None,
@@ -56,14 +57,14 @@ def scd2_sparse_full_refresh(spark: SparkSession, data_dir: str, warehouse: str
     """Full-history dimension from the sparse log (hydrated, same versioning rules)."""
     hist = scd2.build(common.sparse_events(spark, data_dir), EMPLOYEE_SPARSE, run_ts or R.now_utc())
     return common.store(spark, warehouse).write("dim_employee_history_sparse", hist,
-                                                cluster_by=("employee_id", "valid_from"))
+                                                cluster_by=("employee_id", "valid_from"), colocated=True)
 
 
 def scd2_position_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Position history: title, location, manager and FTE over time, employee-history rules."""
     hist = scd2.history(common.positions(spark, data_dir), POSITION)
     return common.store(spark, warehouse).write("dim_position_history", hist,
-                                                cluster_by=("employee_id", "valid_from"))
+                                                cluster_by=("employee_id", "valid_from"), colocated=True)
 
 
 def _previous_run(as_of: str, hours: int) -> datetime:

@@ -43,7 +43,7 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, *, cluster_by: tuple[str, ...] = (),
               partition_by: tuple[str, ...] = (), bookmark: datetime | None = None,
-              batch_id: int | None = None) -> DataFrame:
+              batch_id: int | None = None, colocated: bool = False) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return a reader of it.
 
         ``cluster_by`` shuffles by its first column and sorts by all of them,
@@ -57,7 +57,9 @@ class TableStore:
         version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{name}/{version}"
         out = df
-        if cluster_by:
+        if cluster_by and colocated:
+            out = out.sortWithinPartitions(*cluster_by)
+        elif cluster_by:
             out = out.hint("rebalance", cluster_by[0]).sortWithinPartitions(*cluster_by)
         elif partition_by:
             # Few files per partition value; adaptive execution splits an oversized value.
