@@ -92,7 +92,7 @@ def stamp_audit(rows: DataFrame, run_ts: datetime, actor: str = DEFAULT_ACTOR,
 def upsert(target: DataFrame, changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Replace the target rows of the changed keys by ``changes`` (one row per key)."""
     kept = target.join(changes.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(changes.select(*target.columns))
+    return kept.unionByName(changes.select(*target.columns)).select(*target.columns)
 
 
 def merge_latest(target: DataFrame, latest: DataFrame, spec: CdcSpec, run_ts: datetime,
@@ -120,7 +120,7 @@ def merge_latest(target: DataFrame, latest: DataFrame, spec: CdcSpec, run_ts: da
         F.coalesce(F.col("_old_by"), F.lit(actor)).alias("inserted_by"),
         run.alias("updated_datetime"), F.lit(actor).alias("updated_by"))
     kept = target.join(hint(changes.select(*keys)), keys, "left_anti")
-    return kept.unionByName(changes.select(*target.columns))
+    return kept.unionByName(changes.select(*target.columns)).select(*target.columns)
 
 
 def merge(target: DataFrame | None, batch: DataFrame, spec: CdcSpec, run_ts: datetime,
@@ -154,7 +154,7 @@ def replace_touched(target: DataFrame, rebuilt: DataFrame, touched: DataFrame, s
         F.coalesce(F.col("_old_by"), F.lit(actor)).alias("inserted_by"),
         run.alias("updated_datetime"), F.lit(actor).alias("updated_by"))
     kept = target.join(touched, keys, "left_anti")
-    return kept.unionByName(stamped.select(*target.columns))
+    return kept.unionByName(stamped.select(*target.columns)).select(*target.columns)
 
 
 def drifted_keys(dim: DataFrame, events: DataFrame, spec: CdcSpec) -> DataFrame:

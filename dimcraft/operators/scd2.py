@@ -80,7 +80,7 @@ def replace_keys(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame, spec
     version start leaves no stale row behind.
     """
     kept = stored.join(touched, list(spec.keys), "left_anti")
-    return kept.unionByName(rebuilt.select(*stored.columns))
+    return kept.unionByName(rebuilt.select(*stored.columns)).select(*stored.columns)
 
 
 def from_snapshots(snapshots: DataFrame, key: str, attrs: list[str], ts_col: str = "snapshot_ts",

@@ -140,7 +140,9 @@ def scheduled_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF,
 
 def dedupe_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per logical change, carrying its latest delivery's source system and batch."""
-    return E.dedupe_events(common.events(spark, data_dir), EMPLOYEE, carry=("source_system", "_de_batch_id"))
+    out = E.dedupe_events(common.events(spark, data_dir), EMPLOYEE, carry=("source_system", "_de_batch_id"))
+    return out.select("employee_id", "full_name", "department", "salary", "_de_source_operation",
+                      "_de_source_datetime", "_de_ingested_datetime", "source_system", "_de_batch_id")
 
 
 def hydrate_sparse_events(spark: SparkSession, data_dir: str) -> DataFrame:

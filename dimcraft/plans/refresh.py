@@ -185,8 +185,9 @@ def replay_history(spark: SparkSession, staged: DataFrame, store: TableStore, sp
     built in one pass instead of one rebuild per day.
     """
     last_day = staged.groupBy(*spec.keys).agg(end_of_day(F.max("ingest_date")).alias("_run"))
-    hist = scd2.history(staged, spec).join(last_day, list(spec.keys))
-    stamped = hist.select(*[c for c in hist.columns if c != "_run"],
+    versions = scd2.history(staged, spec)
+    hist = versions.join(last_day, list(spec.keys))
+    stamped = hist.select(*versions.columns,
                           F.col("_run").alias("inserted_datetime"), F.lit(actor).alias("inserted_by"),
                           F.col("_run").alias("updated_datetime"), F.lit(actor).alias("updated_by"))
     return store.write(table, stamped, cluster_by=(*spec.keys, "valid_from"))

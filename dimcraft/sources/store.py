@@ -95,7 +95,8 @@ class TableStore:
 
     def _reader(self, path: str, schema_json: str) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(schema_json))
-        return self.spark.read.schema(schema).parquet(path)
+        # Partition columns come back last from a folder layout; restore the written order.
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
     def exists(self, name: str) -> bool:
         return self._head(name) is not None
