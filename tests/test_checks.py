@@ -140,3 +140,10 @@ def test_row_checksums_ignore_order_and_see_moved_nulls(spark):
     h1 = quality.batch_checksums(one, "b", ["c1", "c2"]).first()["checksum"]
     h2 = quality.batch_checksums(other, "b", ["c1", "c2"]).first()["checksum"]
     assert h1 != h2
+
+
+def test_store_keeps_column_order_of_partitioned_tables(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    df = spark.createDataFrame([(1, date(2024, 1, 1), "a")], "k long, day date, v string")
+    assert store.write("p", df, partition_by=("day",)).columns == ["k", "day", "v"]
+    assert TableStore(spark, str(tmp_path)).read("p").columns == ["k", "day", "v"]
