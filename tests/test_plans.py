@@ -37,3 +37,16 @@ def test_point_in_time_join_has_no_interval_join(spark, sf001):
 def test_top_by_is_a_per_partition_top_n(spark, sf001):
     dim = scd1.current_state(common.events(spark, sf001), EMPLOYEE)
     assert "TakeOrderedAndProject" in plan(serve.top_by(dim, "employee_id", "salary", ["salary"]))
+
+
+def test_incremental_merge_never_shuffles_the_stored_table(spark, sf001):
+    from datetime import datetime, timezone
+
+    events = common.events(spark, sf001)
+    target = scd1.stamp_audit(scd1.current_state(events, EMPLOYEE), datetime(2025, 1, 1, tzinfo=timezone.utc))
+    latest = scd1.current_state(events.filter("employee_id % 5 = 0"), EMPLOYEE)
+    merged = scd1.merge_latest(target, latest, EMPLOYEE, datetime(2025, 1, 2, tzinfo=timezone.utc),
+                               broadcast_keys=True)
+    text = plan(merged)
+    assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
+    assert text.count("BroadcastHashJoin") >= 3
