@@ -4,7 +4,8 @@ from dimcraft.operators import scd1, scd2, serve
 from dimcraft.plans import business, common
 from dimcraft.spec import EMPLOYEE
 
-FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython")
+# Nested-loop and Cartesian joins, row-at-a-time or Arrow Python, and windows forced into one partition.
+FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "SinglePartition")
 
 
 def plan(df) -> str:
@@ -50,3 +51,10 @@ def test_incremental_merge_never_shuffles_the_stored_table(spark, sf001):
     text = plan(merged)
     assert "SortMergeJoin" not in text and "ShuffledHashJoin" not in text
     assert text.count("BroadcastHashJoin") >= 3
+
+
+def test_builders_keep_windows_partitioned(spark, sf001):
+    events = common.events(spark, sf001)
+    for df in (scd2.history(events, EMPLOYEE), scd1.current_state(events, EMPLOYEE),
+               business.payroll_point_in_time(spark, sf001), business.salary_change_events(spark, sf001)):
+        assert not any(f in plan(df) for f in FORBIDDEN)
