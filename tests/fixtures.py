@@ -71,7 +71,3 @@ def events_df(spark, rows, sparse: bool = False):
         out.append((k, n, d, s, op, src_t, ing_t, "test", 1))
     df = spark.createDataFrame(out, schemas.EMPLOYEE_EVENTS)
     return df.drop("_de_batch_id") if sparse else df
-
-
-def hours(n: float) -> timedelta:
-    return timedelta(hours=n)
