@@ -64,7 +64,8 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The documents with later copies of repeated runs deleted: all columns, ``text`` changed, and ``n_removed`` lines.
+    """The documents with later copies of repeated runs deleted: all columns, ``text`` changed, and
+    ``n_removed`` lines (in place of a column of that name).
 
     A document that repeats nothing keeps its text byte for byte, null included; one that is all repetition is left
     with the empty text.  ``doc_id`` is unique and not null.  An empty table gives an empty result.
@@ -74,4 +75,4 @@ def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     return (docs.join(repeated_lines(docs, least_words).withColumnRenamed("lines", "_lines"), "doc_id", "left")
             .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
             .withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))
-            .select(*docs.columns, "n_removed"))
+            .select(*(name for name in docs.columns if name != "n_removed"), "n_removed"))

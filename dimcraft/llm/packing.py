@@ -68,8 +68,8 @@ def best_fit(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple]:
     return plan
 
 
-def packed(lengths: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``piece`` and ``length`` of 1 to ``capacity``.
+def packed(lengths: DataFrame, capacity: int = CAPACITY, keys: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of 1 to ``capacity`` and ``keys`` that tell them apart.
 
     Every sequence is filled from offset 0 without gaps.  ``lengths`` is read several times: pass a stored table.
     """
@@ -77,7 +77,7 @@ def packed(lengths: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = {row["length"]: row["count"] for row in lengths.groupBy("length").count().collect()}
     plan = spark.createDataFrame(best_fit(counts, capacity), PLAN_SCHEMA)
     # One row for each step of the plan: their number follows the capacity, not the data.
-    keyed = lengths.withColumn("_key", F.struct("doc_id", "piece"))
+    keyed = lengths.withColumn("_key", F.struct(*keys))
     ranked = running_total(keyed, "length", "_key", F.lit(1), "_rank").drop("_key")
     nth = F.col("_rank") - F.col("first_rank")
     return (ranked.join(F.broadcast(plan), "length")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.llm import (
-    exact_dedup, html_text, language, line_dedup, mixing, packing, simhash, token_files, tokens, vector_search,
+    exact_dedup, html_text, language, line_dedup, mixing, packing, repeated_bytes, simhash, token_files, tokens,
+    vector_search,
 )
 from dimcraft.llm.common import scratch_folder, stored
 from dimcraft.sources.tables import read_table
@@ -79,3 +80,9 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return vector_search.neighbours(vectors, vectors.where("vec_id % 20 = 0"), 20)
+
+
+def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without strings of 400 bytes that occur more than once."""
+    kept = repeated_bytes.without_repeats(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
