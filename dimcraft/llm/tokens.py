@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Entries of the word cache of one Python worker (about 150 bytes each); a full cache starts anew.
-CACHE_WORDS = 600_000
+CACHE_WORDS = 1_200_000
 #: The id that ends each document.
 END_ID = 2
 #: Documents handed to the encoder at once, by their total number of characters.
@@ -24,7 +26,7 @@ _SPACE_RUN = re.compile(r" (?!\S)")
 
 
 class WordEncoder:
-    """Byte-level BPE ids of whole texts as little-endian unsigned 32-bit integers.
+    """Byte-level BPE ids of whole texts as little-endian unsigned 32-bit integers (the order of the machines Spark runs on).
 
     The tokenizer's own split never lets a token reach across a space that a visible character follows,
     so a text's ids are those of its words, each with the space before it.  Frequent words are encoded once.
@@ -38,10 +40,24 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        #: Whether an id opens a word: its text starts with the sign that stands for a space.
+        self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.opens[[number for token, number in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of each word with a space before it: many are encoded as one text, which is cut where words open."""
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(" " + word for word in words)],
+                                                        add_special_tokens=False)[0].ids, dtype="<u4")
+        at = np.flatnonzero(self.opens[ids])
+        if len(at) != len(words):  # a word that holds spaces itself
+            return self._ids([" " + word for word in words])
+        flat, at = ids.tobytes(), [*(at * 4).tolist(), len(ids) * 4]
+        return [flat[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_WORD_START.split(x) if _SPACE_RUN.search(x) else x.split(" ") for x in texts]
@@ -49,8 +65,8 @@ class WordEncoder:
         if len(self.words) + len(new) > CACHE_WORDS:
             self.words = {}
             new = {word for words in split for word in words[1:]}
-        new = list(new)
-        self.words.update(zip(new, self._ids([" " + word for word in new]), strict=True))
+        for words in batched(new, 2000):
+            self.words.update(zip(words, self._word_ids(words), strict=True))
         firsts = self._ids([words[0] for words in split])
         return [first + b"".join(map(self.words.__getitem__, words[1:]))
                 for first, words in zip(firsts, split, strict=True)]
