@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.llm.common import stored
@@ -210,8 +210,8 @@ def _counted_repeats(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, [*same, starts, *hashes])), names)
 
     strings = texts.select("anchor", "one", "two", "places", "data").mapInArrow(run, ", ".join(f"{name} long" for name in names))
-    often = strings.groupBy("left", "right").agg(F.sum("places").alias("n")).where("n > 1")
-    return strings.join(often, ["left", "right"]).select("anchor", "one", "two", "first", F.col("first").alias("last"))
+    often = F.sum("places").over(Window.partitionBy("left", "right"))
+    return strings.withColumn("n", often).where("n > 1").select("anchor", "one", "two", "first", F.col("first").alias("last"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -225,13 +225,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                               F.min(F.struct("doc_id", "start", "strings")).alias("at"))
     meeting = (distinct.groupBy("anchor").agg((F.sum("places") + F.max("recurs")).alias("n"), F.sum(F.col("at.strings") + length).alias("bytes"))
                .where("n > 1").select("anchor", (F.col("bytes") > BLOCK // 2).alias("large")))
-    wanted = (distinct.join(meeting, "anchor").select(F.col("at.doc_id").alias("doc_id"), F.struct(
+    # All strings of a text that stands in several places are repeated; only the others are still to be judged.
+    together = distinct.join(meeting, "anchor")
+    copies = together.where("places > 1").select(*content, F.lit(0).cast("long").alias("first"), (F.col("at.strings") - 1).alias("last"))
+    open_ = together.where("places = 1").select("anchor").distinct()
+    wanted = (together.join(open_, "anchor", "left_semi").select(F.col("at.doc_id").alias("doc_id"), F.struct(
         *content, "places", "large", "at.start", (F.col("at.strings") + length - 1).alias("size")).alias("s"))
         .groupBy("doc_id").agg(F.collect_list("s").alias("s")))
     texts = stored(docs.join(wanted, "doc_id").select("data", F.explode("s").alias("s")).select(
         "s.anchor", "s.one", "s.two", "s.places", "s.large",
         F.expr("substring(data, cast(s.start + 1 as int), cast(s.size as int))").alias("data")), "texts")
     repeats = _sorted_repeats(texts.where("not large"), length).union(_counted_repeats(texts.where("large"), length))
+    repeats = repeats.join(texts.where("places = 1").select(*content), content, "left_semi").union(copies)
     return (found.join(repeats, content).groupBy("doc_id").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))).alias("spans")))
 
