@@ -34,20 +34,20 @@ def now_utc() -> datetime:
 
 def batch_window(events: DataFrame, spec: CdcSpec, as_of: datetime, lookback_hours: int,
                  bookmark: datetime | None) -> DataFrame:
-    """Events ingested in the lookback or after the bookmark, up to ``as_of``.
+    """Events ingested in the lookback or after the bookmark, up to ``as_of``; without a bookmark, all up to ``as_of``.
 
     On a staging table partitioned by ``ingest_date`` the same window is also
     stated on the partition column, so only the window's date folders are
     listed and read; on plain files the timestamp filter is pushed to the
     Parquet scan and skips row groups.
     """
+    if bookmark is None:  # nothing says what the stored table has seen
+        return upto(events, spec, as_of)
     ing = F.col(spec.ingest_ts)
     as_of = C.utc(as_of)
     lower = as_of - timedelta(hours=lookback_hours)
-    recent = ing >= C.ts_lit(lower)
-    if bookmark is not None:
-        recent = recent | (ing > C.ts_lit(bookmark))
-        lower = min(lower, C.utc(bookmark))
+    recent = (ing >= C.ts_lit(lower)) | (ing > C.ts_lit(bookmark))
+    lower = min(lower, C.utc(bookmark))
     batch = events.filter(recent & (ing <= C.ts_lit(as_of)))
     if "ingest_date" in events.columns:
         batch = batch.filter(F.col("ingest_date").between(F.lit(lower.date()), F.lit(as_of.date())))
@@ -155,6 +155,10 @@ def heal_current(spark: SparkSession, events: DataFrame, store: TableStore, spec
     return report
 
 
+def last_arrival(events: DataFrame, spec: CdcSpec) -> datetime | None:
+    """The bookmark of a table built from all of these events."""
+    return events.agg(F.max(spec.ingest_ts)).first()[0]
+
 
 def end_of_day(day: Column) -> Column:
     """The last microsecond of a UTC date: the run time of that day's batch."""
@@ -171,7 +175,7 @@ def replay_current(spark: SparkSession, staged: DataFrame, store: TableStore, sp
     """
     upserts, target = scd1.replay_by_day(staged, spec, "ingest_date", end_of_day, actor)
     store.write(f"{table}_daily_upserts", upserts, partition_by=("ingest_date",))
-    return store.write(table, target, cluster_by=tuple(spec.keys))
+    return store.write(table, target, cluster_by=tuple(spec.keys), bookmark=last_arrival(staged, spec))
 
 
 def replay_history(spark: SparkSession, staged: DataFrame, store: TableStore, spec: CdcSpec,
@@ -190,4 +194,4 @@ def replay_history(spark: SparkSession, staged: DataFrame, store: TableStore, sp
     stamped = hist.select(*versions.columns,
                           F.col("_run").alias("inserted_datetime"), F.lit(actor).alias("inserted_by"),
                           F.col("_run").alias("updated_datetime"), F.lit(actor).alias("updated_by"))
-    return store.write(table, stamped, cluster_by=(*spec.keys, "valid_from"))
+    return store.write(table, stamped, cluster_by=(*spec.keys, "valid_from"), bookmark=last_arrival(staged, spec))

@@ -3,8 +3,9 @@
 Each load reads only files that no earlier load took (a small log of loaded
 file paths lives beside the table), enforces the declared schema, adds
 ``ingest_date`` (UTC date of the ingest time, the partition column that
-lookback reads prune on) and appends.  The loaded-files log is appended only
-after the data write succeeded, so a failed load is simply retried.
+lookback reads prune on) and appends.  Every load writes to a folder of its
+own, which counts only once the log of loads names it: a load that breaks off
+halfway adds no row, and its retry adds each row once.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimcraft.functions import columns as C
@@ -39,7 +41,7 @@ class Staging:
 
     def _loaded(self) -> DataFrame:
         try:
-            return self.spark.read.schema(_FILES_SCHEMA).parquet(self.files_path)
+            return self.spark.read.schema(_FILES_SCHEMA).parquet(f"{self.files_path}/*")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err):
                 return self.spark.createDataFrame([], _FILES_SCHEMA)
@@ -57,21 +59,26 @@ class Staging:
             return 0
         use_micros_timestamps(self.spark)
         rows = self.with_ingest_date(self.spark.read.schema(self.schema).parquet(*new))
-        self._write(rows)
-        load_id = uuid.uuid4().hex
-        self.spark.createDataFrame([(p, load_id) for p in new], _FILES_SCHEMA).coalesce(1) \
-            .write.mode("append").parquet(self.files_path)
+        self._write(rows, new)
         return len(new)
 
     def append(self, rows: DataFrame) -> None:
         """Append already-derived rows (e.g. accepted canonical events)."""
         use_micros_timestamps(self.spark)
-        self._write(self.with_ingest_date(rows))
+        self._write(self.with_ingest_date(rows), [None])
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, files: list[str | None]) -> None:
+        load_id = uuid.uuid4().hex
         # Few files per ingest date; adaptive execution splits an oversized date.
-        rows.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date").parquet(self.table_path)
+        rows.hint("rebalance", "ingest_date").write.partitionBy("ingest_date").parquet(f"{self.table_path}/load_id={load_id}")
+        self.spark.createDataFrame([(path, load_id) for path in files], _FILES_SCHEMA).coalesce(1) \
+            .write.parquet(f"{self.files_path}/{load_id}")
 
     def read(self) -> DataFrame:
-        schema = T.StructType([*self.schema.fields, T.StructField("ingest_date", T.DateType())])
-        return self.spark.read.schema(schema).parquet(self.table_path)
+        """The rows of all complete loads; filters on ``ingest_date`` prune folders."""
+        schema = T.StructType([*self.schema.fields, T.StructField("load_id", T.StringType()),
+                               T.StructField("ingest_date", T.DateType())])
+        loads = [row["load_id"] for row in self._loaded().select("load_id").distinct().collect()]
+        if not loads:
+            return self.spark.createDataFrame([], schema).drop("load_id")
+        return self.spark.read.schema(schema).parquet(self.table_path).where(F.col("load_id").isin(loads)).drop("load_id")

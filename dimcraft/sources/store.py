@@ -2,10 +2,12 @@
 
 Parquet has no MERGE, and overwriting a path that the same plan reads empties
 it.  So every write of a table goes to a fresh version folder and becomes
-visible only when one row is appended to the folder's commit log after the
-write succeeded.  Readers take the newest committed version.  A failed write
-leaves the previous version, and the bookmark stored with it, in force, so a
-rerun starts from the same state.  One writer per table is assumed.
+visible only when a commit of one row, in a folder of its own, follows the
+successful write.  Every read takes the version that is newest at that time, so
+long-running jobs see each other's work.  A failed write leaves the previous
+version, and the bookmark stored with it, in force, so a rerun starts from the
+same state.  Writers of different tables, or of one, never touch each other's
+files; of two versions of one table the later one counts.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +30,7 @@ _LOG_SCHEMA = T.StructType([
     T.StructField("bookmark", T.TimestampType()),
     T.StructField("committed_at", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
+    T.StructField("stream_id", T.StringType()),
 ])
 
 
@@ -35,15 +38,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._heads: dict[str, tuple] = {}
 
-    @property
-    def _log_path(self) -> str:
-        return f"{self.root}/_commits"
+    def _log_path(self, name: str) -> str:
+        return f"{self.root}/_commits/{name}"
 
     def write(self, name: str, df: DataFrame, *, cluster_by: tuple[str, ...] = (),
               partition_by: tuple[str, ...] = (), bookmark: datetime | None = None,
-              batch_id: int | None = None, colocated: bool = False) -> DataFrame:
+              batch_id: int | None = None, stream_id: str | None = None, colocated: bool = False) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return a reader of it.
 
         ``cluster_by`` shuffles by its first column and sorts by all of them,
@@ -70,28 +71,22 @@ class TableStore:
         writer.parquet(path)
         schema_json = df.schema.json()
         commit = self.spark.createDataFrame(
-            [(name, version, path, schema_json, bookmark, now, batch_id)], _LOG_SCHEMA)
-        commit.coalesce(1).write.mode("append").parquet(self._log_path)
-        self._heads[name] = (path, schema_json, bookmark, batch_id)
+            [(name, version, path, schema_json, bookmark, now, batch_id, stream_id)], _LOG_SCHEMA)
+        commit.coalesce(1).write.parquet(f"{self._log_path(name)}/{version}")
         return self._reader(path, schema_json)
 
-    def _head(self, name: str) -> tuple | None:
-        if name in self._heads:
-            return self._heads[name]
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path)
-            rows = (log.filter(F.col("table_name") == name)
-                    .orderBy(F.col("committed_at").desc(), F.col("version").desc())
-                    .limit(1).collect())
-        except Exception as err:  # a store without commits yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        if not rows:
+    def _head(self, name: str) -> Row | None:
+        """The newest commit of a table; only its own small file is read, however many came before."""
+        jvm = self.spark._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self._log_path(name))
+        files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not files.exists(folder):
             return None
-        head = (rows[0]["path"], rows[0]["schema_json"], rows[0]["bookmark"], rows[0]["batch_id"])
-        self._heads[name] = head
-        return head
+        versions = sorted((status.getPath().getName() for status in files.listStatus(folder)), reverse=True)
+        for version in versions:  # names start with the time of the write
+            if files.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{version}/_SUCCESS")):
+                return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self._log_path(name)}/{version}").first()
+        return None
 
     def _reader(self, path: str, schema_json: str) -> DataFrame:
         schema = T.StructType.fromJson(json.loads(schema_json))
@@ -103,16 +98,16 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame | None:
         head = self._head(name)
-        return None if head is None else self._reader(head[0], head[1])
+        return None if head is None else self._reader(head["path"], head["schema_json"])
 
     def bookmark(self, name: str) -> datetime | None:
         head = self._head(name)
-        return None if head is None else head[2]
+        return None if head is None else head["bookmark"]
 
-    def last_batch(self, name: str) -> int | None:
-        """The stream batch id that produced the newest version (None when unknown)."""
+    def last_batch(self, name: str, stream_id: str) -> int | None:
+        """The batch of this stream that produced the newest version; None if something else did."""
         head = self._head(name)
-        return None if head is None else head[3]
+        return head["batch_id"] if head is not None and head["stream_id"] == stream_id else None
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
