@@ -38,7 +38,7 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """``doc_id`` and ``lines``: the numbers, from 0, of the lines that repeat an earlier run.
 
     Earlier means a smaller ``doc_id``, or further up in the same document.  Lines are compared without white space
-    at their ends; lines without words neither match nor break a run.  Documents without such lines don't appear.
+    at their ends; lines without words neither match nor break a run, and go with the run they stand in.  Documents without such lines don't appear.
     """
     text = F.split(F.coalesce("text", F.lit("")), "\n")
     words = F.regexp_count(F.col("text"), F.lit(r"\S+"))
