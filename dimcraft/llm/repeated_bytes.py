@@ -211,7 +211,10 @@ def _counted_repeats(texts: DataFrame, length: int) -> DataFrame:
 
     strings = texts.select("anchor", "one", "two", "places", "data").mapInArrow(run, ", ".join(f"{name} long" for name in names))
     often = F.sum("places").over(Window.partitionBy("left", "right"))
-    return strings.withColumn("n", often).where("n > 1").select("anchor", "one", "two", "first", F.col("first").alias("last"))
+    text = Window.partitionBy("anchor", "one", "two").orderBy("first")
+    return (strings.withColumn("n", often).where("n > 1 and places = 1")
+            .withColumn("run", F.col("first") - F.row_number().over(text))  # the same for neighbouring strings
+            .groupBy("anchor", "one", "two", "run").agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run"))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -236,7 +239,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "s.anchor", "s.one", "s.two", "s.places", "s.large",
         F.expr("substring(data, cast(s.start + 1 as int), cast(s.size as int))").alias("data")), "texts")
     repeats = _sorted_repeats(texts.where("not large"), length).union(_counted_repeats(texts.where("large"), length))
-    repeats = repeats.join(texts.where("places = 1").select(*content), content, "left_semi").union(copies)
+    repeats = repeats.union(copies)
     return (found.join(repeats, content).groupBy("doc_id").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("first")).alias("start"), (F.col("start") + F.col("last") + length).alias("end"))).alias("spans")))
 
