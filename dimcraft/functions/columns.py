@@ -82,16 +82,6 @@ def record_hash(key: str | Column, texts: list[str], numbers: list[str]) -> Colu
     return F.md5(F.concat_ws("|", *parts))
 
 
-def attr_hash(cols: list[str]) -> Column:
-    """MD5 of the pipe-joined attribute values, NULL as the empty string.
-
-    A compact change marker for stores that keep one hash per version.  It
-    cannot tell NULL from '' and is ambiguous when a value contains '|', so the
-    history build compares the values themselves (NULL-safely) instead.
-    """
-    return F.md5(F.concat_ws("|", *[F.coalesce(col(c).cast("string"), F.lit("")) for c in cols]))
-
-
 def row_checksum(cols: list[str]) -> Column:
     """Per-row 64-bit hash for control totals; a NULL flag per column keeps (a, NULL) and (NULL, a) apart."""
     flags = F.concat_ws("", *[F.when(col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in cols])

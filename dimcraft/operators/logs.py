@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
+from dimcraft.operators.segments import running_sums
+from dimcraft.spec import SkewPolicy
 
 
 def _windows(ts: str, as_of: datetime, recent_days: int, baseline_days: int):
@@ -27,7 +29,7 @@ def slowdown_triage(log: DataFrame, by: str, measure: str, ts: str, as_of: datet
     percentile only through a conditional column, so one aggregate serves both.
     """
     recent, base = _windows(ts, as_of, recent_days, baseline_days)
-    rows = log.select(by, F.when(recent, F.col(measure)).alias("_r"), F.when(base, F.col(measure)).alias("_b"))
+    rows = log.filter(recent | base).select(by, F.when(recent, F.col(measure)).alias("_r"), F.when(base, F.col(measure)).alias("_b"))
     agg = (rows.groupBy(by)
            .agg(F.count("_r").alias("recent_count"),
                 F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _r)").cast("long").alias("recent_p50_ms"),
@@ -55,3 +57,40 @@ def cost_spike_triage(log: DataFrame, by: list[str], measure: str, ts: str, as_o
     top = scored.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *by,
                       "recent_credits", "baseline_weekly_credits", "excess")
+
+
+def run_monitor(runs: DataFrame, by: str, days: int = 7, skew: SkewPolicy = SkewPolicy()) -> DataFrame:
+    """Each run with its scan against the usual scan of its group, and how many runs of the group overlap it.
+
+    The usual scan is the mean over successful runs that started in the ``days`` before.  A run lasts
+    from its start until ``elapsed_ms`` later, end exclusive; one of 0 ms overlaps nothing.  Runs are
+    never paired: one sweep over starts and ends keeps running totals, and every run reads them at its
+    start, at its end and at the beginning of its comparison window.  Scans without a size do not count.
+    """
+    start, lasts = F.unix_micros("start_time"), F.col("elapsed_ms") > 0
+    end = start + F.col("elapsed_ms") * 1000
+    usable = F.when(F.col("status") == "SUCCESS", F.col("bytes_scanned"))
+
+    def point(at: Column, rank: int, kind: str) -> Column:
+        return F.struct(F.timestamp_micros(at).alias("_at"), F.lit(rank).alias("_rank"), F.lit(kind).alias("_kind"))
+    # At one instant runs end first, then the totals are read, then runs start.
+    points = F.array(point(end, 0, "end"), point(start, 1, "at_start"), point(end, 1, "at_end"),
+                     point(start - days * C.MICROS_PER_DAY, 1, "at_window"), point(start, 2, "start"))
+    swept = runs.select("query_id", by, lasts.alias("_lasts"), usable.alias("_bytes"), F.inline(points))
+    starts = F.col("_kind") == "start"
+    one = lambda condition: F.when(condition, F.lit(1)).otherwise(F.lit(0))
+    totals = running_sums(swept, [by], "_at", [F.col("_at"), F.col("_rank"), F.col("_kind"), F.col("query_id")], {
+        "_started": one(starts & F.col("_lasts")), "_ended": one((F.col("_kind") == "end") & F.col("_lasts")),
+        "_scans": one(starts & F.col("_bytes").isNotNull()),
+        "_scanned": F.when(starts & F.col("_bytes").isNotNull(), F.col("_bytes")).otherwise(F.lit(0)).cast("decimal(28,0)"),
+    }, skew)
+    read = lambda kind, total: F.max(F.when(F.col("_kind") == kind, F.col(total)))
+    figures = totals.groupBy("query_id").agg(
+        (read("at_start", "_scanned") - read("at_window", "_scanned")).cast("double").alias("_sum"),
+        (read("at_start", "_scans") - read("at_window", "_scans")).alias("_n"),
+        (read("at_end", "_started") - read("at_start", "_ended") - 1).alias("_others"))
+    usual = F.try_divide("_sum", "_n")
+    return runs.join(figures, "query_id").select(
+        "query_id", by, "start_time", "bytes_scanned", usual.alias("usual_bytes"),
+        F.try_divide(F.col("bytes_scanned").cast("double"), usual).alias("scan_growth"),
+        F.when(lasts, F.col("_others")).otherwise(F.lit(0)).cast("long").alias("overlapping_runs"))

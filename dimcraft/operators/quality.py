@@ -281,3 +281,28 @@ def batch_checksums(rows: DataFrame, batch_col: str, cols: list[str]) -> DataFra
     """
     h = C.row_checksum(cols).cast("decimal(38,0)")
     return rows.groupBy(batch_col).agg(F.count(F.lit(1)).alias("rows"), F.sum(h).alias("checksum"))
+
+
+def landed_checksums(events: DataFrame, batch_col: str, cols: list[str], ts: str) -> DataFrame:
+    """Per landed batch: rows and the sum of row hashes as the sources compute them for their control files.
+
+    A row's hash is the first 32 bits of the MD5 of its values and its source
+    time in epoch microseconds, joined by '|', NULL as empty text.
+    """
+    texts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols]
+    digest = F.md5(F.concat_ws("|", *texts, F.coalesce(F.unix_micros(ts).cast("string"), F.lit(""))))
+    row_hash = F.conv(F.substring(digest, 1, 8), 16, 10).cast("long")
+    return events.groupBy(F.col(batch_col).alias("batch_id")).agg(F.count(F.lit(1)).alias("landed_rows"),
+                                                                 F.sum(row_hash).alias("landed_checksum"))
+
+
+def verify_checksums(landed: DataFrame, declared: DataFrame) -> DataFrame:
+    """Each batch's landed checksum against the declared one; repeated declarations count once."""
+    both = landed.join(declared.distinct(), "batch_id", "full")
+    zero = F.lit(0).cast("long")
+    status = (F.when(F.col("row_checksum").isNull(), F.lit("missing_checksum"))
+              .when(F.col("landed_rows").isNull(), F.lit("not_landed"))
+              .when(F.col("row_checksum") != F.col("landed_checksum"), F.lit("mismatch")).otherwise(F.lit("ok")))
+    return both.select("batch_id", F.coalesce("landed_rows", zero).alias("landed_rows"),
+                       F.col("row_checksum").alias("declared_checksum"),
+                       F.coalesce("landed_checksum", zero).alias("landed_checksum"), status.alias("status"))

@@ -52,11 +52,11 @@ def merge_sparse_state(stored: DataFrame, batch: DataFrame, spec: CdcSpec) -> Da
     return both.groupBy(*spec.keys).agg(*[F.max(c).alias(c) for c in cols])
 
 
-def state_to_dimension(state: DataFrame, spec: CdcSpec) -> DataFrame:
+def state_to_dimension(state: DataFrame, spec: CdcSpec, audit: tuple[str, ...] = ()) -> DataFrame:
     return state.select(*spec.keys, *[F.col(f"_a_{a}._v").alias(a) for a in spec.attrs],
                         C.is_active("_w._op").alias("is_active"),
                         F.col("_w._op").alias("last_source_operation"),
-                        F.col("_w._s").alias("last_source_datetime"))
+                        F.col("_w._s").alias("last_source_datetime"), *audit)
 
 
 def current_state_sparse(events: DataFrame, spec: CdcSpec) -> DataFrame:
@@ -89,12 +89,6 @@ def stamp_audit(rows: DataFrame, run_ts: datetime, actor: str = DEFAULT_ACTOR,
                     run.alias("updated_datetime"), F.lit(actor).alias("updated_by")))
 
 
-def upsert(target: DataFrame, changes: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Replace the target rows of the changed keys by ``changes`` (one row per key)."""
-    kept = target.join(changes.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(changes.select(*target.columns)).select(*target.columns)
-
-
 def merge_latest(target: DataFrame, latest: DataFrame, spec: CdcSpec, run_ts: datetime,
                  actor: str = DEFAULT_ACTOR, broadcast_keys: bool = False) -> DataFrame:
     """Guarded upsert of one row per key (the batch's latest event per key, as built by

@@ -170,23 +170,29 @@ def next_row(df: DataFrame, keys: list[str], time_col: str, order: list[Column],
     return by_heat(df, spec, build)
 
 
-def running_count(df: DataFrame, keys: list[str], time_col: str, order: list[Column], counted: Column,
-                  skew: SkewPolicy) -> DataFrame:
-    """Adds ``_running``: how many rows of the same key up to and including this one (in
-    ``order``) satisfy ``counted``.  Hot keys add the counts of their earlier segments."""
+def running_sums(df: DataFrame, keys: list[str], time_col: str, order: list[Column], sums: dict[str, Column],
+                 skew: SkewPolicy) -> DataFrame:
+    """Adds for each of ``sums`` its total over the rows of the same key up to and including this
+    one (in ``order``).  Hot keys add the totals of their earlier segments."""
     spec = CdcSpec(keys=tuple(keys), attrs=(), source_ts=time_col, ingest_ts=time_col, skew=skew)
     cols = df.columns
-    flag = F.when(counted, F.lit(1)).otherwise(F.lit(0))
 
     def build(d: DataFrame, segmented: bool) -> DataFrame:
         d = pinned(assign_segments(d, spec, segmented), segmented, "running")
         w = seg_window(spec, segmented).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        local = d.withColumn("_running", F.sum(flag).over(w))
+        local = d.select("*", *[F.sum(c).over(w).alias(name) for name, c in sums.items()])
         if not segmented:
-            return local.select(*cols, "_running")
-        per_seg = d.groupBy(*keys, SEG).agg(F.sum(flag).alias("_n"))
+            return local.select(*cols, *sums)
+        per_seg = d.groupBy(*keys, SEG).agg(*[F.sum(c).alias(name) for name, c in sums.items()])
         earlier = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = per_seg.select(*keys, SEG, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+        offsets = per_seg.select(*keys, SEG, *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in sums])
         joined = local.join(offsets, [*keys, SEG], "left")
-        return joined.select(*cols, (F.col("_running") + F.coalesce(F.col("_offset"), F.lit(0))).alias("_running"))
+        return joined.select(*cols, *[(F.col(name) + F.coalesce(F.col(f"_before_{name}"), F.lit(0))).alias(name)
+                                      for name in sums])
     return by_heat(df, spec, build)
+
+
+def running_count(df: DataFrame, keys: list[str], time_col: str, order: list[Column], counted: Column,
+                  skew: SkewPolicy) -> DataFrame:
+    """Adds ``_running``: how many rows of the same key up to and including this one satisfy ``counted``."""
+    return running_sums(df, keys, time_col, order, {"_running": F.when(counted, F.lit(1)).otherwise(F.lit(0))}, skew)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
@@ -28,6 +28,97 @@ def bridge_daily(left: DataFrame, right: DataFrame, key: str, left_cols: list[st
         .select(key, "day", *left_cols, *right_cols)
 
 
+def bridge_hourly(left: DataFrame, right: DataFrame, key: str, left_cols: list[str], right_cols: list[str],
+                  first: datetime, last: datetime) -> DataFrame:
+    """One row per (key, tick) where either history has a version valid at a full hour from ``first`` to ``last``."""
+    hour = lambda t: int(t.timestamp()) // 3600
+
+    def expand(h: DataFrame, cols: list[str]) -> DataFrame:
+        # The first full hour at or after an instant is the first one that a version starting there covers.
+        reached = lambda c: F.ceil(F.unix_micros(c) / F.lit(C.MICROS_PER_HOUR)).cast("long")
+        lo = F.greatest(reached("valid_from"), F.lit(hour(first)))
+        hi = F.least(F.coalesce(reached("valid_to") - 1, F.lit(hour(last))), F.lit(hour(last)))
+        spans = h.select(key, *cols, lo.alias("_lo"), hi.alias("_hi")).filter("_lo <= _hi")
+        return spans.select(key, *cols, F.explode(F.sequence("_lo", "_hi")).alias("_hour")) \
+            .select(key, F.timestamp_seconds(F.col("_hour") * 3600).alias("tick"), *cols)
+    return expand(left, left_cols).join(expand(right, right_cols), [key, "tick"], "full") \
+        .select(key, "tick", *left_cols, *right_cols)
+
+
+def transitions(history: DataFrame, key: str, cols: list[str]) -> DataFrame:
+    """Per key and instant ``at``: the version that ends there (``before``) and the one that starts there (``after``).
+
+    One of them is NULL at a start without a predecessor and at an end without a
+    successor.  Versions of a key never overlap, and zero-length ones are left
+    out, so there is at most one of each and a plain aggregate pairs them.
+    """
+    lasting = history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
+    version = F.struct(*cols)
+    ends = F.array(F.struct(F.col("valid_from").alias("at"), F.lit(True).alias("_starts")),
+                   F.struct(F.col("valid_to").alias("at"), F.lit(False).alias("_starts")))
+    points = lasting.select(key, version.alias("_v"), F.inline(ends)).filter(F.col("at").isNotNull())
+    return points.groupBy(key, "at").agg(F.max(F.when(~F.col("_starts"), F.col("_v"))).alias("before"),
+                                         F.max(F.when(F.col("_starts"), F.col("_v"))).alias("after"))
+
+
+def monthly_turnover(history: DataFrame, key: str, group: Column, start: str, end: str) -> DataFrame:
+    """Per ``group`` and month from ``start`` to ``end``: joiners, leavers and moves, with the headcount before and after.
+
+    Opening headcounts are running
+    sums of the moves of all earlier months, so no version is expanded to the
+    months it covers and the figures always reconcile.
+    """
+    grouped = history.select(key, "valid_from", "valid_to", group.alias("_g"))
+    moves = transitions(grouped, key, ["_g"])
+    first = F.lit(start).cast("date")
+    # Everything before the first month only counts towards its opening headcount.
+    month = F.greatest(C.utc_month("at"), F.add_months(first, -1))
+    before, after = F.col("before"), F.col("after")
+    one = lambda condition: F.when(condition, F.lit(1)).otherwise(F.lit(0))
+    moved = before.isNotNull() & after.isNotNull() & ~before["_g"].eqNullSafe(after["_g"])
+    sides = F.array(F.struct(after["_g"].alias("_g"), one(before.isNull() & after.isNotNull()).alias("joiners"),
+                             one(moved).alias("moved_in"), F.lit(0).alias("leavers"), F.lit(0).alias("moved_out")),
+                    F.struct(before["_g"].alias("_g"), F.lit(0).alias("joiners"), F.lit(0).alias("moved_in"),
+                             one(after.isNull() & before.isNotNull()).alias("leavers"), one(moved).alias("moved_out")))
+    figures = ["joiners", "moved_in", "leavers", "moved_out"]
+    counted = (moves.select(month.alias("month"), F.inline(sides))
+               .filter(F.col("joiners") + F.col("moved_in") + F.col("leavers") + F.col("moved_out") > 0)
+               .groupBy("_g", "month").agg(*[F.sum(f).alias(f) for f in figures]))
+    months = F.explode(F.sequence(first, F.trunc(F.lit(end).cast("date"), "month"), F.expr("interval 1 month")))
+    empty = counted.select("_g").distinct().select("_g", months.alias("month"), *[F.lit(0).cast("long").alias(f) for f in figures])
+    full = counted.unionByName(empty).groupBy("_g", "month").agg(*[F.sum(f).alias(f) for f in figures])
+    net = F.col("joiners") + F.col("moved_in") - F.col("leavers") - F.col("moved_out")
+    closing = F.sum(net).over(Window.partitionBy("_g").orderBy("month"))
+    rows = full.withColumn("closing", closing).withColumn("opening", F.col("closing") - net)
+    return rows.filter((F.col("month") >= first) & (F.col("month") <= F.lit(end).cast("date"))
+                       & (F.greatest("opening", "closing", *figures) > 0)) \
+        .select("month", F.col("_g").alias("group"), "opening", *figures, "closing")
+
+
+def lifecycle_events(history: DataFrame, key: str, attrs: dict[str, Column]) -> DataFrame:
+    """Starts, returns, ends and attribute changes of one history as events.
+
+    ``attrs`` maps each tracked attribute to its text.  A start is the key's
+    first version; a later version that follows none directly is a return.
+    Attribute, old and new value are NULL in all rows but changes.
+    """
+    moves = transitions(history.select(key, "valid_from", "valid_to", *[c.alias(a) for a, c in attrs.items()]),
+                        key, list(attrs))
+    before, after = F.col("before"), F.col("after")
+    firsts = moves.filter(before.isNull()).groupBy(key).agg(F.min("at").alias("_first"))
+    plain = moves.filter(before.isNull() | after.isNull()).join(firsts, key).select(
+        key, F.col("at").alias("event_ts"),
+        F.when(after.isNull(), F.lit("ended")).when(F.col("at") == F.col("_first"), F.lit("started"))
+        .otherwise(F.lit("returned")).alias("event_type"),
+        *[F.lit(None).cast("string").alias(c) for c in ("attribute", "old_value", "new_value")])
+    changes = F.filter(F.array(*[F.when(~before[a].eqNullSafe(after[a]), F.struct(
+        F.lit(a).alias("attribute"), before[a].alias("old_value"), after[a].alias("new_value"))) for a in attrs]),
+        lambda change: change.isNotNull())
+    changed = moves.filter(before.isNotNull() & after.isNotNull()).select(
+        key, F.col("at").alias("event_ts"), F.lit("changed").alias("event_type"), F.inline(changes))
+    return plain.unionByName(changed)
+
+
 def unified_history(left: DataFrame, right: DataFrame, key: str, left_cols: list[str], right_cols: list[str],
                     skew: SkewPolicy = SkewPolicy()) -> DataFrame:
     """One timeline per key from two histories, cut at every version boundary of either.

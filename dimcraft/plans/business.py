@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators import scd1, scd2, serve
+from dimcraft.operators import lines, scd1, scd2, serve, temporal
 from dimcraft.plans import common
+from dimcraft.sources.store import materialize
 from dimcraft.sources.tables import read_table
 from dimcraft.spec import EMPLOYEE, EMPLOYEE_SPARSE, POSITION
 
 ATTRS = ["full_name", "department", "salary"]
+SALARY_MART = "mart_department_salary"
+ROSTER_MART = "mart_active_roster"
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,15 +104,18 @@ def headcount_by_department_daily(spark: SparkSession, data_dir: str, start: str
                          F.col("measure_total").alias("salary_total"))
 
 
-def department_salary_mart(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Pre-aggregated salary figures of active employees per department, written as a table."""
-    dim = current(spark, data_dir).filter(F.col("is_active"))
+def salary_mart(dim: DataFrame) -> DataFrame:
+    """Salary figures of the active employees of a current dimension per department."""
     s = F.col("salary")
-    mart = (dim.groupBy(C.norm_label("department").alias("department"))
+    return (dim.filter("is_active").groupBy(C.norm_label("department").alias("department"))
             .agg(F.count(F.lit(1)).alias("employees"), F.count(s).alias("salaried"),
                  F.sum(s).alias("salary_total"), F.min(s).alias("salary_min"), F.max(s).alias("salary_max"))
             .withColumn("salary_avg", F.try_divide(F.col("salary_total").cast("double"), F.col("salaried"))))
-    return common.store(spark, warehouse).write("mart_department_salary", mart)
+
+
+def department_salary_mart(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Pre-aggregated salary figures of active employees per department, written as a table."""
+    return common.store(spark, warehouse).write(SALARY_MART, salary_mart(current(spark, data_dir)))
 
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
@@ -160,3 +166,17 @@ def manager_span_of_control(spark: SparkSession, data_dir: str, start: str = "20
             .select(F.col("day").alias("month_end"), F.col("group").alias("manager_id"),
                     F.col("headcount").alias("direct_reports"),
                     F.coalesce(F.col("is_active"), F.lit(False)).alias("manager_active")))
+
+
+def department_turnover_monthly(spark: SparkSession, data_dir: str, start: str = "2024-01-01",
+                                end: str = "2024-12-31") -> DataFrame:
+    """Joiners, leavers and transfers per department and month, with reconciling headcounts."""
+    turnover = temporal.monthly_turnover(history(spark, data_dir), "employee_id", C.norm_label("department"), start, end)
+    return turnover.withColumnRenamed("group", "department")
+
+
+def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current employee's line to the top and the number of people below them."""
+    staff = scd1.current_state(common.positions(spark, data_dir), POSITION).filter("is_active")
+    staff = materialize(staff.select("employee_id", "manager_id"), spark, "staff")
+    return lines.reporting_lines(staff, "employee_id", "manager_id")

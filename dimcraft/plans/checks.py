@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators import events as E
 from dimcraft.operators import logs, quality, scd1, scd2
-from dimcraft.plans import common
+from dimcraft.plans import business, common
 from dimcraft.plans import refresh as R
+from dimcraft.sources.store import TableStore, materialize
 from dimcraft.sources.tables import read_table
 from dimcraft.spec import EMPLOYEE
 
@@ -39,7 +41,34 @@ def verify_control_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.verify_control_files(_landed(spark, data_dir), read_table(spark, data_dir, "batch_manifests"))
 
 
-def _year_end_snapshot(spark: SparkSession, data_dir: str, ts: str = YEAR_END) -> DataFrame:
+def verify_batch_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed batch against its declared checksum: rows lost or altered although the counts agree."""
+    cols = ["employee_id", *COMPARED, "_de_source_operation"]
+    landed = quality.landed_checksums(common.events(spark, data_dir), "_de_batch_id", cols, "_de_source_datetime")
+    return quality.verify_checksums(landed, read_table(spark, data_dir, "batch_checksums"))
+
+
+def verified_current_dimension(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """The current dimension from verified batches alone.
+
+    A batch counts when rows, salary total, distinct employees and checksum are
+    all declared and all agree.  Every row of the other batches goes to a
+    quarantine table with the reasons.
+    """
+    events, store = common.events(spark, data_dir), common.store(spark, warehouse)
+    totals = verify_control_files(spark, data_dir).select("batch_id", F.col("status").alias("_totals"))
+    sums = verify_batch_checksums(spark, data_dir).select("batch_id", F.col("status").alias("_checksum"))
+    failed = [F.when(F.col(c) != "ok", F.col(c)) for c in ("_totals", "_checksum")]
+    batches = totals.join(sums, "batch_id", "full").select(
+        F.col("batch_id").alias("_de_batch_id"), F.concat_ws(", ", *failed).alias("reason"))
+    judged = events.join(materialize(batches, spark, "judged-batches"), "_de_batch_id", "left")
+    held_back = judged.filter(F.coalesce(F.col("reason") != "", F.lit(True)))
+    store.write("quarantined_events", held_back.select(*events.columns, "reason"))
+    dim = scd1.current_state(judged.filter(F.col("reason") == ""), EMPLOYEE)
+    return store.write("dim_employee_verified", dim, cluster_by=EMPLOYEE.keys, colocated=True)
+
+
+def year_end_snapshot(spark: SparkSession, data_dir: str, ts: str = YEAR_END) -> DataFrame:
     snaps = read_table(spark, data_dir, "source_snapshots")
     return snaps.filter(F.col("snapshot_ts") == C.ts_lit(ts))
 
@@ -47,7 +76,7 @@ def _year_end_snapshot(spark: SparkSession, data_dir: str, ts: str = YEAR_END) -
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate control totals of the current dimension against the year-end source snapshot."""
     dim = scd1.current_state(common.events(spark, data_dir), EMPLOYEE)
-    src = _year_end_snapshot(spark, data_dir)
+    src = year_end_snapshot(spark, data_dir)
     d_active = F.col("is_active")
     s_active = F.coalesce(F.col("status") == "ACTIVE", F.lit(False))
     measures = lambda active: {
@@ -80,7 +109,7 @@ def _reconcile(dim: DataFrame, src: DataFrame) -> DataFrame:
 def reconcile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of the current dimension that are missing, extra or wrong against the year-end snapshot."""
     dim = scd1.current_state(common.events(spark, data_dir), EMPLOYEE)
-    return _reconcile(dim, _year_end_snapshot(spark, data_dir))
+    return _reconcile(dim, year_end_snapshot(spark, data_dir))
 
 
 def reconcile_sampled(spark: SparkSession, data_dir: str, modulus: int = 100, below: int = 5) -> DataFrame:
@@ -91,7 +120,7 @@ def reconcile_sampled(spark: SparkSession, data_dir: str, modulus: int = 100, be
     """
     sample = (F.col("employee_id") % modulus) < below
     dim = scd1.current_state(common.events(spark, data_dir).filter(sample), EMPLOYEE)
-    src = _year_end_snapshot(spark, data_dir).filter(sample)
+    src = year_end_snapshot(spark, data_dir).filter(sample)
     issues = _reconcile(dim, src)
     keys = dim.select("employee_id").union(src.select("employee_id")).distinct()
     n = keys.agg(F.count(F.lit(1)).alias("sampled_keys"))
@@ -180,21 +209,46 @@ def cost_spike_triage(spark: SparkSession, data_dir: str, as_of: str = "2025-01-
     return logs.cost_spike_triage(log, ["warehouse_name", "query_tag"], "credits_used", "start_time", C.utc(as_of))
 
 
-def first_bad_layer(spark: SparkSession, data_dir: str, snapshot_ts: str = YEAR_END) -> DataFrame:
-    """Keys of the active-employee report that disagree with the source's year-end snapshot, each
-    with the first layer (staging, dimension, report) where its row was lost or changed.
+def refresh_run_monitor(spark: SparkSession, data_dir: str,
+                        tags: tuple[str, ...] = ("dim_employee_refresh", "dim_history_refresh")) -> DataFrame:
+    """Each dimension refresh run: its scan against the usual scan, and the runs it overlapped."""
+    log = read_table(spark, data_dir, "query_history").filter(F.col("query_tag").isin(*tags))
+    return logs.run_monitor(log, "query_tag")
 
-    Layers hold active employees with (full_name, department, salary): the
-    source snapshot ('ACTIVE' rows), staging (each key's latest event up to
-    the snapshot, when it is a create or update), the current dimension built
-    from the same events, and the active roster report.
+
+def mart_totals_check(events: DataFrame, store: TableStore, as_of: str | datetime) -> DataFrame:
+    """The stored department mart's totals against staging up to ``as_of`` and against the mart's previous run.
+
+    Both marts are read as their runs left them.  A department that a side lacks counts as 0 there.
+    The comparison is stored, so that the next one has this run's totals.
     """
-    events = common.events(spark, data_dir).filter(F.col("_de_ingested_datetime") <= C.ts_lit(snapshot_ts))
-    source = _year_end_snapshot(spark, data_dir, snapshot_ts).filter(F.col("status") == "ACTIVE")
-    latest = E.latest_per_key(events, EMPLOYEE)
-    staging = latest.filter(C.is_active(EMPLOYEE.op))
-    dim = scd1.current_state(events, EMPLOYEE)
-    report = dim.filter("is_active")
-    layers = [("source", source), ("staging", staging), ("dimension", dim.filter("is_active")), ("report", report)]
+    sides = {"staging": business.salary_mart(scd1.current_state(R.upto(events, EMPLOYEE, as_of), EMPLOYEE)),
+             "mart": store.read(business.SALARY_MART), "prior": store.read(business.SALARY_MART, back=1)}
+    totals = None
+    for name, side in sides.items():
+        if side is not None:
+            side = side.select("department", "employees", "salary_total", F.lit(name).alias("_side"))
+            totals = side if totals is None else totals.unionByName(side)
+    of = lambda side, figure: F.coalesce(F.sum(F.when(F.col("_side") == side, F.col(figure))), F.lit(0)).cast("long")
+    both = totals.groupBy("department").agg(*[of(side, figure).alias(f"{side}_{figure}")
+                                              for figure in ("employees", "salary_total") for side in sides])
+    agree = [F.col(f"mart_{f}") == F.col(f"staging_{f}") for f in ("employees", "salary_total")]
+    checked = both.select("*", (agree[0] & agree[1]).alias("matches_staging"),
+                          (F.col("mart_employees") - F.col("prior_employees")).alias("employees_change"),
+                          (F.col("mart_salary_total") - F.col("prior_salary_total")).alias("salary_change"))
+    return store.write("mart_totals_check", checked, bookmark=C.utc(as_of))
+
+
+def first_bad_layer(source: DataFrame, staged: DataFrame, store: TableStore) -> DataFrame:
+    """Active employees that the stored roster report has wrong, each with the first layer that went wrong.
+
+    ``source`` is the source system's own snapshot and ``staged`` the staged
+    events up to its time.  Dimension and report are read as their last runs
+    stored them, so a stale or broken table shows as the layer it is.
+    """
+    layers = [("source", source.filter("status = 'ACTIVE'")),
+              ("staging", scd1.current_state(staged, EMPLOYEE).filter("is_active")),
+              ("dimension", store.read(R.CURRENT_TABLE).filter("is_active")),
+              ("report", store.read(business.ROSTER_MART))]
     return quality.first_bad_layer([(n, d.select("employee_id", *COMPARED)) for n, d in layers],
                                    "employee_id", COMPARED)

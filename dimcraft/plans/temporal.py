@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
 from dimcraft.operators import scd2, temporal
 from dimcraft.plans import common
+from dimcraft.plans.refresh import MAX_BROADCAST_KEYS
+from dimcraft.sources.store import TableStore, bounded_broadcast, materialize
 from dimcraft.sources.tables import read_table
 from dimcraft.spec import EMPLOYEE, POSITION
 
@@ -44,3 +48,48 @@ def scd2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee history built by comparing the source system's successive snapshots."""
     snaps = read_table(spark, data_dir, "source_snapshots")
     return scd2.from_snapshots(snaps, "employee_id", E_COLS)
+
+
+def employee_lifecycle_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Employee and position history as one stream of lifecycle events; written as a table."""
+    text = lambda cols: {c: F.col(c).cast("string") for c in cols}
+    e = temporal.lifecycle_events(scd2.history(common.events(spark, data_dir), EMPLOYEE), "employee_id", text(E_COLS))
+    p = temporal.lifecycle_events(scd2.history(common.positions(spark, data_dir), POSITION), "employee_id",
+                                  text(P_COLS) | {"fte": F.col("fte").cast("decimal(10,1)").cast("string")})
+    both = e.withColumn("history", F.lit("employee")).unionByName(p.withColumn("history", F.lit("position")))
+    events = both.select("employee_id", "event_ts", "history", "event_type", "attribute", "old_value", "new_value")
+    return common.store(spark, warehouse).write("employee_lifecycle_events", events, cluster_by=("employee_id", "event_ts"))
+
+
+def refresh_hourly_bridge(events: DataFrame, positions: DataFrame, store: TableStore, as_of: datetime,
+                          table: str = "bridge_employee_position_hourly", hours: int = 168) -> DataFrame:
+    """Bring the rolling bridge of the last ``hours`` full hours up to ``as_of``.
+
+    Employees with an event that arrived since the last run, or that took effect since its last tick, are
+    rebuilt over the whole window, which restates older ticks too.  For all others nothing changed since the
+    last tick, so their newest stored row is carried into the new ticks.  Ticks before the window go.
+    """
+    spark, as_of = events.sparkSession, C.utc(as_of)
+    last = as_of.replace(minute=0, second=0, microsecond=0)
+    first = last - timedelta(hours=hours - 1)
+    known = [(log.filter(F.col(spec.ingest_ts) <= C.ts_lit(as_of)), spec)
+             for log, spec in ((events, EMPLOYEE), (positions, POSITION))]
+    stored, bookmark = store.read(table), store.bookmark(table)
+    build = lambda logs: temporal.bridge_hourly(*[scd2.history(log, spec) for log, spec in logs], "employee_id",
+                                                E_COLS, P_COLS, first, last)
+    if stored is None or bookmark is None:
+        return store.write(table, build(known), cluster_by=("tick", "employee_id"), bookmark=as_of)
+    bookmark = C.utc(bookmark)
+    seen = bookmark.replace(minute=0, second=0, microsecond=0)
+    fresh = [log.filter((F.col(spec.ingest_ts) > C.ts_lit(bookmark))
+                        | F.col(spec.source_ts).between(C.ts_lit(seen), C.ts_lit(as_of))).select("employee_id")
+             for log, spec in known]
+    touched = materialize(fresh[0].union(fresh[1]).distinct(), spark, "bridge-touched")
+    touched = bounded_broadcast(touched, MAX_BROADCAST_KEYS)[0]
+    rebuilt = build([(log.join(touched, "employee_id", "left_semi"), spec) for log, spec in known])
+    kept = stored.join(touched, "employee_id", "left_anti")
+    new = [seen + timedelta(hours=h + 1) for h in range(int((last - seen).total_seconds()) // 3600)]
+    carried = (kept.filter(F.col("tick") == C.ts_lit(seen))
+               .withColumn("tick", F.explode(F.array(*[C.ts_lit(t) for t in new]))) if new else kept.limit(0))
+    bridge = kept.unionByName(carried).filter(F.col("tick") >= C.ts_lit(first)).unionByName(rebuilt)
+    return store.write(table, bridge, cluster_by=("tick", "employee_id"), bookmark=as_of)

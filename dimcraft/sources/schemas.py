@@ -86,6 +86,11 @@ BATCH_MANIFESTS = T.StructType([
     T.StructField("sent_at", T.TimestampType()),
 ])
 
+BATCH_CHECKSUMS = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("row_checksum", T.LongType()),
+])
+
 QUERY_HISTORY = T.StructType([
     T.StructField("query_id", T.LongType()),
     T.StructField("query_tag", T.StringType()),
@@ -108,5 +113,6 @@ DECLARED = {
     "source_snapshots": SOURCE_SNAPSHOTS,
     "payroll_facts": PAYROLL_FACTS,
     "batch_manifests": BATCH_MANIFESTS,
+    "batch_checksums": BATCH_CHECKSUMS,
     "query_history": QUERY_HISTORY,
 }

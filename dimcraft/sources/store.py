@@ -75,8 +75,8 @@ class TableStore:
         commit.coalesce(1).write.parquet(f"{self._log_path(name)}/{version}")
         return self._reader(path, schema_json)
 
-    def _head(self, name: str) -> Row | None:
-        """The newest commit of a table; only its own small file is read, however many came before."""
+    def _head(self, name: str, back: int = 0) -> Row | None:
+        """The newest commit of a table, or the one ``back`` commits before it; only its own small file is read."""
         jvm = self.spark._jvm
         folder = jvm.org.apache.hadoop.fs.Path(self._log_path(name))
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -85,6 +85,9 @@ class TableStore:
         versions = sorted((status.getPath().getName() for status in files.listStatus(folder)), reverse=True)
         for version in versions:  # names start with the time of the write
             if files.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{version}/_SUCCESS")):
+                if back > 0:
+                    back -= 1
+                    continue
                 return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self._log_path(name)}/{version}").first()
         return None
 
@@ -96,8 +99,9 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self._head(name) is not None
 
-    def read(self, name: str) -> DataFrame | None:
-        head = self._head(name)
+    def read(self, name: str, back: int = 0) -> DataFrame | None:
+        """The newest version of a table, or the one ``back`` versions before it; None if there is none."""
+        head = self._head(name, back)
         return None if head is None else self._reader(head["path"], head["schema_json"])
 
     def bookmark(self, name: str) -> datetime | None:

@@ -10,7 +10,8 @@ import math
 import duckdb
 
 TABLES = ("employee_events", "employee_events_sparse", "position_events", "raw_payloads", "envelope_configs",
-          "reference_codes", "source_snapshots", "payroll_facts", "batch_manifests", "query_history")
+          "reference_codes", "source_snapshots", "payroll_facts", "batch_manifests", "batch_checksums",
+          "query_history")
 AUDIT = {"inserted_datetime", "inserted_by", "updated_datetime", "updated_by"}
 
 
