@@ -23,10 +23,12 @@ from dimcraft.llm.common import stored
 
 #: Bytes from which on a repeated string is removed.
 LENGTH = 400
-#: Bytes of a gram; at most LENGTH.
-GRAM = 32
-#: Bytes that are suffix-sorted together.  An anchor with more text goes another way, string by string.
+#: Bytes of a gram; at most LENGTH.  Longer grams make more segments, of which fewer meet without being alike.
+GRAM = 96
+#: Bytes, about, of which the anchors are suffix-sorted together.
 BLOCK = 1 << 18
+#: Bytes that a task can suffix-sort.  An anchor with more text goes another way, string by string.
+MOST = 1 << 22
 #: Strings that one step of the anchor search covers, which bounds its memory for very long texts.
 STEP = 1 << 20
 
@@ -98,49 +100,58 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
 
 
 def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """Suffixes in the order of their first ``depth`` symbols at least, by prefix doubling."""
-    size = len(symbols)
-    order, rank, span = np.argsort(symbols, kind="stable"), symbols.astype(np.int64) + 1, 1
-    while span < depth:
-        after = np.zeros(size, dtype=np.int64)
-        after[:-span] = rank[span:] if span < size else 0
-        keys = rank * (size + 2) + after
-        order = np.argsort(keys)
-        ordered = keys[order]
-        rank[order] = np.cumsum(np.concatenate(([1], ordered[1:] != ordered[:-1])))
-        if rank[order[-1]] == size:
-            break
+    """Suffixes in the order of their first ``depth`` symbols at least.
+
+    The first symbols are compared as one number, then prefix doubling sorts only what is still tied.
+    """
+    size, bits = len(symbols), int(symbols.max()).bit_length() or 1
+    span = 63 // bits
+    padded = np.concatenate((symbols.astype(np.int64), np.zeros(span, dtype=np.int64)))
+    keys = np.zeros(size, dtype=np.int64)
+    for at in range(span):
+        keys = keys << bits | padded[at:at + size]
+    order, rank, tied = np.arange(size), np.full(size + 1, -1), np.arange(size)
+    while True:
+        by = np.argsort(keys)
+        places, keys = order[tied][by], keys[by]
+        order[tied] = places
+        first = np.concatenate(([True], keys[1:] != keys[:-1]))
+        starts = np.flatnonzero(first)
+        rank[places] = np.repeat(tied[starts], np.diff(np.append(starts, len(tied))))
+        tied = tied[~(first & np.append(first[1:], True))]
+        if span >= depth or not len(tied):
+            return order
+        places = order[tied]
+        keys = rank[places] * (size + 1) + rank[np.minimum(places + span, size)] + 1
         span *= 2
-    return order
 
 
 def equal_starts(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """All positions in suffix order, and for each the number of its class: positions of one class start with the
     same ``length`` bytes.  ``data`` is not empty."""
-    used, symbols = np.unique(data, return_inverse=True)
-    symbols = np.append(symbols + 1, 0)  # the end sorts before everything
-    order, size, letters = suffix_order(symbols, length), len(symbols), len(used) + 1
+    symbols = np.append(data.astype(np.int16) + 1, np.int16(0))  # the end sorts before everything
+    order, size = suffix_order(symbols, length), len(symbols)
     before = symbols[order - 1]
-    # How often each symbol stands before a place of the transform.
-    seen = np.zeros((size + 1, letters), dtype=np.int32)
-    seen[np.arange(1, size + 1), before] = 1
-    np.cumsum(seen, axis=0, out=seen)
-    first = np.concatenate(([0], np.cumsum(seen[-1])[:-1]))
+    # Where each suffix goes when it is extended by the symbol before it, and the last place before it with that symbol.
+    by_symbol = np.argsort(before, kind="stable")
+    extended = np.empty(size, dtype=np.int64)
+    extended[by_symbol] = np.arange(size)
+    previous = np.append(by_symbol, -1)[extended - 1]
+    # Places that share less with their neighbour above than has been looked at; at first, nothing.
     apart = np.zeros(size + 1, dtype=bool)
-    apart[[0, size]] = True
-    low, high = np.array([0]), np.array([size])
-    for _ in range(length):
-        start, end = seen[low], seen[high]
-        at, letter = np.nonzero(end > start)
-        low, high = first[letter] + start[at, letter], first[letter] + end[at, letter]
-        new = ~apart[high]
-        low, high = low[new], high[new]
-        # Intervals that end alike differ in length only by what was found before; one of them goes on.
-        high, which = np.unique(high, return_index=True)
-        low = low[which]
-        apart[high] = True
-        if not len(high):
+    starts = symbols[order]
+    low = np.flatnonzero(starts[1:] != starts[:-1]) + 1
+    apart[[0, size]] = apart[low] = True
+    for _ in range(1, length):
+        if not len(low):
             break
+        edges = np.flatnonzero(apart)
+        count = edges[np.searchsorted(edges, low) + 1] - low
+        inside = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+        # The first suffix of an interval with a symbol starts an extended interval.
+        found = extended[inside[previous[inside] < np.repeat(low, count)]]
+        low = np.sort(found[~apart[found]])
+        apart[low] = True
     return order, np.cumsum(apart[:-1])
 
 
@@ -165,7 +176,7 @@ def repeated_in(texts: list[bytes], places: np.ndarray, length: int) -> tuple[np
 
 
 def _sorted_repeats(texts: DataFrame, length: int) -> DataFrame:
-    """Repeated strings of texts that meet under anchors with at most a block of text."""
+    """Repeated strings of texts that meet under anchors with at most MOST bytes of text."""
 
     def solve(rows: pa.Table) -> pa.RecordBatch:
         text, first, last = repeated_in(rows.column("data").to_pylist(), rows.column("places").to_numpy(), length)
@@ -210,9 +221,9 @@ def _counted_repeats(texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, [*same, starts, *hashes])), names)
 
     strings = texts.select("anchor", "one", "two", "places", "data").mapInArrow(run, ", ".join(f"{name} long" for name in names))
-    often = F.sum("places").over(Window.partitionBy("left", "right"))
+    often = strings.groupBy("left", "right").agg(F.sum("places").alias("n")).where("n > 1").select("left", "right")
     text = Window.partitionBy("anchor", "one", "two").orderBy("first")
-    return (strings.withColumn("n", often).where("n > 1 and places = 1")
+    return (strings.where("places = 1").join(often, ["left", "right"], "left_semi")
             .withColumn("run", F.col("first") - F.row_number().over(text))  # the same for neighbouring strings
             .groupBy("anchor", "one", "two", "run").agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run"))
 
@@ -227,7 +238,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     distinct = found.groupBy(*content).agg(F.count("*").alias("places"), F.max("recurs").alias("recurs"),
                                               F.min(F.struct("doc_id", "start", "strings")).alias("at"))
     meeting = (distinct.groupBy("anchor").agg((F.sum("places") + F.max("recurs")).alias("n"), F.sum(F.col("at.strings") + length).alias("bytes"))
-               .where("n > 1").select("anchor", (F.col("bytes") > BLOCK // 2).alias("large")))
+               .where("n > 1").select("anchor", (F.col("bytes") > MOST).alias("large")))
     # All strings of a text that stands in several places are repeated; only the others are still to be judged.
     together = distinct.join(meeting, "anchor")
     copies = together.where("places > 1").select(*content, F.lit(0).cast("long").alias("first"), (F.col("at.strings") - 1).alias("last"))

@@ -45,9 +45,22 @@ def test_repeated_lines(spark):
     assert got == texts | {2: "x\ny", 4: "a b c d e f\nz", 7: ""}
 
 
-@pytest.mark.parametrize("block", [1 << 18, 300])
-def test_repeated_bytes(docs, corpus, monkeypatch, block):
+def test_equal_starts():
+    rng = np.random.default_rng(3)
+    for letters, length in [(1, 5), (2, 3), (2, 12), (3, 7), (26, 2), (250, 1)]:
+        for size in (1, 2, 40, 90):
+            data = rng.integers(0, letters, size, dtype=np.uint8)
+            data = np.concatenate((data, data[:size // 2], data))
+            order, group = repeated_bytes.equal_starts(data, length)
+            starts = [(data.astype(int) + 1).tolist()[i:i + length] for i in order]
+            assert starts == sorted(starts)
+            assert [a == b for a, b in zip(starts[1:], starts)] == (group[1:] == group[:-1]).tolist()
+
+
+@pytest.mark.parametrize("block, most", [(1 << 18, 1 << 22), (300, 1 << 22), (300, 300)])
+def test_repeated_bytes(docs, corpus, monkeypatch, block, most):
     monkeypatch.setattr(repeated_bytes, "BLOCK", block)
+    monkeypatch.setattr(repeated_bytes, "MOST", most)
     length, data = 100, {key: (text or "").encode() for key, text, *_ in corpus}
     count = Counter(text[i:i + length] for text in data.values() for i in range(len(text) - length + 1))
     for r in repeated_bytes.without_repeats(docs, length).collect():
