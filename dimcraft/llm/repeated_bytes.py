@@ -240,7 +240,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     meeting = (distinct.groupBy("anchor").agg((F.sum("places") + F.max("recurs")).alias("n"), F.sum(F.col("at.strings") + length).alias("bytes"))
                .where("n > 1").select("anchor", (F.col("bytes") > MOST).alias("large")))
     # All strings of a text that stands in several places are repeated; only the others are still to be judged.
-    together = distinct.join(meeting, "anchor")
+    together = stored(distinct.join(meeting, "anchor"), "together")
     copies = together.where("places > 1").select(*content, F.lit(0).cast("long").alias("first"), (F.col("at.strings") - 1).alias("last"))
     open_ = together.where("places = 1").select("anchor").distinct()
     wanted = (together.join(open_, "anchor", "left_semi").select(F.col("at.doc_id").alias("doc_id"), F.struct(
