@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from dimcraft.llm.common import stored
 
-#: Labelled rows, about, from which the trigram model is fitted; everything else covers all rows.
-SAMPLE_ROWS = 4000
-#: A label of fewer sampled rows than this share is no language of the model.
+#: Rows of each declared language, about, from which its trigrams are fitted; everything else covers all rows.
+SAMPLE_ROWS = 1000
+#: Rows of a label in the whole corpus from which on it can be fitted.  In a small corpus LEAST_SHARE of the rows will do.
+LEAST_ROWS = 10
 LEAST_SHARE = 0.01
 #: Trigrams that a text counts as at most; neighbouring trigrams aren't independent evidence.
 EVIDENCE = 60
@@ -55,33 +56,37 @@ def evidence(rows: DataFrame, key: str, text: str, declared: Column, host: Colum
                        F.nullif(F.regexp_extract(host, r"\.(.+)$", 1), F.lit("")).alias("parent"), suffix.alias("suffix"))
 
 
-def fit(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray]:
-    """Languages and their log-probabilities of each trigram, from a bounded sample of rows with a declared language.
+def fit(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Languages, their log-probabilities of each trigram, and the logarithm of how many rows declare them.
 
-    The last language is ``UNKNOWN``, for which all trigrams are equally likely.
+    Each language is fitted from a bounded sample of its own rows, so a rare one is known as well as a common one.
+    The last language is ``UNKNOWN``, for which all trigrams are equally likely; it counts as a label of the fewest rows.
     """
     labelled = rows.where("declared is not null")
-    share = sample_rows / max(1, labelled.select("key").count())
-    sample = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000).select("declared", "text")
+    declared = {row["declared"]: row["count"] for row in labelled.groupBy("declared").count().collect()}
+    least = min(LEAST_ROWS, LEAST_SHARE * sum(declared.values()))
+    names = sorted(name for name, n in declared.items() if n >= least)
+    shares = F.map_from_arrays(F.array(*map(F.lit, names)).cast("array<string>"),
+                               F.array(*[F.lit(sample_rows / declared[name]) for name in names]).cast("array<double>"))
+    drawn = F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < F.try_element_at(shares, F.col("declared")) * 1_000_000
+    sample = labelled.where(drawn).select("declared", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for label, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                total = seen.setdefault(label, np.zeros(_GRAMS + 1, dtype=np.int64))
-                total[:_GRAMS] += np.bincount(grams(text), minlength=_GRAMS)
-                total[_GRAMS] += 1
+                total = seen.setdefault(label, np.zeros(_GRAMS, dtype=np.int64))
+                total += np.bincount(grams(text), minlength=_GRAMS)
         for label, total in seen.items():
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"label": [label] * len(used), "gram": used, "n": total[used]})
 
     counts = sample.mapInArrow(count, "label string, gram long, n long").groupBy("label", "gram").agg(F.sum("n").alias("n"))
-    texts = {row["label"]: row["n"] for row in counts.where(F.col("gram") == _GRAMS).collect()}
-    names = sorted(name for name, n in texts.items() if n >= LEAST_SHARE * sum(texts.values()))
-    table = np.full((len(names) + 1, _GRAMS), 0.1)
-    for row in counts.where(F.col("label").isin(names) & (F.col("gram") < _GRAMS)).toLocalIterator():
-        table[names.index(row["label"]), row["gram"]] += row["n"]
-    return [*names, UNKNOWN], np.log(table / table.sum(axis=1, keepdims=True))
+    table, at = np.full((len(names) + 1, _GRAMS), 0.1, dtype=np.float32), {name: i for i, name in enumerate(names)}
+    for row in counts.toLocalIterator():
+        table[at[row["label"]], row["gram"]] += row["n"]
+    table /= table.sum(axis=1, keepdims=True)
+    return [*names, UNKNOWN], np.log(table, out=table), np.log([*(declared[name] for name in names), max(least, 1)])
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
@@ -89,9 +94,13 @@ def _log_softmax(scores: np.ndarray) -> np.ndarray:
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
 
-def _scored(rows: DataFrame, table: np.ndarray) -> DataFrame:
-    """Replace the text by ``text_score``, a log-likelihood for each language, and ``by_text``, its probabilities."""
-    model = np.ascontiguousarray(table.T.astype(np.float32))
+def _scored(rows: DataFrame, table: np.ndarray, declared: np.ndarray) -> DataFrame:
+    """Replace the text by ``text_score``, a log-likelihood for each language, and ``by_text``, its probabilities.
+
+    The probabilities weigh each language by how often it is declared, so a rare label on texts of a common language
+    doesn't take them over.
+    """
+    model = np.ascontiguousarray(table.T)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +114,7 @@ def _scored(rows: DataFrame, table: np.ndarray) -> DataFrame:
             scores = _log_softmax(scores)
             columns = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "text"]
             yield pa.RecordBatch.from_arrays(
-                [*columns, pa.array(list(scores)), pa.array(list(np.exp(scores)))],
+                [*columns, pa.array(list(scores)), pa.array(list(np.exp(_log_softmax(scores + declared))))],
                 [*(name for name in batch.schema.names if name != "text"), "text_score", "by_text"])
 
     kept = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
@@ -124,39 +133,43 @@ def identify(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     A row is rejected if its text has no letters (null and empty texts too), is in no language of the model, or
     stays undecided.  Without any declared language there is no model and every row is rejected.
     """
-    languages, table = fit(rows, sample_rows)
+    languages, table, declared = fit(rows, sample_rows)
     size = len(languages)
-    scored = stored(_scored(rows, table), "scores")
+    scored = stored(_scored(rows, table, declared), "scores")
     corpus = np.array(scored.agg(*[F.coalesce(F.sum(F.get("by_text", F.lit(i))), F.lit(0.0)) for i in range(size)]).first())
     corpus = corpus + 1.0
+    none = F.array_repeat(F.lit(0.0), size)
     for column in ("declared", "suffix", "parent", "host"):
-        scored = scored.join(_seen(scored, column, size), column, "left")
-
-    def of(column: str, i: int) -> Column:
-        """Rows seen with the value and language, without this row itself."""
-        seen = F.get(f"{column}_seen", F.lit(i))
-        return F.greatest(F.coalesce(seen - F.get("by_text", F.lit(i)), F.lit(0.0)), F.lit(0.0))
-
-    def likelihood(column: str, i: int) -> Column:
-        """Probability of the value in the language, smoothed towards its share of all rows."""
-        share = sum(of(column, j) for j in range(size)) / float(corpus.sum())
-        found = (of(column, i) + STRENGTH * share + 1e-3) / (float(corpus[i]) + STRENGTH)
-        return F.when(F.col(column).isNull(), 0.0).otherwise(F.log(found))
-
-    def prior(i: int) -> Column:
-        above = F.lit(float(corpus[i] / corpus.sum()))
-        for column in ("parent", "host"):
-            above = (of(column, i) + STRENGTH * above) / (sum(of(column, j) for j in range(size)) + STRENGTH)
-        return F.log(above)
-
-    fused = F.array(*[F.get("text_score", F.lit(i)) + likelihood("declared", i) + likelihood("suffix", i) + prior(i)
-                      for i in range(size)])
-    top = F.array_max("fused")
-    best = F.get(F.array(*map(F.lit, languages)), F.array_position("fused", top).cast("int") - 1)
-    lettered = F.array_max("by_text") > F.array_min("by_text")
-    return (scored.select("key", "by_text", fused.alias("fused"))
-            .select("key", F.when(lettered, best).otherwise(UNKNOWN).alias("language"),
-                    (1 / F.aggregate("fused", F.lit(0.0), lambda total, x: total + F.exp(x - top))).alias("probability"))
+        scored = (scored.join(_seen(scored, column, size), column, "left")
+                  .withColumn(f"{column}_seen", F.coalesce(f"{column}_seen", none)))
+
+    def fuse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            def matrix(name: str) -> np.ndarray:
+                return np.asarray(batch.column(name).flatten()).reshape(-1, size)
+
+            def seen(column: str) -> np.ndarray:
+                """Rows seen with the value in each language, without the row itself."""
+                return np.maximum(matrix(f"{column}_seen") - matrix("by_text"), 0)
+
+            scores = matrix("text_score")
+            lettered = scores.max(axis=1) > scores.min(axis=1)
+            for column in ("declared", "suffix"):
+                # Probability of the value in the language, smoothed towards its share of all rows.
+                found = seen(column)
+                share = found.sum(axis=1, keepdims=True) / corpus.sum()
+                known = np.asarray(batch.column(column).is_valid())[:, None]
+                scores = scores + known * np.log((found + STRENGTH * share + 1e-3) / (corpus + STRENGTH))
+            prior = corpus / corpus.sum()
+            for column in ("parent", "host"):
+                found = seen(column)
+                prior = (found + STRENGTH * prior) / (found.sum(axis=1, keepdims=True) + STRENGTH)
+            scores = _log_softmax(scores + np.log(prior))
+            best = [languages[i] if known else UNKNOWN for i, known in zip(scores.argmax(axis=1), lettered, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(best, pa.string()), pa.array(np.exp(scores.max(axis=1)))],
+                                             ["key", "language", "probability"])
+
+    return (scored.mapInArrow(fuse, f"key {rows.schema['key'].dataType.simpleString()}, language string, probability double")
             .withColumn("accepted", (F.col("language") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY)))
 
 

@@ -26,6 +26,20 @@ def test_languages_are_told_on_held_out_documents(spark, sf01):
     assert np.mean([a == b for a, b in held_out]) > 0.98
 
 
+def test_rare_languages_are_known(spark):
+    # Made-up words: a common language, two rare ones of which one has its own script, and a stray label on common texts.
+    rng = np.random.default_rng(7)
+    letters = {"en": "etaoinshr", "fi": "kylmvuopj", "el": "αβγδεηικλ", "eng": "etaoinshr"}
+    words = {name: ["".join(rng.choice(list(of), 5)) for _ in range(200)] for name, of in letters.items()}
+    words["eng"] = words["en"]
+    labels = ["en"] * 4000 + ["fi"] * 20 + ["el"] * 20 + ["eng"] * 20
+    rows = [(i, " ".join(rng.choice(words[name], 40)), name, "web") for i, name in enumerate(labels)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = {r.key: r for r in language.identify(language.document_evidence(docs)).collect()}
+    assert all(got[i].accepted for i in range(len(labels)))
+    assert all(got[i].language == name for i, name in enumerate(labels) if name != "eng")
+
+
 def test_texts_without_letters_are_rejected(docs, corpus, empty):
     got = {r.key: r.accepted for r in language.identify(language.document_evidence(docs)).collect()}
     assert not any(got[key] for key, text, *_ in corpus if not (text or "").strip())
