@@ -27,12 +27,14 @@ _DROPPED = _RAW | {"head", "nav", "footer", "aside", "form", "button", "select",
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
            "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt",
            "u", "var", "wbr", "img", "nobr"}
-#: Words in class, id or role that mark what isn't the article.
-_UNWANTED = re.compile(
-    r"(?<![a-z])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
-    r"menu\w*|nav|navbar|navigation|breadcrumbs?|side-?bar|footer|masthead|site-?header|page-?header|header|comments?|"
-    r"comment-?list|disqus|replies|respond|share|sharing|social|related|recommend\w*|newsletter|subscri\w*|signup|login|"
-    r"search|toolbar|widget|complementary|contentinfo|pagination|pager)(?![a-z])", re.I)
+#: Names that mark what isn't the article.
+_MARKS = (r"(?:ads?|advert[a-z]*|adsense|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|"
+          r"menus?|nav|navbar|navigation|breadcrumbs?|side-?bar|footer|masthead|header|comments?|disqus|replies|respond|share|"
+          r"sharing|social|related|recommend[a-z]*|newsletter|subscri[a-z]*|signup|login|search|toolbar|widget|complementary|"
+          r"contentinfo|pagination|pager)")
+#: A whole class, id or role of such names, as in "site-header" or "related-posts"; "content-sidebar-wrap" isn't one.
+_UNWANTED = re.compile(rf"(?:(?:site|page|main|top)[-_])?{_MARKS}(?:[-_](?:{_MARKS}|list|area|box|bar|form|links|buttons|posts))*[-_]?\d*",
+                       re.I)
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                  "th": {"td", "th"}, "option": {"option"}}
 
@@ -40,12 +42,13 @@ _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 class Node:
     """A block element: ``parts`` holds its texts and child nodes in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "points", "held", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, named: bool = False):
+        self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
         self.parts: list[str | Node] = []
-        self.points, self.chars, self.linked = 0.0, 0, 0
+        self.points, self.held = 0.0, 0.0
+        self.chars = self.linked = 0
 
 
 def tree(html: str) -> tuple[Node, list[Node]]:
@@ -80,8 +83,9 @@ def tree(html: str) -> tuple[Node, list[Node]]:
                 node = node.parent
             names = " ".join(map("".join, _NAMED.findall(found[3]))) if "=" in found[3] else ""
             inner = tag in ("body", "html", "article", "main")
-            dropped = tag in _DROPPED or not inner and bool(_UNWANTED.search(names) or _HIDDEN.search(found[3]))
-            child = Node(tag, node, dropped or tag == "header" and not _within(node, "article"))
+            dropped = tag in _DROPPED or not inner and bool(_HIDDEN.search(found[3]))
+            child = Node(tag, node, dropped or tag == "header" and not _within(node, "article"),
+                         not inner and any(map(_UNWANTED.fullmatch, names.split())))
             node.parts.append(child)
             nodes.append(child)
             node = child
@@ -103,18 +107,45 @@ def _within(node: Node | None, tag: str) -> Node | None:
     return node
 
 
+def _own_points(node: Node) -> float:
+    """Points of the text that stands in the node itself."""
+    if not node.chars or node.tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+        return 0.0
+    text = "".join(part for part in node.parts if isinstance(part, str))
+    return (1 + text.count(",") + min(node.chars / 100, 3)) * (1 - node.linked / node.chars)
+
+
+def _drop_named(nodes: list[Node]) -> None:
+    """Drop the blocks with an unwanted name, but none that holds the page's article.
+
+    That is its largest article element and its largest main element, or without either, most of the page's points.
+    """
+    articles = [max(found, key=lambda node: node.held) for tag in ("article", "main")
+                if (found := [node for node in nodes if node.tag == tag and not node.dropped])]
+    for node in articles or [node for node in nodes if node.named and node.held > nodes[0].held / 2]:
+        while node:
+            node.named, node = False, node.parent
+    for node in nodes[1:]:
+        node.dropped |= node.named or node.parent.dropped
+
+
 def main_container(root: Node, nodes: list[Node]) -> list[Node]:
     """The nodes to keep, in page order."""
     for node in nodes[1:]:
         node.dropped |= node.parent.dropped
-    for node in reversed(nodes):
-        if not node.dropped and node.chars and node.tag not in ("h1", "h2", "h3", "h4", "h5", "h6"):
-            text = "".join(part for part in node.parts if isinstance(part, str))
-            points = (1 + text.count(",") + min(node.chars / 100, 3)) * (1 - node.linked / node.chars)
-            above, share = (node.parent if node.tag in ("p", "li", "td", "pre", "dd", "blockquote") else node), 1.0
-            while above:
-                above.points += points * share
-                above, share = above.parent, share / 2
+    own = [0.0 if node.dropped else _own_points(node) for node in nodes]
+    for node, points in zip(reversed(nodes), reversed(own), strict=True):
+        node.held += points
+        if node.parent:
+            node.parent.held += node.held
+    _drop_named(nodes)
+    for node, points in zip(reversed(nodes), reversed(own), strict=True):
+        if node.dropped:
+            continue
+        above, share = (node.parent if node.tag in ("p", "li", "td", "pre", "dd", "blockquote") else node), 1.0
+        while above and points:
+            above.points += points * share
+            above, share = above.parent, share / 2
     best = max((node for node in nodes if not node.dropped), key=lambda node: node.points)
     if article := _within(best, "article") or _within(best, "main"):
         best = article

@@ -18,6 +18,17 @@ def test_main_text():
     assert [html_text.main_text(x) for x in (None, "", "plain", "a < b", "<p>open", "<")] == ["", "", "plain", "a < b", "open", "<"]
 
 
+def test_names_do_not_drop_the_article():
+    # Made-up pages.
+    story = "<p>One, two, three, four.</p><p>Five, six.</p>"
+    menu = '<div class="site-header">Site, name</div><div class="main-menu">Home, news</div>'
+    for name in ("content-sidebar-wrap", "has-sidebar", "widget", "search"):
+        for page in (f"<article>{story}</article>", f"<main><div>{story}</div></main>", f"<div>{story}</div>"):
+            assert html_text.main_text(f'<body>{menu}<div class="{name}">{page}</div></body>') == "One, two, three, four. Five, six."
+    comments = '<div id="comments"><article class="comment"><p>Nice.</p></article></div>'
+    assert html_text.main_text(f"<main><article>{story}</article>{comments}</main>") == "One, two, three, four. Five, six."
+
+
 def test_languages_are_told_on_held_out_documents(spark, sf01):
     docs = read_table(spark, sf01, "documents")
     hidden = docs.selectExpr("doc_id", "text", "if(doc_id % 5 = 0, null, lang) lang", "source")
