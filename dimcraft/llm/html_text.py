@@ -1,8 +1,8 @@
 """Main text of web pages by tree scoring.
 
 Paragraphs pass points for their length and commas to their ancestors, less the further up; links take points
-away.  The container with most points is kept with those siblings that also hold text; menus, notices, forms
-and the like are left out wherever they stand.
+away.  The container with most points is kept with the text that stands around it, of any length; menus, notices,
+forms and the like are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -42,13 +42,13 @@ _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 class Node:
     """A block element: ``parts`` holds its texts and child nodes in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "named", "points", "held", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "points", "held", "chars", "linked", "all_chars", "all_linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False, named: bool = False):
         self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
         self.parts: list[str | Node] = []
         self.points, self.held = 0.0, 0.0
-        self.chars = self.linked = 0
+        self.chars = self.linked = self.all_chars = self.all_linked = 0
 
 
 def tree(html: str) -> tuple[Node, list[Node]]:
@@ -129,8 +129,8 @@ def _drop_named(nodes: list[Node]) -> None:
         node.dropped |= node.named or node.parent.dropped
 
 
-def main_container(root: Node, nodes: list[Node]) -> list[Node]:
-    """The nodes to keep, in page order."""
+def main_container(root: Node, nodes: list[Node]) -> Node:
+    """The node to keep; what isn't the article is marked as dropped in it."""
     for node in nodes[1:]:
         node.dropped |= node.parent.dropped
     own = [0.0 if node.dropped else _own_points(node) for node in nodes]
@@ -142,26 +142,35 @@ def main_container(root: Node, nodes: list[Node]) -> list[Node]:
     for node, points in zip(reversed(nodes), reversed(own), strict=True):
         if node.dropped:
             continue
+        node.all_chars, node.all_linked = node.all_chars + node.chars, node.all_linked + node.linked
+        if node.parent:
+            node.parent.all_chars += node.all_chars
+            node.parent.all_linked += node.all_linked
         above, share = (node.parent if node.tag in ("p", "li", "td", "pre", "dd", "blockquote") else node), 1.0
         while above and points:
             above.points += points * share
             above, share = above.parent, share / 2
     best = max((node for node in nodes if not node.dropped), key=lambda node: node.points)
-    if article := _within(best, "article") or _within(best, "main"):
-        best = article
-    if not best.parent:
-        return [best]
-    keep = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote", best.tag} if best.tag != "body" else set()
-    return [part for part in best.parent.parts if isinstance(part, Node) and not part.dropped and (
-        part is best or part.tag in keep and (part.tag[0] in "hpb" or part.points >= 0.2 * best.points)
-        and part.linked <= part.chars / 2)]
+    article = _within(best, "article") or _within(best, "main")
+    kept = article or best
+    # Around an article element only its siblings belong to it; without one, the text may be spread over all levels.
+    while above := kept.parent:
+        if above.linked > above.chars / 2:
+            above.parts = [part for part in above.parts if isinstance(part, Node)]
+        for part in above.parts:
+            if isinstance(part, Node) and part is not kept:
+                part.dropped |= part.all_linked > part.all_chars / 2
+        kept = above
+        if article:
+            break
+    return kept
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line: references decoded, blocks joined by a space; empty if there is none."""
     root, nodes = tree(html or "")
     out: list[str] = []
-    stack: list[str | Node] = main_container(root, nodes)[::-1]
+    stack: list[str | Node] = [main_container(root, nodes)]
     while stack:
         part = stack.pop()
         if isinstance(part, str):

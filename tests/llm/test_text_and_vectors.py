@@ -29,6 +29,16 @@ def test_names_do_not_drop_the_article():
     assert html_text.main_text(f"<main><article>{story}</article>{comments}</main>") == "One, two, three, four. Five, six."
 
 
+def test_short_text_beside_a_long_section_stays():
+    # A made-up page.
+    long = "<p>" + "A long, long paragraph. " * 20 + "</p>"
+    page = (f"<body>Start.<div><a href=a>Home</a> <a href=b>News</a></div><section>{long * 10}</section><section><p>Short.</p></section>"
+            "<ul><li>Item</li></ul><table><tr><td>Cell</td></tr></table><div class=ad>Buy</div></body>")
+    assert html_text.main_text(page) == " ".join(["Start.", *["A long, long paragraph."] * 200, "Short. Item Cell"])
+    blocks = "".join(f'<div class="elementor-widget"><div class="inner"><p>{text}</p></div></div>' for text in ("One, two.", "Three.", "Four."))
+    assert html_text.main_text(f"<body><div>{blocks}</div></body>") == "One, two. Three. Four."
+
+
 def test_languages_are_told_on_held_out_documents(spark, sf01):
     docs = read_table(spark, sf01, "documents")
     hidden = docs.selectExpr("doc_id", "text", "if(doc_id % 5 = 0, null, lang) lang", "source")
