@@ -15,6 +15,8 @@ from dimcraft.llm.common import stored
 
 #: Words from which on a repeated run is deleted.
 LEAST_WORDS = 50
+#: All white space, which doesn't count at the ends of a line.
+WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x10000))))
 
 
 def _windows(lines: DataFrame, least_words: int) -> DataFrame:
@@ -42,10 +44,11 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """
     text = F.split(F.coalesce("text", F.lit("")), "\n")
     words = F.regexp_count(F.col("text"), F.lit(r"\S+"))
+    line = F.btrim("text", F.lit(WHITE_SPACE))
     before = Window.partitionBy("doc_id").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     lines = (docs.select("doc_id", F.posexplode(text).alias("line", "text"))
-             .select("doc_id", "line", words.cast("long").alias("words"), F.xxhash64(F.trim("text")).alias("hash"),
-                     F.xxhash64(F.lit(1), F.trim("text")).alias("other")).where("words > 0")
+             .select("doc_id", "line", words.cast("long").alias("words"), F.xxhash64(line).alias("hash"),
+                     F.xxhash64(F.lit(1), line).alias("other")).where("words > 0")
              .withColumn("after", F.sum("words").over(before)).withColumn("before", F.col("after") - F.col("words")))
     windows = stored(_windows(lines, least_words), "windows")
 

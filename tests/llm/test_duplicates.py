@@ -45,6 +45,15 @@ def test_repeated_lines(spark):
     assert got == texts | {2: "x\ny", 4: "a b c d e f\nz", 7: ""}
 
 
+def test_white_space_at_line_ends_does_not_hide_a_copy(spark):
+    # Made-up documents: the same two lines with other line ends, and indented.
+    texts = {1: "head\none two three\nfour five six\ntail", 2: "x\r\none two three\r\nfour five six\r\ny\r\n",
+             3: "z\n\tone two three\u00a0\n\t four five six \t\nw"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in line_dedup.without_repeats(docs, 5).collect()}
+    assert got == {1: texts[1], 2: "x\r\ny\r\n", 3: "z\nw"}
+
+
 def test_equal_starts():
     rng = np.random.default_rng(3)
     for letters, length in [(1, 5), (2, 3), (2, 12), (3, 7), (26, 2), (250, 1)]:
