@@ -1,8 +1,9 @@
 """Mix the sources of a corpus to target weights.
 
 Each source's words are packed into blocks of fixed length.  The mix is a series of output shards; every shard
-draws how many of its slots go to each source, and a source's slots take its blocks in the order of a
-pseudorandom permutation, a new one for each pass over the source.  Everything follows from the seed.
+draws how many of its slots go to each source, and single slots then change their source until all totals are as
+planned.  A source's slots take its blocks in the order of a pseudorandom permutation, a new one for each pass over
+the source.  Everything follows from the seed.
 """
 
 from __future__ import annotations
@@ -89,6 +90,46 @@ def plan(sizes: DataFrame, weights=cycled_weights, block_words: int = BLOCK_WORD
         rows, "source string, source_number int, source_size long, blocks long, target double, slots double")
 
 
+def _whole(expected: np.ndarray) -> np.ndarray:
+    """The expected slots as whole numbers with the same total; those that are whole stay."""
+    count = np.floor(expected * (1 + 1e-15) + 1e-9).astype(np.int64)
+    left = max(0, int(round(expected.sum())) - count.sum())
+    count[np.argsort(count - expected, kind="stable")[:left]] += 1
+    return count
+
+
+def _corrected(drawn: DataFrame, numbers: np.ndarray, planned: np.ndarray) -> DataFrame:
+    """The drawn counts with as many slots for each source as planned; shards keep their size.
+
+    The slots that a source has too many are taken evenly from all its slots and dealt in pseudorandom order to the
+    sources that have too few.
+    """
+    drawn = stored(drawn, "drawn")
+    found = {row["source_number"]: row["n"] for row in drawn.groupBy("source_number").agg(F.sum("count").alias("n")).collect()}
+    total = np.array([found[number] for number in numbers.tolist()])
+    spare, ends = np.maximum(total - planned, 0), np.cumsum(np.maximum(planned - total, 0))
+    first = np.cumsum(spare) - spare
+
+    def move(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            at, base, count = np.searchsorted(numbers, frame["source_number"]), frame["base"].to_numpy(), frame["count"].to_numpy()
+            start = base * spare[at] // total[at]
+            moved = (base + count) * spare[at] // total[at] - start
+            nth = np.repeat(first[at] + start - np.cumsum(moved) + moved, moved) + np.arange(moved.sum())
+            to = np.searchsorted(ends, permuted(nth, np.full(len(nth), ends[-1]), np.zeros(len(nth))), side="right")
+            yield pd.DataFrame({"shard": np.concatenate((frame["shard"], np.repeat(frame["shard"], moved))),
+                                "source_number": np.concatenate((frame["source_number"], numbers[to])),
+                                "count": np.concatenate((count - moved, np.ones(len(to), dtype=np.int64)))})
+
+    return _based(drawn).mapInPandas(move, drawn.schema).groupBy("shard", "source_number").agg(F.sum("count").alias("count"))
+
+
+def _based(drawn: DataFrame) -> DataFrame:
+    """Add ``base``: the slots that the source has in earlier shards."""
+    before = Window.partitionBy("source_number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    return drawn.where("count > 0").withColumn("base", F.coalesce(F.sum("count").over(before), F.lit(0)))
+
+
 def mix(sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, shard_slots: int = SHARD_SLOTS,
         seed: int = 0) -> DataFrame:
     """The mix, one row for each run of a document's words in a slot.
@@ -119,12 +160,11 @@ def mix(sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_WORDS, sh
     if not slots:
         drawn = spark.createDataFrame([], schema)
     else:
-        drawn = spark.range(shards).mapInPandas(draw, schema)
-    before = Window.partitionBy("source_number").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    taken = (drawn.where("count > 0").withColumn("base", F.coalesce(F.sum("count").over(before), F.lit(0)))
+        drawn = _corrected(spark.range(shards).mapInPandas(draw, schema), numbers, _whole(expected))
+    taken = (_based(drawn)
              .withColumn("nth", F.explode(F.expr("sequence(base, base + count - 1)")))
              .join(sources.select("source_number", "blocks"), "source_number")
-             .withColumn("pass", F.expr("nth div blocks")).where(F.col("pass") < PASSES))
+             .withColumn("pass", F.expr("nth div blocks")))
 
     @F.pandas_udf("long")
     def place(index: pd.Series, size: pd.Series, source: pd.Series, turn: pd.Series) -> pd.Series:

@@ -79,6 +79,17 @@ def test_mix_is_near_its_targets_and_repeats(docs, corpus):
     assert words == taken
 
 
+def test_small_sources_reach_their_limit_over_many_shards(spark):
+    # Made-up sources: twelve of one block each beside a large one.
+    rows = [(i, "word " * 8, f"small{i:02}") for i in range(12)] + [(100 + i, "word " * 80, "zlarge") for i in range(100)]
+    sizes = stored(mixing.sized(spark.createDataFrame(rows, "doc_id long, text string, source string")), "sizes")
+    mixed = mixing.mix(sizes, mixing.plan(sizes, block_words=8), block_words=8, shard_slots=16).collect()
+    taken = Counter(r.doc_id for r in mixed)
+    assert [taken[i] for i in range(12)] == [3] * 12
+    assert len(mixed) == 1012 and max(Counter(r.shard for r in mixed).values()) <= 16
+    assert max(getattr(r, "pass") for r in mixed) < mixing.PASSES
+
+
 def test_empty_tables(spark, empty):
     assert mixing.mixture(empty).count() == 0
     assert packing.packed(stored(packing.pieces(tokens.encoded(empty, byte_bpe())), "none")).count() == 0
