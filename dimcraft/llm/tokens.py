@@ -11,11 +11,11 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Entries of the word cache of one Python worker (about 150 bytes each); a full cache starts anew.
-CACHE_WORDS = 1_200_000
+#: Entries of the word cache of one task (about 150 bytes each); a full cache starts anew.
+CACHE_WORDS = 200_000
 #: The id that ends each document.
 END_ID = 2
 #: Documents handed to the encoder at once, by their total number of characters.
@@ -30,7 +30,8 @@ class WordEncoder:
 
     The tokenizer's own split never lets a token reach across a space that a visible character follows,
     so a text's ids are those of its words, each with the space before it.  Frequent words are encoded once.
-    Names of special tokens that stand in a text are encoded as ordinary text.
+    Names of special tokens that stand in a text become those tokens, as the tokenizer's own settings say; such a text
+    is encoded as a whole.
     """
 
     def __init__(self, path: str):
@@ -38,7 +39,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         self.words: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         #: Whether an id opens a word: its text starts with the sign that stands for a space.
@@ -60,6 +62,13 @@ class WordEncoder:
         return [flat[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = {at for at, text in enumerate(texts) if self.special.search(text)}
+        found = self._by_words(["" if at in whole else text for at, text in enumerate(texts)])
+        for at in whole:
+            found[at] = self._ids([texts[at]])[0]
+        return found
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         split = [_WORD_START.split(x) if _SPACE_RUN.search(x) else x.split(" ") for x in texts]
         new = {word for words in split for word in words[1:]} - self.words.keys()
         if len(self.words) + len(new) > CACHE_WORDS:
@@ -101,16 +110,14 @@ def encoded(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "t
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
-            for start, texts in groups(batch.column(1)):
-                ids = [x + end for x in encoder.encode(texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(ids)), pa.array(ids, pa.binary())], ["key", "ids"])
+        try:
+            for batch in batches:
+                for start, texts in groups(batch.column(1)):
+                    ids = [x + end for x in encoder.encode(texts)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(start, len(ids)), pa.array(ids, pa.binary())], ["key", "ids"])
+        finally:
+            encoder.words = {}  # the worker lives on and may next run a stage that needs the memory
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key), F.col(text)).mapInArrow(encode, f"key {kind}, ids binary").withColumnRenamed("key", key)
-
-
-def ids_crc32(ids: Column) -> Column:
-    """Unsigned CRC-32 of ids held as little-endian unsigned 32-bit bytes."""
-    return F.crc32(ids)

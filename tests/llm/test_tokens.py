@@ -16,10 +16,15 @@ from dimcraft.llm.queries import byte_bpe
 @pytest.fixture(scope="module")
 def ids(corpus):
     tokenizer = Tokenizer.from_file(byte_bpe())
-    tokenizer.encode_special_tokens = True
     return {key: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for key, text, *_ in corpus}
 
 
+def test_names_of_special_tokens_become_those_tokens():
+    texts = ["a  <|endoftext|>b c", "<|endoftext|>", "plain text", "x <|endoftext|> y"]
+    got = [np.frombuffer(x, "<u4").tolist() for x in tokens.WordEncoder(byte_bpe()).encode(texts)]
+    assert got == [x.ids for x in Tokenizer.from_file(byte_bpe()).encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files_round_trip(spark, docs, ids):
     folder = tempfile.mkdtemp()
     token_files.write_token_files(docs, folder, byte_bpe(), parts=4)
