@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 
 _TAG = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>)""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: Attributes that hide a block; group 1 is a quoted value of another attribute, in which such words mean nothing.
+_HIDDEN = re.compile(r"""(?<![^\s"'])(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*(?:"[^"]*?|'[^']*?)\bdisplay\s*:\s*none)|("[^"]*"|'[^']*')""", re.I)
 #: Elements whose content is text to the parser, not markup.
 _RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp", "noembed", "noframes"}
 _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements that never hold the article's text.
-_DROPPED = _RAW | {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "template", "svg", "object",
+_DROPPED = _RAW | {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "template", "svg", "object",
                    "canvas", "audio", "video", "map", "datalist", "search"}
 #: Elements that run within a line of text; all others separate blocks.
 _INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -35,6 +36,8 @@ _MARKS = (r"(?:ads?|advert[a-z]*|adsense|sponsor[a-z]*|promo[a-z]*|banner|cookie
 #: A whole class, id or role of such names, as in "site-header" or "related-posts"; "content-sidebar-wrap" isn't one.
 _UNWANTED = re.compile(rf"(?:(?:site|page|main|top)[-_])?{_MARKS}(?:[-_](?:{_MARKS}|list|area|box|bar|form|links|buttons|posts))*[-_]?\d*",
                        re.I)
+#: Characters from which on a text within a form counts as the page's, not as a label or hint of the form.
+FORM_TEXT = 80
 _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                  "th": {"td", "th"}, "option": {"option"}}
 
@@ -42,10 +45,11 @@ _SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"
 class Node:
     """A block element: ``parts`` holds its texts and child nodes in page order."""
 
-    __slots__ = ("tag", "parent", "parts", "dropped", "named", "points", "held", "chars", "linked", "all_chars", "all_linked")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "form", "points", "held", "chars", "linked", "all_chars", "all_linked")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False, named: bool = False):
         self.tag, self.parent, self.dropped, self.named = tag, parent, dropped, named
+        self.form = tag == "form" or parent is not None and parent.form
         self.parts: list[str | Node] = []
         self.points, self.held = 0.0, 0.0
         self.chars = self.linked = self.all_chars = self.all_linked = 0
@@ -83,9 +87,9 @@ def tree(html: str) -> tuple[Node, list[Node]]:
                 node = node.parent
             names = " ".join(map("".join, _NAMED.findall(found[3]))) if "=" in found[3] else ""
             inner = tag in ("body", "html", "article", "main")
-            dropped = tag in _DROPPED or not inner and bool(_HIDDEN.search(found[3]))
-            child = Node(tag, node, dropped or tag == "header" and not _within(node, "article"),
-                         not inner and any(map(_UNWANTED.fullmatch, names.split())))
+            hidden = any(not other[1] for other in _HIDDEN.finditer(found[3]))
+            child = Node(tag, node, tag in _DROPPED or tag == "header" and not _within(node, "article"),
+                         tag == "form" or not inner and (hidden or any(map(_UNWANTED.fullmatch, names.split()))))
             node.parts.append(child)
             nodes.append(child)
             node = child
@@ -109,14 +113,14 @@ def _within(node: Node | None, tag: str) -> Node | None:
 
 def _own_points(node: Node) -> float:
     """Points of the text that stands in the node itself."""
-    if not node.chars or node.tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
+    if node.chars < (FORM_TEXT if node.form else 1) or node.tag in ("h1", "h2", "h3", "h4", "h5", "h6"):
         return 0.0
     text = "".join(part for part in node.parts if isinstance(part, str))
     return (1 + text.count(",") + min(node.chars / 100, 3)) * (1 - node.linked / node.chars)
 
 
 def _drop_named(nodes: list[Node]) -> None:
-    """Drop the blocks with an unwanted name, but none that holds the page's article.
+    """Drop forms, hidden blocks and blocks with an unwanted name, but none that holds the page's article.
 
     That is its largest article element and its largest main element, or without either, most of the page's points.
     """
