@@ -131,7 +131,8 @@ def identify(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``key``, ``language``, ``probability`` and ``accepted`` of each row of ``evidence``.
 
     A row is rejected if its text has no letters (null and empty texts too), is in no language of the model, or
-    stays undecided.  Without any declared language there is no model and every row is rejected.
+    stays undecided.  If such a text declares a language too rare to be fitted, nothing speaks against the declaration,
+    so it is accepted.  Without any declared language there is no model and every row is rejected.
     """
     languages, table, declared = fit(rows, sample_rows)
     size = len(languages)
@@ -166,11 +167,17 @@ def identify(rows: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
                 prior = (found + STRENGTH * prior) / (found.sum(axis=1, keepdims=True) + STRENGTH)
             scores = _log_softmax(scores + np.log(prior))
             best = [languages[i] if known else UNKNOWN for i, known in zip(scores.argmax(axis=1), lettered, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(best, pa.string()), pa.array(np.exp(scores.max(axis=1)))],
-                                             ["key", "language", "probability"])
-
-    return (scored.mapInArrow(fuse, f"key {rows.schema['key'].dataType.simpleString()}, language string, probability double")
-            .withColumn("accepted", (F.col("language") != UNKNOWN) & (F.col("probability") >= LEAST_PROBABILITY)))
+            sure = np.exp(scores.max(axis=1))
+            accepted = (sure >= LEAST_PROBABILITY) & (np.array(best) != UNKNOWN)
+            for at in np.flatnonzero(~accepted & lettered):
+                label = batch.column("declared")[at].as_py()
+                if label is not None and label not in languages:
+                    best[at], accepted[at] = label, True
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(best, pa.string()), pa.array(sure), pa.array(accepted)],
+                                             ["key", "language", "probability", "accepted"])
+
+    key = rows.schema["key"].dataType.simpleString()
+    return scored.mapInArrow(fuse, f"key {key}, language string, probability double, accepted boolean")
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:

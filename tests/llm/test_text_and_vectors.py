@@ -29,6 +29,21 @@ def test_names_do_not_drop_the_article():
     assert html_text.main_text(f"<main><article>{story}</article>{comments}</main>") == "One, two, three, four. Five, six."
 
 
+def test_forms_and_hidden_blocks_around_the_article():
+    # Made-up pages.
+    story = "<p>One, two, three, four, and so many more words that nobody would take them for a label.</p><p>Five.</p>"
+    want = "One, two, three, four, and so many more words that nobody would take them for a label. Five."
+    around = ['<form id="aspnetForm">', '<div class="wrap hidden md:block">', '<div title="The hidden costs of trade">',
+              '<div style="display:none">', "<section hidden>", "<div class=hidden>"]
+    for opened in around:
+        for inner in (story, f"<article>{story}</article>"):
+            assert html_text.main_text(f"<body><nav>Home</nav>{opened}{inner}</{opened[1:].split()[0].strip('>')}></body>") == want
+    unseen = ("<form><p>Name, please</p><div>Mail, please, now</div></form>", "<div hidden>Secret, really</div>",
+              '<p style="color: red; display: none">Other, text</p>', "<div aria-hidden='true'>Icon</div>")
+    for block in unseen:
+        assert html_text.main_text(f"<body><div>{story}{block}</div></body>") == want
+
+
 def test_short_text_beside_a_long_section_stays():
     # A made-up page.
     long = "<p>" + "A long, long paragraph. " * 20 + "</p>"
@@ -53,7 +68,9 @@ def test_rare_languages_are_known(spark):
     letters = {"en": "etaoinshr", "fi": "kylmvuopj", "el": "αβγδεηικλ", "eng": "etaoinshr"}
     words = {name: ["".join(rng.choice(list(of), 5)) for _ in range(200)] for name, of in letters.items()}
     words["eng"] = words["en"]
-    labels = ["en"] * 4000 + ["fi"] * 20 + ["el"] * 20 + ["eng"] * 20
+    letters["ka"], words["ka"] = "აბგდევზთ", ["".join(rng.choice(list("აბგდევზთ"), 5)) for _ in range(200)]
+    # Too few rows of the last language to fit it; its declaration is all there is.
+    labels = ["en"] * 4000 + ["fi"] * 20 + ["el"] * 20 + ["eng"] * 20 + ["ka"] * 3
     rows = [(i, " ".join(rng.choice(words[name], 40)), name, "web") for i, name in enumerate(labels)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     got = {r.key: r for r in language.identify(language.document_evidence(docs)).collect()}
