@@ -83,6 +83,10 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What stays of every document without strings of 400 bytes that occur more than once."""
+    """What stays of every document without strings of 400 bytes that occur more than once.
+
+    In ``text`` a character of which a cut left only some bytes shows as a replacement character; the hash is of the bytes.
+    """
     kept = repeated_bytes.without_repeats(read_table(spark, data_dir, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
