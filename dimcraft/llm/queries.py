@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.llm import (
-    exact_dedup, html_text, language, line_dedup, mixing, packing, repeated_bytes, simhash, token_files, tokens,
-    vector_search,
+    exact_dedup, hard_negatives, html_text, language, line_dedup, mixing, packing, repeated_bytes, simhash, source_divergence,
+    token_files, tokens, url_filter, vector_search,
 )
 from dimcraft.llm.common import scratch_folder, stored
 from dimcraft.sources.tables import read_table
 
+#: Rules for web addresses: host, path and verdict.  The longest one that fits an address decides.
+ADDRESS_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+                 ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
 
 def byte_bpe() -> str:
     """The byte-level BPE file in the folder that TOKENIZER_DIR names on every machine."""
@@ -76,6 +80,25 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def judged_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each web page's address is allowed: by the longest fitting rule, else by what its path template is known for."""
+    rules = spark.createDataFrame(ADDRESS_RULES, "host string, path string, verdict string")
+    return url_filter.judged(read_table(spark, data_dir, "pages").select("page_id", "url"), rules).select(
+        "page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are from one another in their terms, and the terms that mark each source."""
+    return source_divergence.divergence(read_table(spark, data_dir, "documents"))
+
+
+def hard_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth vector.  Every seventh label is moved on by one, as an example of noisy labels."""
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("label", noisy)
+    return hard_negatives.mined(vectors, vectors.where("vec_id % 50 = 0"))
+
+
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
