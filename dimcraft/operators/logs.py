@@ -94,3 +94,29 @@ def run_monitor(runs: DataFrame, by: str, days: int = 7, skew: SkewPolicy = Skew
         "query_id", by, "start_time", "bytes_scanned", usual.alias("usual_bytes"),
         F.try_divide(F.col("bytes_scanned").cast("double"), usual).alias("scan_growth"),
         F.when(lasts, F.col("_others")).otherwise(F.lit(0)).cast("long").alias("overlapping_runs"))
+
+
+def hourly_load(log: DataFrame, by: str, refresh: Column) -> DataFrame:
+    """How busy each ``by`` was in each UTC hour in which a query ran, how many ran at once, and how long refreshes had company.
+
+    A query runs from ``start_time`` until ``elapsed_ms`` later, end exclusive, and counts in every hour it reaches.  Only
+    the instants at which something starts or ends are kept, with the net change of running queries, so queries are never
+    paired.  ``refresh`` tells which queries are refreshes.
+    """
+    start = F.unix_micros("start_time")
+    runs = log.filter("elapsed_ms > 0").select(by, start.alias("_from"), (start + F.col("elapsed_ms") * 1000).alias("_to"),
+                                               F.coalesce(refresh, F.lit(False)).cast("int").alias("_refresh"))
+    hour = lambda at: F.floor(at / F.lit(C.MICROS_PER_HOUR))
+    hours = runs.withColumn("_hour", F.explode(F.sequence(hour(F.col("_from")), hour(F.col("_to") - 1))))
+    opens, ends = F.greatest("_from", F.col("_hour") * C.MICROS_PER_HOUR), F.least("_to", (F.col("_hour") + 1) * C.MICROS_PER_HOUR)
+    change = lambda at, sign: F.struct(at.alias("_at"), F.lit(sign).alias("_all"), (F.col("_refresh") * sign).alias("_refreshes"))
+    points = hours.select(by, "_hour", F.inline(F.array(change(opens, 1), change(ends, -1)))) \
+        .groupBy(by, "_hour", "_at").agg(F.sum("_all").alias("_all"), F.sum("_refreshes").alias("_refreshes"))
+    window = Window.partitionBy(by, "_hour").orderBy("_at")
+    running = points.select(by, "_hour", (F.lead("_at").over(window) - F.col("_at")).alias("_lasts"),
+                            F.sum("_all").over(window).alias("_all"), F.sum("_refreshes").over(window).alias("_refreshes"))
+    seconds = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_lasts"))), F.lit(0)) / F.lit(1_000_000.0)
+    return running.groupBy(by, "_hour").agg(
+        seconds(F.col("_all") > 0).alias("busy_seconds"), F.max("_all").alias("peak_queries"),
+        seconds((F.col("_refreshes") > 0) & (F.col("_all") > F.col("_refreshes"))).alias("contended_seconds")) \
+        .select(by, F.timestamp_seconds(F.col("_hour") * 3600).alias("hour"), "busy_seconds", "peak_queries", "contended_seconds")

@@ -9,11 +9,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
 from dimcraft.operators.segments import running_count
+from dimcraft.operators.sketches import distinct_sketch
 from dimcraft.spec import CdcSpec, SkewPolicy
 
 
@@ -152,20 +154,55 @@ def compare_rows(left: DataFrame, right: DataFrame, key: str, columns: list[tupl
     return out.filter(F.col("issue").isNotNull())
 
 
-def volume_anomalies(events: DataFrame, spec: CdcSpec, by: str, days: int = 28, z_limit: float = 3.0) -> DataFrame:
-    """Daily change volume per source against its trailing ``days`` days, empty days as zero.
-
-    The day spine is built per source by ``sequence`` between the table's
-    first and last ingest day; the trailing mean and sample stddev come from a
-    window over that spine.
-    """
+def daily_volume(events: DataFrame, spec: CdcSpec, by: str) -> DataFrame:
+    """``by``, ``day`` and ``changes`` for every source and UTC ingest day between the log's first and last, empty days as zero."""
     day = C.utc_date(spec.ingest_ts)
     counts = events.groupBy(F.col(by), day.alias("day")).agg(F.count(F.lit(1)).alias("changes"))
     bounds = events.agg(F.min(day).alias("_lo"), F.max(day).alias("_hi"))
     sources = events.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))
     spine = (sources.select(by, F.explode(F.sequence(bounds.select("_lo").scalar(), bounds.select("_hi").scalar()))
                             .alias("day")))
-    full = spine.join(counts, [by, "day"], "left").withColumn("changes", F.coalesce("changes", F.lit(0)).cast("long"))
+    return spine.join(counts, [by, "day"], "left").withColumn("changes", F.coalesce("changes", F.lit(0)).cast("long"))
+
+
+def volume_drift(volume: DataFrame, by: str, baseline_days: int = 28, slack: float = 0.5, limit: float = 8.0) -> DataFrame:
+    """Lasting shifts of daily volume that no single day shows, by cumulative sums.
+
+    A watch takes its first ``baseline_days`` days as the usual volume.  Then it adds up by how many standard deviations,
+    less ``slack``, each day lies above, and in a second sum below.  Either sum falls back to zero when the days return to
+    normal.  When one exceeds ``limit`` the shift is reported and a new watch starts the next day.  ``volume`` has one row
+    per source and day, so a task holds no more than the days of a source.
+    """
+    def watch(days: pd.DataFrame) -> pd.DataFrame:
+        days, found, start = days.sort_values("day").reset_index(drop=True), [], 0
+        while start + baseline_days < len(days):
+            usual = days["changes"][start:start + baseline_days]
+            mean, deviation = float(usual.mean()), max(float(usual.std(ddof=1)), 1.0)
+            sums, since, start = {"up": 0.0, "down": 0.0}, {"up": None, "down": None}, start + baseline_days
+            for at in range(start, len(days)):
+                start = at + 1
+                z = (days["changes"][at] - mean) / deviation
+                for direction, step in (("up", z), ("down", -z)):
+                    sums[direction] = max(0.0, sums[direction] + step - slack)
+                    since[direction] = None if sums[direction] == 0 else at if since[direction] is None else since[direction]
+                direction = max(sums, key=sums.get)
+                if sums[direction] > limit:
+                    began = since[direction]
+                    found.append((days[by][at], days["day"][at], direction, days["day"][began], mean,
+                                  float(days["changes"][began:at + 1].mean())))
+                    break
+        return pd.DataFrame(found, columns=[by, "detected_on", "direction", "started_on", "baseline_mean", "shifted_mean"])
+
+    return volume.select(by, "day", "changes").groupBy(by).applyInPandas(
+        watch, f"`{by}` string, detected_on date, direction string, started_on date, baseline_mean double, shifted_mean double")
+
+
+def volume_anomalies(events: DataFrame, spec: CdcSpec, by: str, days: int = 28, z_limit: float = 3.0) -> DataFrame:
+    """Daily change volume per source against its trailing ``days`` days, empty days as zero.
+
+    The trailing mean and sample stddev come from a window over the days of a source.
+    """
+    full = daily_volume(events, spec, by)
     w = Window.partitionBy(by).orderBy("day").rowsBetween(-days, -1)
     stats = (full.withColumn("_n", F.count(F.lit(1)).over(w))
              .withColumn("_mean", F.avg("changes").over(w))
@@ -220,17 +257,12 @@ def hot_keys_report(events: DataFrame, key: str, n: int = 10) -> DataFrame:
                       (F.col("events") / total).alias("share"))
 
 
-def approx_distinct_daily(events: DataFrame, spec: CdcSpec, by: str, rsd: float | None = None) -> DataFrame:
-    """Rows and distinct keys per source and arrival day.
+def approx_distinct_daily(events: DataFrame, spec: CdcSpec, by: str) -> DataFrame:
+    """Rows and estimated distinct keys per source and arrival day.
 
-    By default the distinct count is exact: Spark plans a single distinct
-    aggregate in two phases (map-side dedupe of (group, key), then a count),
-    which stays distributed.  A HyperLogLog++ sketch (``rsd``) is cheaper on
-    huge groups, but its dense registers can collide on small groups, which
-    breaks a per-row relative error bound.
+    The sketch keeps small groups nearly exact and reduces map-side, so only sketches are shuffled.
     """
-    key = spec.keys[0]
-    distinct = F.countDistinct(key) if rsd is None else F.approx_count_distinct(key, rsd)
+    distinct = F.hll_sketch_estimate(distinct_sketch(spec.keys[0]))
     return (events.groupBy(F.col(by), C.utc_date(spec.ingest_ts).alias("ingest_date"))
             .agg(F.count(F.lit(1)).alias("rows"), distinct.cast("double").alias("distinct_employees_est")))
 

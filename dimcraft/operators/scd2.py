@@ -83,6 +83,28 @@ def replace_keys(stored: DataFrame, rebuilt: DataFrame, touched: DataFrame, spec
     return kept.unionByName(rebuilt.select(*stored.columns)).select(*stored.columns)
 
 
+def apply_snapshot(stored: DataFrame, snapshot: DataFrame, key: str, attrs: list[str], ts_col: str = "snapshot_ts",
+                   status_col: str = "status", active_status: str = "ACTIVE") -> DataFrame:
+    """A snapshot history after one more snapshot, without reading any earlier snapshot again.
+
+    Open versions that the snapshot doesn't confirm (the key is absent, inactive or changed) close at its time, and keys
+    that are active without a confirmed version open one.  Applying snapshots one by one gives what ``from_snapshots``
+    builds at once; applying the newest one again changes nothing.  ``snapshot`` holds the rows of one snapshot, a key once.
+    """
+    values = lambda: F.struct(*[F.col(a) for a in attrs])
+    active = snapshot.filter(F.col(status_col) == F.lit(active_status)).select(key, values().alias("_now"))
+    taken = snapshot.agg(F.max(ts_col)).scalar()
+    both = stored.filter("is_current").withColumn("_was", values()).join(active, key, "full").withColumn("_taken", taken)
+    same = F.col("_was").eqNullSafe(F.col("_now"))
+    row = lambda values, start, end: F.struct(*[values[a].alias(a) for a in attrs], start.alias("valid_from"), end.alias("valid_to"))
+    open_end = F.lit(None).cast("timestamp")
+    kept = F.when(F.col("_was").isNotNull(), row(F.col("_was"), F.col("valid_from"), F.when(~same, F.col("_taken"))))
+    opened = F.when(F.col("_now").isNotNull() & ~same, row(F.col("_now"), F.col("_taken"), open_end))
+    changed = both.select(key, F.explode(F.array_compact(F.array(kept, opened))).alias("_v")).select(key, "_v.*")
+    changed = changed.withColumn("is_current", F.col("valid_to").isNull())
+    return stored.filter("not is_current").unionByName(changed.select(*stored.columns))
+
+
 def from_snapshots(snapshots: DataFrame, key: str, attrs: list[str], ts_col: str = "snapshot_ts",
                    status_col: str = "status", active_status: str = "ACTIVE") -> DataFrame:
     """History from successive full snapshots of a source (state, not change events).

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dimcraft.functions import columns as C
 from dimcraft.operators import serve
 from dimcraft.operators.asof import asof_attach
-from dimcraft.operators.segments import next_row
+from dimcraft.operators.segments import next_row, running_sums
 from dimcraft.spec import SkewPolicy
 
 
@@ -143,6 +143,43 @@ def unified_history(left: DataFrame, right: DataFrame, key: str, left_cols: list
                        F.col("_p").isNotNull().alias("has_position_version"))
 
 
+def time_under(spans: DataFrame, versions: DataFrame, who: str, under: str, label: Column, start: datetime, end: datetime,
+               skew: SkewPolicy = SkewPolicy()) -> DataFrame:
+    """How long each ``who`` was assigned to each ``under``, by the label that ``under`` had at the time, in microseconds.
+
+    Two histories with different keys meet here: ``spans`` has ``who``, ``under`` and an interval, ``versions`` has
+    ``under`` and its own intervals, which don't overlap.  Time without a version has ``known`` false and no label.
+    Overlapping versions are never paired.  A running total gives the time that ``under`` has had a label up to any
+    instant, and each span takes the total at its end less that at its start, so one with very many spans and versions
+    costs their sum, not their product.
+    """
+    lo, hi = C.ts_lit(start), C.ts_lit(end)
+
+    def clipped(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns({"_from": F.greatest("valid_from", lo), "_to": F.least(F.coalesce("valid_to", hi), hi)})
+        return rows.filter("_from < _to")
+    since = lambda at: F.unix_micros(at) - F.unix_micros(lo)
+    spans = clipped(spans.filter(F.col(under).isNotNull())).select(who, under, "_from", "_to")
+    held = clipped(versions.withColumn("_label", label)).join(spans.select(under).distinct(), under, "left_semi")
+    none = F.lit(0).cast("long")
+    point = lambda at, sign, opened, done: F.struct(F.col(at).alias("_at"), F.lit(sign).alias("_sign"), F.lit(opened).alias("_opened"),
+                                                    done.alias("_done"))
+    marks = held.select(F.lit(None).cast(spans.schema[who].dataType).alias(who), under, "_label", F.inline(F.array(
+        point("_from", 0, 1, -since("_from")), point("_to", 0, -1, since("_to")))))
+    asked = spans.join(held.select(under, "_label").distinct(), under).select(who, under, "_label", F.inline(F.array(
+        point("_from", -1, 0, none), point("_to", 1, 0, none))))
+    totals = running_sums(marks.unionByName(asked), [under, "_label"], "_at", [F.col("_at"), F.col("_sign"), F.col("_opened"), F.col(who)],
+                          {"_open": F.col("_opened"), "_total": F.col("_done")}, skew)
+    so_far = F.col("_total") + F.col("_open") * since("_at")
+    known = (totals.filter("_sign != 0").groupBy(who, under, "_label").agg(F.sum(F.col("_sign") * so_far).alias("micros"))
+             .filter("micros > 0").select(who, under, F.lit(True).alias("known"), F.col("_label").alias("label"), "micros"))
+    spent = spans.select(who, under, (F.unix_micros("_to") - F.unix_micros("_from")).alias("micros"))
+    rest = (spent.unionByName(known.select(who, under, (-F.col("micros")).alias("micros"))).groupBy(who, under)
+            .agg(F.sum("micros").alias("micros")).filter("micros > 0"))
+    return known.unionByName(rest.select(who, under, F.lit(False).alias("known"),
+                                         F.lit(None).cast(known.schema["label"].dataType).alias("label"), "micros"))
+
+
 def bitemporal(then_history: DataFrame, now_history: DataFrame, key: str, cols: list[str],
                valid_at: datetime) -> DataFrame:
     """State valid at ``valid_at`` as known then and as known now, with a restatement flag."""

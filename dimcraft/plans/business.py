@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators import lines, scd1, scd2, serve, temporal
+from dimcraft.operators import bitemporal, lines, scd1, scd2, serve, temporal
+from dimcraft.operators.asof import asof_attach
 from dimcraft.plans import common
 from dimcraft.sources.store import materialize
 from dimcraft.sources.tables import read_table
@@ -84,6 +85,19 @@ def payroll_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
                                     ["scd2_key", "department", "salary"])
 
 
+def payroll_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payroll lines whose employee had another department or salary than was known at payroll time."""
+    facts = read_table(spark, data_dir, "payroll_facts").dropDuplicates(["payroll_id"])
+    known = materialize(bitemporal.history(common.events(spark, data_dir), EMPLOYEE), spark, "bitemporal")
+    cols = ["department", "salary"]
+    then = asof_attach(facts, bitemporal.as_first_reported(known), "employee_id", "payroll_ts", cols).withColumnRenamed("_v", "_then")
+    both = asof_attach(then, known.filter("known_to is null"), "employee_id", "payroll_ts", cols)
+    state = lambda version: F.when(F.col(version).isNotNull(), F.struct(*[F.col(f"{version}.{c}") for c in cols]))
+    return both.filter(~state("_then").eqNullSafe(state("_v"))).select(
+        "payroll_id", "employee_id", "payroll_ts", "pay_run", "gross_cents", "currency",
+        *[F.col(f"{version}.{c}").alias(f"{name}_{c}") for name, version in (("then", "_then"), ("now", "_v")) for c in cols])
+
+
 def payroll_unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payroll lines with no valid employee version, and why."""
     facts = read_table(spark, data_dir, "payroll_facts").select("payroll_id", "employee_id", "payroll_ts")
@@ -175,6 +189,15 @@ def department_turnover_monthly(spark: SparkSession, data_dir: str, start: str =
     return turnover.withColumnRenamed("group", "department")
 
 
+def time_under_managers(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2025-01-01") -> DataFrame:
+    """How long each employee reported to each manager, by the manager's department at the time."""
+    positions = scd2.history(common.positions(spark, data_dir), POSITION)
+    spent = temporal.time_under(positions, history(spark, data_dir).withColumnRenamed("employee_id", "manager_id"), "employee_id",
+                                "manager_id", C.norm_label("department"), C.utc(start), C.utc(end))
+    return spent.select("employee_id", "manager_id", F.col("known").alias("manager_employed"),
+                        F.col("label").alias("manager_department"), (F.col("micros") / F.lit(float(C.MICROS_PER_DAY))).alias("days"))
+
+
 def reporting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current employee's line to the top and the number of people below them."""
     staff = scd1.current_state(common.positions(spark, data_dir), POSITION).filter("is_active")

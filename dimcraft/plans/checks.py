@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators import logs, quality, scd1, scd2
+from dimcraft.operators import logs, quality, ranges, scd1, scd2, sketches
 from dimcraft.plans import business, common
 from dimcraft.plans import refresh as R
 from dimcraft.sources.store import TableStore, materialize
@@ -18,6 +18,7 @@ from dimcraft.spec import EMPLOYEE
 AS_OF = "2024-12-31 00:00:00"
 YEAR_END = "2024-12-31 23:59:59"
 COMPARED = ["full_name", "department", "salary"]
+REFRESH_TAGS = ("dim_employee_refresh", "dim_history_refresh")
 
 
 def source_freshness(spark: SparkSession, data_dir: str, as_of: str = AS_OF, max_lag_minutes: float = 60) -> DataFrame:
@@ -112,6 +113,25 @@ def reconcile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconcile(dim, year_end_snapshot(spark, data_dir))
 
 
+def reconcile_key_ranges(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Where the current dimension and the year-end snapshot differ, from wide key ranges down to single employees.
+
+    Both sides' digests are stored, so that a later run, or the source itself, can compare with them.  Rows are compared
+    only in ranges whose digests disagree.
+    """
+    store, values = common.run_store(spark, "key_ranges", warehouse), [*COMPARED, "is_active"]
+    dim = materialize(scd1.current_state(common.events(spark, data_dir), EMPLOYEE).select("employee_id", *values), spark, "ranged-dimension")
+    src = year_end_snapshot(spark, data_dir).withColumn("is_active", F.coalesce(F.col("status") == "ACTIVE", F.lit(False)))
+    digests = [store.write(name, ranges.range_digests(side, "employee_id", values))
+               for name, side in (("dimension_ranges", dim), ("snapshot_ranges", src))]
+    differ = materialize(ranges.differing_ranges(*digests), spark, "differing-ranges")
+    sides = [ranges.in_ranges(side, "employee_id", differ) for side in (dim, src)]
+    issues = _reconcile(sides[0], sides[1]).select("employee_id", (F.col("issue") != "missing").alias("in_left"),
+                                                   (F.col("issue") != "extra").alias("in_right"))
+    return ranges.ranges_with(issues, "employee_id", *digests).select(
+        "width", "range_no", F.col("left_rows").alias("dimension_rows"), F.col("right_rows").alias("snapshot_rows"))
+
+
 def reconcile_sampled(spark: SparkSession, data_dir: str, modulus: int = 100, below: int = 5) -> DataFrame:
     """Mismatch rate against the year-end snapshot from a fixed key sample.
 
@@ -138,6 +158,11 @@ def change_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.volume_anomalies(common.events(spark, data_dir), EMPLOYEE, "source_system")
 
 
+def change_volume_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting shifts of a source's daily change volume that are too small to stand out on any single day."""
+    return quality.volume_drift(quality.daily_volume(common.events(spark, data_dir), EMPLOYEE, "source_system"), "source_system")
+
+
 def validate_change_window(spark: SparkSession, data_dir: str, since: str = "2024-12-29 00:00:00",
                            as_of: str = AS_OF, warehouse: str | None = None) -> DataFrame:
     """Check the stored dimension only for keys changed since the last validation watermark.
@@ -197,6 +222,13 @@ def approx_distinct_employees_daily(spark: SparkSession, data_dir: str) -> DataF
     return quality.approx_distinct_daily(common.events(spark, data_dir), EMPLOYEE, "source_system")
 
 
+def distinct_employees_rolling(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Estimated distinct employees of the last 7 and 28 days and to date, for every day, from stored daily sketches."""
+    daily = sketches.daily_sketches(common.events(spark, data_dir), "source_system", "_de_ingested_datetime", "employee_id")
+    stored = common.store(spark, warehouse).write("distinct_employees_daily", daily)
+    return sketches.distinct_over_spans(stored, "source_system", {"last_7_days": 7, "last_28_days": 28, "to_date": None})
+
+
 def query_slowdown_triage(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Query tags whose median runtime grew in the last week, and new tags."""
     log = read_table(spark, data_dir, "query_history").filter(F.col("status") == "SUCCESS")
@@ -209,8 +241,12 @@ def cost_spike_triage(spark: SparkSession, data_dir: str, as_of: str = "2025-01-
     return logs.cost_spike_triage(log, ["warehouse_name", "query_tag"], "credits_used", "start_time", C.utc(as_of))
 
 
-def refresh_run_monitor(spark: SparkSession, data_dir: str,
-                        tags: tuple[str, ...] = ("dim_employee_refresh", "dim_history_refresh")) -> DataFrame:
+def warehouse_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each warehouse was in each hour, and how long dimension refreshes competed with other queries."""
+    return logs.hourly_load(read_table(spark, data_dir, "query_history"), "warehouse_name", F.col("query_tag").isin(*REFRESH_TAGS))
+
+
+def refresh_run_monitor(spark: SparkSession, data_dir: str, tags: tuple[str, ...] = REFRESH_TAGS) -> DataFrame:
     """Each dimension refresh run: its scan against the usual scan, and the runs it overlapped."""
     log = read_table(spark, data_dir, "query_history").filter(F.col("query_tag").isin(*tags))
     return logs.run_monitor(log, "query_tag")

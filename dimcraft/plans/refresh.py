@@ -26,6 +26,11 @@ from dimcraft.spec import CdcSpec
 MAX_BROADCAST_KEYS = 2_000_000
 CURRENT_TABLE = "dim_employee"
 HISTORY_TABLE = "dim_employee_history"
+COMPACT_TABLE = "staging_by_key"
+KEY_RANGES = "staging_key_ranges"
+# Rows of a compacted staging file, about and at most.
+FILE_ROWS = 40_000
+MOST_FILE_ROWS = 100_000
 
 
 def now_utc() -> datetime:
@@ -124,6 +129,35 @@ def refresh_history(spark: SparkSession, events: DataFrame, store: TableStore, a
     return store.write(table, hist, cluster_by=(*spec.keys, "valid_from"), bookmark=as_of)
 
 
+def compact_staging(events: DataFrame, store: TableStore, as_of, spec: CdcSpec, lookback_hours: int = 24) -> DataFrame:
+    """Rewrite the staged events so that each key's lie together, and store every file's key range.
+
+    Files are cut from one order by key and time, so ranges touch at their ends at most; a hot key spans several files.
+    ``must_read`` marks the files with keys that the lookback touches.  All events of those keys lie in them.
+    """
+    as_of, key = C.utc(as_of), spec.keys[0]
+    files = events.count() // FILE_ROWS + 1
+    order = [key, spec.source_ts, spec.ingest_ts]
+    table = store.write(COMPACT_TABLE, events.repartitionByRange(files, *order).sortWithinPartitions(*order), bookmark=as_of,
+                        most_rows=MOST_FILE_ROWS)
+    batch = batch_window(events, spec, as_of, lookback_hours, as_of - timedelta(hours=lookback_hours))
+    touched = materialize(E.touched_keys(batch, spec).withColumn("_touched", F.lit(True)), events.sparkSession, "compact-touched")
+    touched = bounded_broadcast(touched, MAX_BROADCAST_KEYS)[0]
+    ranges = (table.select(key, F.col("_metadata.file_path").alias("file_name")).groupBy("file_name", key).agg(F.count(F.lit(1)).alias("rows"))
+              .join(touched, key, "left").groupBy("file_name")
+              .agg(F.min(key).alias(f"first_{key}"), F.max(key).alias(f"last_{key}"), F.sum("rows").alias("rows"),
+                   F.coalesce(F.max("_touched"), F.lit(False)).alias("must_read")))
+    return store.write(KEY_RANGES, ranges, bookmark=as_of)
+
+
+def refresh_history_from_files(spark: SparkSession, store: TableStore, spec: CdcSpec, table: str = HISTORY_TABLE) -> DataFrame:
+    """``refresh_history`` at the time of the last ``compact_staging``, reading only the files that it marked."""
+    marked = [row["file_name"] for row in store.read(KEY_RANGES).filter("must_read").select("file_name").collect()]
+    compact = store.read(COMPACT_TABLE)
+    events = spark.read.schema(compact.schema).parquet(*marked) if marked else compact.limit(0)
+    return refresh_history(spark, events, store, store.bookmark(KEY_RANGES), spec, table)
+
+
 def scheduled_refresh(spark: SparkSession, events: DataFrame, store: TableStore, as_of, spec: CdcSpec,
                       lookback_hours: int = 24, run_ts: datetime | None = None) -> dict[str, DataFrame]:
     """The 30-minute run: refresh the current and the history dimension from staging."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators import scd2, temporal
+from dimcraft.operators import bitemporal, scd2, temporal
 from dimcraft.plans import common
 from dimcraft.plans.refresh import MAX_BROADCAST_KEYS
 from dimcraft.sources.store import TableStore, bounded_broadcast, materialize
@@ -17,6 +17,7 @@ from dimcraft.spec import EMPLOYEE, POSITION
 
 E_COLS = ["full_name", "department", "salary"]
 P_COLS = ["position_id", "job_title", "location", "manager_id"]
+SNAPSHOT_HISTORY = "dim_employee_snapshot_history"
 
 
 def daily_bridge_snapshot(spark: SparkSession, data_dir: str, start: str = "2024-01-01", end: str = "2024-12-31",
@@ -44,12 +45,26 @@ def bitemporal_as_of(spark: SparkSession, data_dir: str, valid_at: str = "2024-0
     return temporal.bitemporal(then, now, "employee_id", ["department", "salary"], C.utc(valid_at))
 
 
+def bitemporal_history(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Employee history with both times, when a state was valid and when it was known; written as a table."""
+    rows = bitemporal.history(common.events(spark, data_dir), EMPLOYEE)
+    return common.store(spark, warehouse).write("dim_employee_bitemporal", rows, cluster_by=("employee_id", "valid_from"), colocated=True)
+
+
 def scd2_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employee history built by comparing the source system's successive snapshots."""
     snaps = read_table(spark, data_dir, "source_snapshots")
     return scd2.from_snapshots(snaps, "employee_id", E_COLS)
 
 
+def refresh_snapshot_history(snapshot: DataFrame, store: TableStore, table: str = SNAPSHOT_HISTORY) -> DataFrame:
+    """Add the rows of one more source snapshot to the stored snapshot history; earlier snapshots aren't read."""
+    stored = store.read(table)
+    if stored is None:
+        return store.write(table, scd2.from_snapshots(snapshot, "employee_id", E_COLS), cluster_by=("employee_id", "valid_from"))
+    return store.write(table, scd2.apply_snapshot(stored, snapshot, "employee_id", E_COLS), cluster_by=("employee_id", "valid_from"))
+
+
 def employee_lifecycle_events(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Employee and position history as one stream of lifecycle events; written as a table."""
     text = lambda cols: {c: F.col(c).cast("string") for c in cols}

@@ -44,7 +44,8 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, *, cluster_by: tuple[str, ...] = (),
               partition_by: tuple[str, ...] = (), bookmark: datetime | None = None,
-              batch_id: int | None = None, stream_id: str | None = None, colocated: bool = False) -> DataFrame:
+              batch_id: int | None = None, stream_id: str | None = None, colocated: bool = False,
+              most_rows: int | None = None) -> DataFrame:
         """Write ``df`` as the next version of ``name`` and return a reader of it.
 
         ``cluster_by`` shuffles by its first column and sorts by all of them,
@@ -52,7 +53,7 @@ class TableStore:
         groups on key lookups.  The shuffle is a rebalance: adaptive execution
         splits a partition that a hot key makes oversized and merges small
         ones, and no sampling pass recomputes the plan (as a range partitioning
-        would).  ``partition_by`` lays the table out in folders.
+        would).  ``partition_by`` lays the table out in folders.  ``most_rows`` bounds the rows of a file.
         """
         now = datetime.now(timezone.utc)
         version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
@@ -65,7 +66,7 @@ class TableStore:
         elif partition_by:
             # Few files per partition value; adaptive execution splits an oversized value.
             out = out.hint("rebalance", *partition_by)
-        writer = out.write.mode("errorifexists")
+        writer = out.write.mode("errorifexists").option("maxRecordsPerFile", most_rows or 0)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
