@@ -103,6 +103,18 @@ QUERY_HISTORY = T.StructType([
     T.StructField("status", T.StringType()),
 ])
 
+PERSON_RECORDS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("source_system", T.StringType()),
+    T.StructField("full_name", T.StringType()),
+    T.StructField("phone", T.StringType()),
+    T.StructField("street", T.StringType()),
+    T.StructField("city", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("postal_code", T.StringType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+
 DECLARED = {
     "employee_events": EMPLOYEE_EVENTS,
     "employee_events_sparse": EMPLOYEE_EVENTS_SPARSE,
@@ -115,4 +127,5 @@ DECLARED = {
     "batch_manifests": BATCH_MANIFESTS,
     "batch_checksums": BATCH_CHECKSUMS,
     "query_history": QUERY_HISTORY,
+    "person_records": PERSON_RECORDS,
 }
