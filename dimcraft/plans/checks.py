@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
-from dimcraft.operators import logs, quality, ranges, scd1, scd2, sketches
+from dimcraft.operators import logs, quality, ranges, rules, scd1, scd2, sketches
 from dimcraft.plans import business, common
 from dimcraft.plans import refresh as R
 from dimcraft.sources.store import TableStore, materialize
@@ -212,6 +212,15 @@ def dimension_constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("passed", F.col("failing_rows") == 0)
 
 
+def discover_data_rules(spark: SparkSession, data_dir: str, before: str = "2024-12-01 00:00:00") -> DataFrame:
+    """Which columns identify rows and which determine others in the change logs and payroll, and which rules newer rows break."""
+    found = None
+    for name, ts in (("employee_events", EMPLOYEE.ingest_ts), ("position_events", EMPLOYEE.ingest_ts), ("payroll_facts", "payroll_ts")):
+        part = rules.discovered(read_table(spark, data_dir, name), F.col(ts) < C.ts_lit(before)).select(F.lit(name).alias("table_name"), "*")
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def hot_key_report(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The employees with the most change events and their share of the log."""
     return quality.hot_keys_report(common.events(spark, data_dir), "employee_id", n)
