@@ -19,6 +19,8 @@ to the checkpoint folder once instead of recomputing it for each summary.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,11 +40,20 @@ def hot_keys(events: DataFrame, spec: CdcSpec) -> DataFrame:
 
 def hot_key_table(events: DataFrame, spec: CdcSpec) -> DataFrame | None:
     """The hot keys as a small local table, or None when no key is hot."""
-    hot = hot_keys(events, spec)
-    rows = hot.collect()
+    rows = hot_keys(events, spec).collect() if spec.skew.hot is None else spec.skew.hot
     if not rows:
         return None
-    return events.sparkSession.createDataFrame(rows, hot.schema)
+    return events.sparkSession.createDataFrame(rows, events.select(*spec.keys).schema)
+
+
+def counted(skew: SkewPolicy, keys: list[str], *logs: DataFrame) -> SkewPolicy:
+    """The policy with the hot keys of all logs together.
+
+    What is derived from the logs never has more rows of a key than they have, so several steps can share one count of the
+    logs' key columns instead of each counting its own input, which would compute that input twice.
+    """
+    rows = reduce(DataFrame.unionByName, [log.select(*keys) for log in logs])
+    return replace(skew, hot=tuple(map(tuple, hot_keys(rows, CdcSpec(keys=tuple(keys), skew=skew)).collect())))
 
 
 def by_heat(events: DataFrame, spec: CdcSpec, build: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:

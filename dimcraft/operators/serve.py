@@ -74,7 +74,7 @@ def current_versions(history: DataFrame, key: str, cols: list[str]) -> DataFrame
 
 
 def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, ts: str,
-                       history_cols: list[str], how: str = "inner") -> DataFrame:
+                       history_cols: list[str], how: str = "inner", skew: SkewPolicy = SkewPolicy()) -> DataFrame:
     """Attach to each fact the version valid at the fact's time (half-open, NULL end open).
 
     An as-of join: facts and versions are merged per key in time order and the
@@ -83,20 +83,21 @@ def point_in_time_join(facts: DataFrame, history: DataFrame, key: str, ts: str,
     valid version; ``'left'`` keeps them with NULL version columns.  Zero-length
     versions never match.  Repeated facts give repeated rows.
     """
-    attached = asof_attach(facts, history, key, ts, history_cols)
+    attached = asof_attach(facts, history, key, ts, history_cols, skew)
     if how == "inner":
         attached = attached.filter(F.col("_v").isNotNull())
     return attached.select(*facts.columns, *[F.col(f"_v.{c}").alias(c) for c in history_cols])
 
 
-def unmatched_facts(facts: DataFrame, history: DataFrame, key: str, ts: str, id_col: str) -> DataFrame:
+def unmatched_facts(facts: DataFrame, history: DataFrame, key: str, ts: str, id_col: str,
+                    skew: SkewPolicy = SkewPolicy()) -> DataFrame:
     """Facts that find no valid version, with the reason.
 
     'unknown_employee' when the key has no version, 'before_first_version'
     when the fact precedes the first version, else 'in_gap'.  The as-of join
     finds the facts; one small per-key aggregate of first starts gives the reason.
     """
-    missing = asof_attach(facts, history, key, ts, []).filter(F.col("_v").isNull()).drop("_v")
+    missing = asof_attach(facts, history, key, ts, [], skew).filter(F.col("_v").isNull()).drop("_v")
     firsts = history.groupBy(key).agg(F.min("valid_from").alias("_first_from"))
     reason = (F.when(F.col("_first_from").isNull(), F.lit("unknown_employee"))
               .when(F.col(ts) < F.col("_first_from"), F.lit("before_first_version"))

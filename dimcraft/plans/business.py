@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from dimcraft.functions import columns as C
 from dimcraft.operators import bitemporal, lines, scd1, scd2, serve, temporal
 from dimcraft.operators.asof import asof_attach
+from dimcraft.operators.segments import counted
 from dimcraft.plans import common
 from dimcraft.sources.store import materialize
 from dimcraft.sources.tables import read_table
-from dimcraft.spec import EMPLOYEE, EMPLOYEE_SPARSE, POSITION
+from dimcraft.spec import EMPLOYEE, EMPLOYEE_SPARSE, POSITION, CdcSpec, SkewPolicy
 
 ATTRS = ["full_name", "department", "salary"]
 SALARY_MART = "mart_department_salary"
@@ -77,12 +78,17 @@ def current_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return serve.current_versions(history(spark, data_dir), "employee_id", ATTRS)
 
 
+def _with_facts(spark: SparkSession, data_dir: str, events: DataFrame, spec: CdcSpec, cols: list[str]) -> tuple[DataFrame, DataFrame, SkewPolicy]:
+    """Payroll lines, the history, and the hot keys of both, counted once on the landed tables."""
+    facts = read_table(spark, data_dir, "payroll_facts").select("payroll_id", "employee_id", "payroll_ts", *cols)
+    skew = counted(spec.skew, ["employee_id"], events, facts)
+    return facts, scd2.history(events, spec.with_skew(skew)), skew
+
+
 def payroll_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payroll line with the employee version valid at its payroll time."""
-    facts = read_table(spark, data_dir, "payroll_facts").select(
-        "payroll_id", "employee_id", "payroll_ts", "gross_cents", "currency")
-    return serve.point_in_time_join(facts, history(spark, data_dir), "employee_id", "payroll_ts",
-                                    ["scd2_key", "department", "salary"])
+    facts, hist, skew = _with_facts(spark, data_dir, common.events(spark, data_dir), EMPLOYEE, ["gross_cents", "currency"])
+    return serve.point_in_time_join(facts, hist, "employee_id", "payroll_ts", ["scd2_key", "department", "salary"], skew=skew)
 
 
 def payroll_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,13 +106,15 @@ def payroll_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_unmatched_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payroll lines with no valid employee version, and why."""
-    facts = read_table(spark, data_dir, "payroll_facts").select("payroll_id", "employee_id", "payroll_ts")
-    return serve.unmatched_facts(facts, history(spark, data_dir), "employee_id", "payroll_ts", "payroll_id")
+    facts, hist, skew = _with_facts(spark, data_dir, common.events(spark, data_dir), EMPLOYEE, [])
+    return serve.unmatched_facts(facts, materialize(hist, spark, "history"), "employee_id", "payroll_ts", "payroll_id", skew)
 
 
 def salary_change_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every salary change between consecutive versions, with old and new salary."""
-    return serve.change_events(history(spark, data_dir), "employee_id", "salary")
+    events = common.events(spark, data_dir)
+    skew = counted(EMPLOYEE.skew, ["employee_id"], events)
+    return serve.change_events(scd2.history(events, EMPLOYEE.with_skew(skew)), "employee_id", "salary", skew)
 
 
 def headcount_by_department_daily(spark: SparkSession, data_dir: str, start: str = "2024-01-01",
@@ -158,10 +166,9 @@ def payroll_by_department_month(spark: SparkSession, data_dir: str) -> DataFrame
 
 def position_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payroll line with the position (title, location, manager) held at its payroll time."""
-    facts = read_table(spark, data_dir, "payroll_facts").select("payroll_id", "employee_id", "payroll_ts")
-    positions = scd2.history(common.positions(spark, data_dir), POSITION)
+    facts, positions, skew = _with_facts(spark, data_dir, common.positions(spark, data_dir), POSITION, [])
     return serve.point_in_time_join(facts, positions, "employee_id", "payroll_ts",
-                                    ["position_id", "job_title", "location", "manager_id"])
+                                    ["position_id", "job_title", "location", "manager_id"], skew=skew)
 
 
 def manager_span_of_control(spark: SparkSession, data_dir: str, start: str = "2024-01-01",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
 from dimcraft.operators import bitemporal, scd2, temporal
+from dimcraft.operators.segments import counted
 from dimcraft.plans import common
 from dimcraft.plans.refresh import MAX_BROADCAST_KEYS
 from dimcraft.sources.store import TableStore, bounded_broadcast, materialize
@@ -30,10 +31,14 @@ def daily_bridge_snapshot(spark: SparkSession, data_dir: str, start: str = "2024
 
 
 def unified_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One timeline per employee from employee and position history, orphans and gaps kept."""
-    e = scd2.history(common.events(spark, data_dir), EMPLOYEE)
-    p = scd2.history(common.positions(spark, data_dir), POSITION)
-    return temporal.unified_history(e, p, "employee_id", E_COLS, [*P_COLS, "fte"])
+    """One timeline per employee from employee and position history, orphans and gaps kept.
+
+    Both histories are written once, since the timeline takes its boundaries and its values from them.
+    """
+    logs = common.events(spark, data_dir), common.positions(spark, data_dir)
+    skew = counted(EMPLOYEE.skew, ["employee_id"], *logs)
+    e, p = [materialize(scd2.history(log, spec.with_skew(skew)), spark, "history") for log, spec in zip(logs, (EMPLOYEE, POSITION), strict=True)]
+    return temporal.unified_history(e, p, "employee_id", E_COLS, [*P_COLS, "fte"], skew)
 
 
 def bitemporal_as_of(spark: SparkSession, data_dir: str, valid_at: str = "2024-06-30 12:00:00",

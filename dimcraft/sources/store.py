@@ -2,8 +2,7 @@
 
 Parquet has no MERGE, and overwriting a path that the same plan reads empties
 it.  So every write of a table goes to a fresh version folder and becomes
-visible only when a commit of one row, in a folder of its own, follows the
-successful write.  Every read takes the version that is newest at that time, so
+visible only when a commit, a small text file, follows the successful write.  Every read takes the version that is newest at that time, so
 long-running jobs see each other's work.  A failed write leaves the previous
 version, and the bookmark stored with it, in force, so a rerun starts from the
 same state.  Writers of different tables, or of one, never touch each other's
@@ -16,24 +15,13 @@ import json
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dimcraft.functions import columns as C
 from dimcraft.session import scratch_path
 
-_LOG_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("schema_json", T.StringType()),
-    T.StructField("bookmark", T.TimestampType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("stream_id", T.StringType()),
-])
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -70,30 +58,39 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        schema_json = df.schema.json()
-        commit = self.spark.createDataFrame(
-            [(name, version, path, schema_json, bookmark, now, batch_id, stream_id)], _LOG_SCHEMA)
-        commit.coalesce(1).write.parquet(f"{self._log_path(name)}/{version}")
-        return self._reader(path, schema_json)
-
-    def _head(self, name: str, back: int = 0) -> Row | None:
-        """The newest commit of a table, or the one ``back`` commits before it; only its own small file is read."""
+        self._commit(name, version, {"path": path, "schema": df.schema.jsonValue(), "batch_id": batch_id, "stream_id": stream_id,
+                                     "bookmark": bookmark and C.utc(bookmark).isoformat()})
+        return self._reader(path, df.schema)
+
+    def _commit(self, name: str, version: str, entry: dict) -> None:
+        """Write the commit under a hidden name first: it counts once it is complete and renamed."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        hidden, final = (hadoop.Path(self._log_path(name), f"{prefix}{version}.json") for prefix in ("_", ""))
+        files = final.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        stream = files.create(hidden)
+        stream.write(bytearray(json.dumps(entry).encode()))
+        stream.close()
+        if not files.rename(hidden, final):
+            raise OSError(f"could not commit {final.toString()}")
+
+    def _head(self, name: str, back: int = 0) -> dict | None:
+        """The newest commit of a table, or the one ``back`` commits before it; no Spark job is needed to read it."""
         jvm = self.spark._jvm
         folder = jvm.org.apache.hadoop.fs.Path(self._log_path(name))
         files = folder.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not files.exists(folder):
             return None
-        versions = sorted((status.getPath().getName() for status in files.listStatus(folder)), reverse=True)
-        for version in versions:  # names start with the time of the write
-            if files.exists(jvm.org.apache.hadoop.fs.Path(folder, f"{version}/_SUCCESS")):
-                if back > 0:
-                    back -= 1
-                    continue
-                return self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self._log_path(name)}/{version}").first()
-        return None
-
-    def _reader(self, path: str, schema_json: str) -> DataFrame:
-        schema = T.StructType.fromJson(json.loads(schema_json))
+        commits = [status.getPath() for status in files.listStatus(folder)]
+        # Names start with the time of the write.
+        commits = sorted((path for path in commits if not path.getName().startswith("_")), key=lambda path: path.getName(), reverse=True)
+        if back >= len(commits):
+            return None
+        stream = files.open(commits[back])
+        entry = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+        return entry
+
+    def _reader(self, path: str, schema: T.StructType) -> DataFrame:
         # Partition columns come back last from a folder layout; restore the written order.
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
@@ -103,11 +100,11 @@ class TableStore:
     def read(self, name: str, back: int = 0) -> DataFrame | None:
         """The newest version of a table, or the one ``back`` versions before it; None if there is none."""
         head = self._head(name, back)
-        return None if head is None else self._reader(head["path"], head["schema_json"])
+        return None if head is None else self._reader(head["path"], T.StructType.fromJson(head["schema"]))
 
     def bookmark(self, name: str) -> datetime | None:
         head = self._head(name)
-        return None if head is None else head["bookmark"]
+        return None if head is None or head["bookmark"] is None else datetime.fromisoformat(head["bookmark"])
 
     def last_batch(self, name: str, stream_id: str) -> int | None:
         """The batch of this stream that produced the newest version; None if something else did."""

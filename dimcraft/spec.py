@@ -14,11 +14,13 @@ class SkewPolicy:
     task, and small per-segment summaries carry state (last known values,
     previous event, next boundary) across segment edges, so no single task has
     to sort all events of a hot key.  The list of hot keys is broadcast; its
-    size is bounded by ``total_rows / hot_key_rows``.
+    size is bounded by ``total_rows / hot_key_rows``.  ``hot`` names those keys
+    where they have been counted before (see ``segments.counted``).
     """
 
     hot_key_rows: int = 1_000_000
     segment_seconds: int = 7 * 24 * 3600
+    hot: tuple[tuple, ...] | None = None
 
 
 @dataclass(frozen=True)
