@@ -225,4 +225,6 @@ def mined(vectors: DataFrame, anchors: DataFrame, key: str = "vec_id", vector: s
         return pa.table([pa.array(c, pa.int32() if name == "rank" else pa.int64()) for name, c in zip(names, columns, strict=True)], names)
 
     asked = _split(stored(whole_numbers(anchors, key, vector, label, scale), "anchors"), TASK_ANCHORS)
-    return asked.groupBy("dim", "label", "part").applyInArrow(search, FOUND_SCHEMA)
+    # A task for each part: they are short to read and long to search, so Spark must not merge them by their size.
+    tasks = asked.select("dim", "label", "part").distinct().count()
+    return asked.repartition(max(tasks, 1), "dim", "label", "part").groupBy("dim", "label", "part").applyInArrow(search, FOUND_SCHEMA)
