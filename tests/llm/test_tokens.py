@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dimcraft.llm import mixing, packing, token_files, tokens
 from dimcraft.llm.common import stored
@@ -37,6 +39,20 @@ def test_token_files_round_trip(spark, docs, ids):
     assert sum(os.path.getsize(f"{folder}/{x}") for x in os.listdir(folder) if x.endswith(".bin")) == 2 * at
 
 
+def test_large_vocabularies_take_four_bytes(spark, tmp_path):
+    # A made-up vocabulary in which all real tokens, single bytes, have high ids.
+    letters = sorted(ByteLevel.alphabet())
+    vocabulary = {f"unused{i}": i for i in range(70_000)} | {letter: 70_000 + i for i, letter in enumerate(letters)}
+    tokenizer = Tokenizer(BPE(vocabulary, []))
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=False)
+    tokenizer.save(str(tmp_path / "large.json"))
+    rows = [(1, "some text"), (2, None), (3, "é 中  x")]
+    for folder in (str(tmp_path / "corpus"), f"file://{tmp_path}/other"):
+        token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string"), folder, str(tmp_path / "large.json"), parts=2)
+        got = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in token_files.read_token_files(spark, folder).collect()}
+        assert got == {key: [*tokenizer.encode(text or "").ids, 2] for key, text in rows}
+
+
 def test_packing_fills_sequences_without_gaps(docs, ids):
     cut = stored(packing.pieces(tokens.encoded(docs, byte_bpe()), 64), "pieces")
     rows = packing.packed(cut, 64).collect()
