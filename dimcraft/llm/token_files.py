@@ -64,7 +64,6 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
                         flat = np.frombuffer(ids, dtype="<u4").astype(WIDTHS[size]).tobytes() + end
                         sizes.append(len(flat) // size)
                         out.write(flat)
-        encoder.words = {}  # the worker lives on after this task
         if not sizes:
             store.delete_file(f"{root}/{name}.bin")
             return

@@ -14,8 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Entries of the word cache of one task (about 150 bytes each); a full cache starts anew.
-CACHE_WORDS = 200_000
+#: Entries of the word cache of one Python worker (about 150 bytes each); a full cache starts anew.
+CACHE_WORDS = 600_000
+#: Entries where memory matters more than time.
+FEW_WORDS = 200_000
 #: The id that ends each document.
 END_ID = 2
 #: Documents handed to the encoder at once, by their total number of characters.
@@ -39,9 +41,9 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special) or r"(?!)")
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[str, bytes] = {}
+        self.most = CACHE_WORDS
         vocabulary = self.tokenizer.get_vocab()
         #: Whether an id opens a word: its text starts with the sign that stands for a space.
         self.opens = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -62,7 +64,7 @@ class WordEncoder:
         return [flat[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        whole = {at for at, text in enumerate(texts) if self.special.search(text)}
+        whole = {at for at, text in enumerate(texts) if any(name in text for name in self.special)}
         found = self._by_words(["" if at in whole else text for at, text in enumerate(texts)])
         for at in whole:
             found[at] = self._ids([texts[at]])[0]
@@ -71,7 +73,7 @@ class WordEncoder:
     def _by_words(self, texts: list[str]) -> list[bytes]:
         split = [_WORD_START.split(x) if _SPACE_RUN.search(x) else x.split(" ") for x in texts]
         new = {word for words in split for word in words[1:]} - self.words.keys()
-        if len(self.words) + len(new) > CACHE_WORDS:
+        if len(self.words) + len(new) > self.most:
             self.words = {}
             new = {word for words in split for word in words[1:]}
         for words in batched(new, 2000):
@@ -100,24 +102,25 @@ def groups(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
         yield start, run
 
 
-def encoded(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def encoded(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", frugal: bool = False) -> DataFrame:
     """``key`` and ``ids``: each document's token ids with the end id, as unsigned 32-bit little-endian bytes.
 
     A null text counts as empty and yields the end id alone.  ``tokenizer`` is the path of a byte-level BPE
-    file that every executor can read.
+    file that every executor can read.  ``frugal`` keeps fewer words and drops them when a task ends, for jobs whose other
+    steps run in the same workers and need the memory; it takes about half as long again.
     """
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer)
-        try:
-            for batch in batches:
-                for start, texts in groups(batch.column(1)):
-                    ids = [x + end for x in encoder.encode(texts)]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(start, len(ids)), pa.array(ids, pa.binary())], ["key", "ids"])
-        finally:
-            encoder.words = {}  # the worker lives on and may next run a stage that needs the memory
+        encoder.most = FEW_WORDS if frugal else CACHE_WORDS
+        for batch in batches:
+            for start, texts in groups(batch.column(1)):
+                ids = [x + end for x in encoder.encode(texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(start, len(ids)), pa.array(ids, pa.binary())], ["key", "ids"])
+        if frugal:
+            encoder.words = {}
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(F.col(key), F.col(text)).mapInArrow(encode, f"key {kind}, ids binary").withColumnRenamed("key", key)
