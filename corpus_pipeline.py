@@ -50,7 +50,7 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in training sequences: a row for each piece, with its sequence and its offset there."""
-    cut = packing.pieces(tokens.encoded(docs, byte_bpe())).withColumn("piece_id", F.monotonically_increasing_id())
+    cut = packing.pieces(tokens.encoded(docs, byte_bpe(), frugal=True)).withColumn("piece_id", F.monotonically_increasing_id())
     return packing.packed(stored(cut, "pieces"), keys=("piece_id",)).drop("piece_id")
 
 
