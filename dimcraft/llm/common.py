@@ -31,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has such a column already; for columns that exist only on the way."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def hash_bucket(key: Column) -> Column:
     """A bucket number whose order agrees with the order of the key's hash."""
     return F.shiftright(F.xxhash64(key), 64 - BUCKET_BITS)

@@ -8,10 +8,10 @@ The windows that end at each line extend the matches to their last line, as thos
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimcraft.llm.common import stored
+from dimcraft.llm.common import free_name, stored
 
 #: Words from which on a repeated run is deleted.
 LEAST_WORDS = 50
@@ -68,14 +68,20 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents with later copies of repeated runs deleted: all columns, ``text`` changed, and
-    ``n_removed`` lines (in place of a column of that name).
+    ``n_removed`` lines (in place of a column of that name).  Other columns may have any name.
 
     A document that repeats nothing keeps its text byte for byte, null included; one that is all repetition is left
     with the empty text.  ``doc_id`` is unique and not null.  An empty table gives an empty result.
     """
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, line: ~F.array_contains("_lines", line))
-    return (docs.join(repeated_lines(docs, least_words).withColumnRenamed("lines", "_lines"), "doc_id", "left")
-            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_removed", F.coalesce(F.size("_lines"), F.lit(0)))
+    gone = free_name(docs, "_lines")
+
+    def kept(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(numbers, lambda number: F.get(lines, number)), "\n")
+
+    # The text is split once, as the only element of an array, and its lines are then looked up by number.
+    text = F.get(F.transform(F.array(F.split("text", "\n")), kept), F.lit(0))
+    return (docs.join(repeated_lines(docs, least_words).withColumnRenamed("lines", gone), "doc_id", "left")
+            .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(text))
+            .withColumn("n_removed", F.coalesce(F.size(gone), F.lit(0)))
             .select(*(name for name in docs.columns if name != "n_removed"), "n_removed"))

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dimcraft.llm.common import SPACE, running_total, stored
+from dimcraft.llm.common import SPACE, free_name, running_total, stored
 
 #: Words of a block.
 BLOCK_WORDS = 128
@@ -193,15 +193,16 @@ def mixed_texts(docs: DataFrame, mixed: DataFrame) -> DataFrame:
 
     A pass that uses a source whole gives back its documents whole; ``text`` and ``n_chars`` describe the run.
     """
+    all_runs, run, all_words = (free_name(docs, name) for name in ("_runs", "_r", "_all"))
     order = Window.partitionBy("doc_id", "pass").orderBy("first_word")
     new_run = F.coalesce(F.lag(F.col("first_word") + F.col("words")).over(order) != F.col("first_word"), F.lit(True))
     runs = (mixed.select("doc_id", "pass", "first_word", "words").withColumn("_run", F.sum(new_run.cast("int")).over(order))
             .groupBy("doc_id", "pass", "_run").agg(F.min("first_word").alias("_first"), F.sum("words").alias("_words"))
-            .groupBy("doc_id").agg(F.collect_list(F.struct("pass", "_first", "_words")).alias("_runs")))
+            .groupBy("doc_id").agg(F.collect_list(F.struct("pass", "_first", "_words")).alias(all_runs)))
     # Each word carries the white space after it, and the first one what stands before it.
     words = F.regexp_extract_all(F.col("text"), F.lit(f"(?:^[{SPACE}]+)?[^{SPACE}]+[{SPACE}]*"), F.lit(0))
-    text = F.array_join(F.slice("_all", F.col("_r._first").cast("int") + 1, F.col("_r._words").cast("int")), "")
-    out = (docs.join(runs, "doc_id").withColumn("_all", words).withColumn("_r", F.explode("_runs"))
+    text = F.array_join(F.slice(all_words, F.col(f"{run}._first").cast("int") + 1, F.col(f"{run}._words").cast("int")), "")
+    out = (docs.join(runs, "doc_id").withColumn(all_words, words).withColumn(run, F.explode(all_runs))
            .withColumn("text", text))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -54,6 +54,17 @@ def test_white_space_at_line_ends_does_not_hide_a_copy(spark):
     assert got == {1: texts[1], 2: "x\r\ny\r\n", 3: "z\nw"}
 
 
+def test_long_copies_and_clashing_columns(spark):
+    # Made-up documents: one text of very many lines, its copy with a line of its own in the middle, and a null.
+    lines = [f"line {number} of a long text" for number in range(200_000)]
+    texts = {1: "\n".join(lines), 2: "\n".join([*lines[:70_000], "own", *lines[70_000:]]), 3: None}
+    docs = spark.createDataFrame([(key, text, key * 10, "x") for key, text in texts.items()],
+                                 "doc_id long, text string, _lines long, n_removed string")
+    got = line_dedup.without_repeats(docs)
+    assert got.columns == ["doc_id", "text", "_lines", "n_removed"]
+    assert {tuple(r) for r in got.collect()} == {(1, texts[1], 10, 0), (2, "own", 20, 200_000), (3, None, 30, 0)}
+
+
 def test_equal_starts():
     rng = np.random.default_rng(3)
     for letters, length in [(1, 5), (2, 3), (2, 12), (3, 7), (26, 2), (250, 1)]:

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
-from tokenizers.pre_tokenizers import ByteLevel
+from pyspark.sql import functions as F
 
 from dimcraft.llm import mixing, packing, token_files, tokens
 from dimcraft.llm.common import stored
@@ -95,8 +96,10 @@ def test_mix_is_near_its_targets_and_repeats(docs, corpus):
     for r in sources.collect():
         assert abs(taken[r.source] - r.target) <= 0.05 * r.target + 24
     words = Counter()
-    for r in mixing.mixed_texts(docs, rows).collect():
+    more = docs.withColumns({name: F.col("doc_id") for name in ("_all", "_R", "_runs")})
+    for r in mixing.mixed_texts(more, rows).collect():
         words[r.source] += len(r.text.split())
+        assert r["_all"] == r["_R"] == r["_runs"] == r.doc_id
     assert words == taken
 
 
