@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dimcraft.functions import columns as C
+from dimcraft.operators.quantiles import exact_quantile
 from dimcraft.operators.segments import running_sums
 from dimcraft.spec import SkewPolicy
 
@@ -25,21 +26,23 @@ def slowdown_triage(log: DataFrame, by: str, measure: str, ts: str, as_of: datet
                     baseline_days: int = 28, growth_limit: float = 2.0) -> DataFrame:
     """Groups whose median ``measure`` grew between the baseline and the recent window, and new groups.
 
-    Medians are exact (rank ceil(n/2)); each window's values enter the
-    percentile only through a conditional column, so one aggregate serves both.
+    Medians are exact (rank ceil(n/2)), and a tag with most of the log's queries is spread over many tasks.
     """
     recent, base = _windows(ts, as_of, recent_days, baseline_days)
-    rows = log.filter(recent | base).select(by, F.when(recent, F.col(measure)).alias("_r"), F.when(base, F.col(measure)).alias("_b"))
-    agg = (rows.groupBy(by)
-           .agg(F.count("_r").alias("recent_count"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _r)").cast("long").alias("recent_p50_ms"),
-                F.count("_b").alias("baseline_count"),
-                F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _b)").cast("long").alias("baseline_p50_ms"))
+    rows = log.filter(recent | base).select(by, measure, recent.alias("_recent"))
+    medians = exact_quantile(rows, [by, "_recent"], measure, 0.5)
+
+    def of(column: str, is_recent: bool) -> Column:
+        return F.max(F.when(F.col("_recent") == is_recent, F.col(column)))
+
+    agg = (medians.groupBy(by)
+           .agg(of("n", True).alias("recent_count"), of("quantile", True).cast("long").alias("recent_p50_ms"),
+                F.coalesce(of("n", False), F.lit(0)).alias("baseline_count"),
+                of("quantile", False).cast("long").alias("baseline_p50_ms"))
            .filter(F.col("recent_count") > 0))
     growth = F.try_divide(F.col("recent_p50_ms").cast("double"), F.col("baseline_p50_ms"))
     is_new = F.col("baseline_count") == 0
-    return agg.select(by, "recent_count", "recent_p50_ms", "baseline_count",
-                      F.when(~is_new, F.col("baseline_p50_ms")).alias("baseline_p50_ms"),
+    return agg.select(by, "recent_count", "recent_p50_ms", "baseline_count", "baseline_p50_ms",
                       growth.alias("growth"), is_new.alias("is_new"),
                       (is_new | F.coalesce(growth >= growth_limit, F.lit(False))).alias("regressed"))
 
