@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
-from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from dimcraft.llm import mixing, packing, token_files, tokens
 from dimcraft.llm.common import stored
@@ -120,3 +120,9 @@ def test_empty_tables(spark, empty):
     folder = tempfile.mkdtemp()
     token_files.write_token_files(empty, folder, byte_bpe())
     assert token_files.read_token_files(spark, folder).count() == 0
+
+
+def test_mixing_broadcasts_the_sources_and_not_the_documents(docs):
+    plan = mixing.mixture(docs)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and ("source_number" in line or "_source" in line)]
+    assert len(joins) >= 3 and all("BuildRight" in line for line in joins)
