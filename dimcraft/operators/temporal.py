@@ -11,38 +11,78 @@ from dimcraft.functions import columns as C
 from dimcraft.operators import serve
 from dimcraft.operators.asof import asof_attach
 from dimcraft.operators.segments import next_row, running_sums
+from dimcraft.sources.store import materialize
 from dimcraft.spec import SkewPolicy
 
 
+#: Rows of a daily bridge that one task writes, and the neighbouring days that it holds.
+BRIDGE_TASK_ROWS = 2_000_000
+BRIDGE_TASK_DAYS = 31
+
+
+def _side_by_side(left: DataFrame, right: DataFrame, key: str, left_cols: list[str], right_cols: list[str]) -> DataFrame:
+    """Per key the spans of ticks ``_lo`` to ``_hi`` in which neither side changes, with the columns of both.
+
+    Both sides have numbered ticks ``_lo`` to ``_hi`` per version, which don't overlap.  Each version gives a point where it
+    starts and one after its end; the last point of each side is carried forward.
+    """
+    def points(side: DataFrame, cols: list[str], name: str) -> DataFrame:
+        version = F.struct(*cols)
+        start = F.struct(F.col("_lo").alias("_at"), F.struct(version.alias("v")).alias(name))
+        after = F.struct((F.col("_hi") + 1).alias("_at"), F.struct(F.when(F.lit(False), version).alias("v")).alias(name))
+        return side.select(key, F.inline(F.array(start, after)))
+    both = points(left, left_cols, "_l").unionByName(points(right, right_cols, "_r"), allowMissingColumns=True)
+    # A version that starts where another ends is the greater of the two.
+    changes = both.repartition(key).groupBy(key, "_at").agg(F.max("_l").alias("_l"), F.max("_r").alias("_r"))
+    order = Window.partitionBy(key).orderBy("_at")
+    held = changes.select(key, F.col("_at").alias("_lo"), (F.lead("_at").over(order) - 1).alias("_hi"),
+                          *[F.last(name, ignorenulls=True).over(order)["v"].alias(name) for name in ("_l", "_r")])
+    return held.filter("_l is not null or _r is not null").select(
+        key, "_lo", "_hi", *[F.col(f"_l.{c}").alias(c) for c in left_cols], *[F.col(f"_r.{c}").alias(c) for c in right_cols])
+
+
 def bridge_daily(left: DataFrame, right: DataFrame, key: str, left_cols: list[str], right_cols: list[str],
                  start: str, end: str) -> DataFrame:
     """One row per (key, day) where either history has a version valid at the day's 00:00 UTC tick.
 
-    Each version expands to the days it covers (the output itself is per key
-    and day), and the two sides meet in a full outer equi-join on (key, day).
+    The histories meet as spans of days.  These are dealt to tasks by about a month, and only there become days, so what moves
+    between machines is no larger than the histories.  A task holds few days, whole enough to write them to a folder each.
     """
-    def expand(h: DataFrame, cols: list[str]) -> DataFrame:
+    def numbered(h: DataFrame, cols: list[str]) -> DataFrame:
         spans = serve.covered_days(h.select(key, "valid_from", "valid_to", *cols), start, end)
-        return spans.select(key, *cols, F.explode(F.sequence("_lo", "_hi")).alias("day"))
-    return expand(left, left_cols).join(expand(right, right_cols), [key, "day"], "full") \
-        .select(key, "day", *left_cols, *right_cols)
+        return spans.select(key, *cols, F.unix_date("_lo").alias("_lo"), F.unix_date("_hi").alias("_hi"))
+    spans = materialize(_side_by_side(numbered(left, left_cols), numbered(right, right_cols), key, left_cols, right_cols),
+                        left.sparkSession, "bridge-spans")
+    rows, first, last = spans.agg(F.coalesce(F.sum(F.col("_hi") - F.col("_lo") + 1), F.lit(0)),
+                                  F.coalesce(F.min("_lo"), F.lit(0)), F.coalesce(F.max("_hi"), F.lit(0))).first()
+    months = (last - first) // BRIDGE_TASK_DAYS + 1
+    share = rows // (months * BRIDGE_TASK_ROWS) + 1
+    month = lambda c: F.floor((F.col(c) - first) / BRIDGE_TASK_DAYS).cast("int")
+    opens = F.col("_month") * BRIDGE_TASK_DAYS + first
+    cut = (spans.withColumn("_month", F.explode(F.sequence(month("_lo"), month("_hi"))))
+           .withColumns({"_lo": F.greatest("_lo", opens), "_hi": F.least("_hi", opens + BRIDGE_TASK_DAYS - 1)})
+           .repartitionById(months * share, (F.col("_month") * share + F.pmod(F.xxhash64(key), F.lit(share))).cast("int")))
+    return (cut.withColumn("_day", F.explode(F.sequence("_lo", "_hi")))
+            .select(key, F.date_from_unix_date("_day").alias("day"), *left_cols, *right_cols))
 
 
 def bridge_hourly(left: DataFrame, right: DataFrame, key: str, left_cols: list[str], right_cols: list[str],
                   first: datetime, last: datetime) -> DataFrame:
-    """One row per (key, tick) where either history has a version valid at a full hour from ``first`` to ``last``."""
+    """One row per (key, tick) where either history has a version valid at a full hour from ``first`` to ``last``.
+
+    Rows come key by key in order of time; the histories meet as spans of hours, before these become rows.
+    """
     hour = lambda t: int(t.timestamp()) // 3600
 
-    def expand(h: DataFrame, cols: list[str]) -> DataFrame:
+    def numbered(h: DataFrame, cols: list[str]) -> DataFrame:
         # The first full hour at or after an instant is the first one that a version starting there covers.
         reached = lambda c: F.ceil(F.unix_micros(c) / F.lit(C.MICROS_PER_HOUR)).cast("long")
         lo = F.greatest(reached("valid_from"), F.lit(hour(first)))
         hi = F.least(F.coalesce(reached("valid_to") - 1, F.lit(hour(last))), F.lit(hour(last)))
-        spans = h.select(key, *cols, lo.alias("_lo"), hi.alias("_hi")).filter("_lo <= _hi")
-        return spans.select(key, *cols, F.explode(F.sequence("_lo", "_hi")).alias("_hour")) \
-            .select(key, F.timestamp_seconds(F.col("_hour") * 3600).alias("tick"), *cols)
-    return expand(left, left_cols).join(expand(right, right_cols), [key, "tick"], "full") \
-        .select(key, "tick", *left_cols, *right_cols)
+        return h.select(key, *cols, lo.alias("_lo"), hi.alias("_hi")).filter("_lo <= _hi")
+    spans = _side_by_side(numbered(left, left_cols), numbered(right, right_cols), key, left_cols, right_cols)
+    return (spans.withColumn("_hour", F.explode(F.sequence("_lo", "_hi")))
+            .select(key, F.timestamp_seconds(F.col("_hour") * 3600).alias("tick"), *left_cols, *right_cols))
 
 
 def transitions(history: DataFrame, key: str, cols: list[str]) -> DataFrame:

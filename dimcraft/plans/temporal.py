@@ -27,7 +27,7 @@ def daily_bridge_snapshot(spark: SparkSession, data_dir: str, start: str = "2024
     e = scd2.history(common.events(spark, data_dir), EMPLOYEE)
     p = scd2.history(common.positions(spark, data_dir), POSITION)
     bridge = temporal.bridge_daily(e, p, "employee_id", E_COLS, P_COLS, start, end)
-    return common.store(spark, warehouse).write("bridge_employee_position_daily", bridge, partition_by=("day",))
+    return common.store(spark, warehouse).write("bridge_employee_position_daily", bridge, partition_by=("day",), colocated=True)
 
 
 def unified_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
 """Physical plans of the builders: one shuffle, no nested loops, no Python, pruned scans."""
 
-from dimcraft.operators import scd1, scd2, serve
+from datetime import datetime, timezone
+
+import pytest
+
+from dimcraft.operators import scd1, scd2, serve, temporal
 from dimcraft.plans import business, common
-from dimcraft.spec import EMPLOYEE
+from dimcraft.spec import EMPLOYEE, POSITION
 
 # Nested-loop and Cartesian joins, row-at-a-time or Arrow Python, and windows forced into one partition.
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "SinglePartition")
@@ -41,8 +45,6 @@ def test_top_by_is_a_per_partition_top_n(spark, sf001):
 
 
 def test_incremental_merge_never_shuffles_the_stored_table(spark, sf001):
-    from datetime import datetime, timezone
-
     events = common.events(spark, sf001)
     target = scd1.stamp_audit(scd1.current_state(events, EMPLOYEE), datetime(2025, 1, 1, tzinfo=timezone.utc))
     latest = scd1.current_state(events.filter("employee_id % 5 = 0"), EMPLOYEE)
@@ -58,3 +60,12 @@ def test_builders_keep_windows_partitioned(spark, sf001):
     for df in (scd2.history(events, EMPLOYEE), scd1.current_state(events, EMPLOYEE),
                business.payroll_point_in_time(spark, sf001), business.salary_change_events(spark, sf001)):
         assert not any(f in plan(df) for f in FORBIDDEN)
+
+
+@pytest.mark.parametrize("bridge, start, end", [
+    (temporal.bridge_daily, "2024-01-01", "2024-12-31"),
+    (temporal.bridge_hourly, datetime(2024, 12, 24, tzinfo=timezone.utc), datetime(2024, 12, 31, tzinfo=timezone.utc))])
+def test_bridges_move_spans_and_not_ticks(spark, sf001, bridge, start, end):
+    e, p = scd2.history(common.events(spark, sf001), EMPLOYEE), scd2.history(common.positions(spark, sf001), POSITION)
+    text = plan(bridge(e, p, "employee_id", ["salary"], ["job_title"], start, end))
+    assert 0 < text.index("Generate explode(sequence(_lo") < text.index("Exchange")
