@@ -87,7 +87,8 @@ def refresh_hourly_bridge(events: DataFrame, positions: DataFrame, store: TableS
 
     Employees with an event that arrived since the last run, or that took effect since its last tick, are
     rebuilt over the whole window, which restates older ticks too.  For all others nothing changed since the
-    last tick, so their newest stored row is carried into the new ticks.  Ticks before the window go.
+    last tick, so their newest stored row is carried into the new ticks.  Ticks before the window go.  An employee's
+    ticks stay side by side, where they take little room, and stored rows are copied without a shuffle or a sort.
     """
     spark, as_of = events.sparkSession, C.utc(as_of)
     last = as_of.replace(minute=0, second=0, microsecond=0)
@@ -98,7 +99,7 @@ def refresh_hourly_bridge(events: DataFrame, positions: DataFrame, store: TableS
     build = lambda logs: temporal.bridge_hourly(*[scd2.history(log, spec) for log, spec in logs], "employee_id",
                                                 E_COLS, P_COLS, first, last)
     if stored is None or bookmark is None:
-        return store.write(table, build(known), cluster_by=("tick", "employee_id"), bookmark=as_of)
+        return store.write(table, build(known), bookmark=as_of)
     bookmark = C.utc(bookmark)
     seen = bookmark.replace(minute=0, second=0, microsecond=0)
     fresh = [log.filter((F.col(spec.ingest_ts) > C.ts_lit(bookmark))
@@ -108,8 +109,7 @@ def refresh_hourly_bridge(events: DataFrame, positions: DataFrame, store: TableS
     touched = bounded_broadcast(touched, MAX_BROADCAST_KEYS)[0]
     rebuilt = build([(log.join(touched, "employee_id", "left_semi"), spec) for log, spec in known])
     kept = stored.join(touched, "employee_id", "left_anti")
-    new = [seen + timedelta(hours=h + 1) for h in range(int((last - seen).total_seconds()) // 3600)]
-    carried = (kept.filter(F.col("tick") == C.ts_lit(seen))
-               .withColumn("tick", F.explode(F.array(*[C.ts_lit(t) for t in new]))) if new else kept.limit(0))
-    bridge = kept.unionByName(carried).filter(F.col("tick") >= C.ts_lit(first)).unionByName(rebuilt)
-    return store.write(table, bridge, cluster_by=("tick", "employee_id"), bookmark=as_of)
+    new = [C.ts_lit(seen + timedelta(hours=h + 1)) for h in range(int((last - seen).total_seconds()) // 3600)]
+    carried = F.when(F.col("tick") == C.ts_lit(seen), F.array("tick", *new)).otherwise(F.array("tick"))
+    bridge = kept.withColumn("tick", F.explode(carried)).filter(F.col("tick") >= C.ts_lit(first)).unionByName(rebuilt)
+    return store.write(table, bridge, bookmark=as_of)
