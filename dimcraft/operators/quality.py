@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from dimcraft.functions import columns as C
 from dimcraft.operators.segments import running_count
 from dimcraft.operators.sketches import distinct_sketch
+from dimcraft.sources.store import materialize
 from dimcraft.spec import CdcSpec, SkewPolicy
 
 
@@ -228,22 +229,20 @@ def interval_check(history: DataFrame, key: str, skew: SkewPolicy = SkewPolicy()
     overlapping pairs = n(n-1)/2 - disjoint pairs.  The sweep is a running
     count over (key, time segment), so a key with very many versions is split.
     """
+    # Versions without length neither overlap nor are open.
     v = history.filter(F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
     # Both points of a version in one pass: its start (kind 1) and, when closed, its end (kind 0).
-    point = F.explode(F.filter(F.array(
-        F.struct(F.col("valid_from").alias("_t"), F.lit(1).alias("_kind")),
-        F.when(F.col("valid_to").isNotNull(), F.struct(F.col("valid_to").alias("_t"), F.lit(0).alias("_kind")))),
-        lambda p: p.isNotNull()))
-    points = v.select(key, point.alias("_p")).select(key, "_p._t", "_p._kind")
+    start = F.struct(F.col("valid_from").alias("_t"), F.lit(1).alias("_kind"), F.col("valid_to").isNull().cast("int").alias("_open"))
+    end = F.struct(F.col("valid_to").alias("_t"), F.lit(0).alias("_kind"), F.lit(0).alias("_open"))
+    points = materialize(v.select(key, F.inline(F.array_compact(F.array(start, F.when(F.col("valid_to").isNotNull(), end))))),
+                         history.sparkSession, "interval-points")
     swept = running_count(points, [key], "_t", [F.col("_t"), F.col("_kind")], F.col("_kind") == 0, skew) \
         .withColumnRenamed("_running", "_ends_before")
     per_key = (swept.groupBy(key)
-               .agg(F.sum("_kind").alias("_n"),
+               .agg(F.sum("_kind").alias("_n"), F.sum("_open").alias("open_versions"),
                     F.sum(F.when(F.col("_kind") == 1, F.col("_ends_before"))).alias("_disjoint")))
-    opens = history.groupBy(key).agg(F.count(F.when(F.col("valid_to").isNull(), F.lit(1))).alias("open_versions"))
     pairs = (F.col("_n") * (F.col("_n") - 1) / 2 - F.col("_disjoint")).cast("long")
-    out = opens.join(per_key, key, "left").select(key, F.coalesce(pairs, F.lit(0)).cast("long").alias("overlapping_pairs"),
-                                                  "open_versions")
+    out = per_key.select(key, pairs.alias("overlapping_pairs"), "open_versions")
     return out.filter((F.col("overlapping_pairs") > 0) | (F.col("open_versions") > 1))
 
 
