@@ -93,11 +93,11 @@ def payroll_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payroll_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payroll lines whose employee had another department or salary than was known at payroll time."""
-    facts = read_table(spark, data_dir, "payroll_facts").dropDuplicates(["payroll_id"])
+    facts = materialize(read_table(spark, data_dir, "payroll_facts").dropDuplicates(["payroll_id"]), spark, "payroll")
     known = materialize(bitemporal.history(common.events(spark, data_dir), EMPLOYEE), spark, "bitemporal")
-    cols = ["department", "salary"]
-    then = asof_attach(facts, bitemporal.as_first_reported(known), "employee_id", "payroll_ts", cols).withColumnRenamed("_v", "_then")
-    both = asof_attach(then, known.filter("known_to is null"), "employee_id", "payroll_ts", cols)
+    cols, skew = ["department", "salary"], counted(EMPLOYEE.skew, ["employee_id"], known, facts)
+    then = asof_attach(facts, bitemporal.as_first_reported(known), "employee_id", "payroll_ts", cols, skew).withColumnRenamed("_v", "_then")
+    both = asof_attach(then, known.filter("known_to is null"), "employee_id", "payroll_ts", cols, skew)
     state = lambda version: F.when(F.col(version).isNotNull(), F.struct(*[F.col(f"{version}.{c}") for c in cols]))
     return both.filter(~state("_then").eqNullSafe(state("_v"))).select(
         "payroll_id", "employee_id", "payroll_ts", "pay_run", "gross_cents", "currency",
