@@ -199,8 +199,11 @@ def time_under(spans: DataFrame, versions: DataFrame, who: str, under: str, labe
         rows = rows.withColumns({"_from": F.greatest("valid_from", lo), "_to": F.least(F.coalesce("valid_to", hi), hi)})
         return rows.filter("_from < _to")
     since = lambda at: F.unix_micros(at) - F.unix_micros(lo)
-    spans = clipped(spans.filter(F.col(under).isNotNull())).select(who, under, "_from", "_to")
-    held = clipped(versions.withColumn("_label", label)).join(spans.select(under).distinct(), under, "left_semi")
+    # Both sides and their points are used several times and written once, so no history is built again.
+    once = lambda rows: materialize(rows, spans.sparkSession, "time-under")
+    spans = once(clipped(spans.filter(F.col(under).isNotNull())).select(who, under, "_from", "_to"))
+    held = once(clipped(versions.withColumn("_label", label)).select(under, "_label", "_from", "_to")
+                .join(spans.select(under).distinct(), under, "left_semi"))
     none = F.lit(0).cast("long")
     point = lambda at, sign, opened, done: F.struct(F.col(at).alias("_at"), F.lit(sign).alias("_sign"), F.lit(opened).alias("_opened"),
                                                     done.alias("_done"))
@@ -208,7 +211,7 @@ def time_under(spans: DataFrame, versions: DataFrame, who: str, under: str, labe
         point("_from", 0, 1, -since("_from")), point("_to", 0, -1, since("_to")))))
     asked = spans.join(held.select(under, "_label").distinct(), under).select(who, under, "_label", F.inline(F.array(
         point("_from", -1, 0, none), point("_to", 1, 0, none))))
-    totals = running_sums(marks.unionByName(asked), [under, "_label"], "_at", [F.col("_at"), F.col("_sign"), F.col("_opened"), F.col(who)],
+    totals = running_sums(once(marks.unionByName(asked)), [under, "_label"], "_at", [F.col("_at"), F.col("_sign"), F.col("_opened"), F.col(who)],
                           {"_open": F.col("_opened"), "_total": F.col("_done")}, skew)
     so_far = F.col("_total") + F.col("_open") * since("_at")
     known = (totals.filter("_sign != 0").groupBy(who, under, "_label").agg(F.sum(F.col("_sign") * so_far).alias("micros"))
