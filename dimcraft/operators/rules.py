@@ -75,7 +75,9 @@ def discovered(table: DataFrame, old: Column, most: int = 3) -> DataFrame:
     each = F.inline(F.array(*[F.struct(F.lit(i).alias("id"), _values(columns).alias("value"), _values((name,) if name else everything).alias("other"))
                               for i, (_, columns, name) in enumerate(rules)]))
     # Only whether a value has more than one other one counts, so the extremes will do and no group is collected.
-    broken = (rows.select(each).groupBy("id", "value").agg(F.min("other").alias("low"), F.max("other").alias("high"))
-              .filter("low != high").groupBy("id").agg(F.count(F.lit(1)).alias("breaches")))
+    # Numbers, unlike structs, are aggregated without a sort.
+    ends = [f(f"other.{c}").alias(f"{name}_{c}") for c in "ab" for name, f in (("low", F.min), ("high", F.max))]
+    broken = (rows.select(each).groupBy("id", "value").agg(*ends).filter("low_a != high_a or low_b != high_b")
+              .groupBy("id").agg(F.count(F.lit(1)).alias("breaches")))
     listed = spark.createDataFrame([(i, rule, list(columns), name) for i, (rule, columns, name) in enumerate(rules)], f"id int, {RULE_SCHEMA}")
     return listed.join(broken, "id", "left").select("rule", "columns", "determined", F.coalesce("breaches", F.lit(0)).cast("long").alias("breaches"))
