@@ -36,7 +36,7 @@ def asof_attach(left: DataFrame, versions: DataFrame, key: str, ts: str, cols: l
     spec = CdcSpec(keys=("_k",), attrs=("_v",), op="_kind", source_ts="_t", ingest_ts="_t", skew=skew)
     end = F.coalesce(F.col("_v.valid_to"), F.lit(FAR_FUTURE).cast("timestamp"))
 
-    def build(stream: DataFrame, segmented: bool) -> DataFrame:
+    def build(stream: DataFrame, segmented: bool, spec: CdcSpec) -> DataFrame:
         seg = assign_segments(stream, spec, segmented)
         filled = forward_fill(seg, spec, [F.col("_t"), F.col("_kind"), end], segmented)
         return filled.drop("_seg") if segmented else filled

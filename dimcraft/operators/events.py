@@ -52,7 +52,7 @@ def hydrate(events: DataFrame, spec: CdcSpec) -> DataFrame:
     """
     cols = events.columns
 
-    def build(ev: DataFrame, segmented: bool) -> DataFrame:
+    def build(ev: DataFrame, segmented: bool, spec: CdcSpec) -> DataFrame:
         seg = assign_segments(ev, spec, segmented)
         return forward_fill(seg, spec, hydration_order(spec), segmented).select(*cols)
     return by_heat(events, spec, build)
@@ -134,7 +134,7 @@ def change_actions(events: DataFrame, spec: CdcSpec) -> DataFrame:
     """Deduplicated, hydrated events with their ``event_seq`` and ``action``."""
     cols = [*spec.keys, *spec.attrs, spec.op, spec.source_ts, spec.ingest_ts]
 
-    def build(ev: DataFrame, segmented: bool) -> DataFrame:
+    def build(ev: DataFrame, segmented: bool, spec: CdcSpec) -> DataFrame:
         marked = classify_changes(prepare_history_events(ev, spec, segmented), spec, segmented)
         return marked.select(*cols, "event_seq", "action")
     return by_heat(events.select(*spec.event_columns), spec, build)

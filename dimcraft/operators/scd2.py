@@ -58,7 +58,7 @@ def history(events: DataFrame, spec: CdcSpec, hydrate: bool = True, drop_zero_le
     changes at one instant are kept unless ``drop_zero_length``, which also
     makes ``scd2_key`` unique.  A key with only deletes has no row.
     """
-    def build(ev: DataFrame, segmented: bool) -> DataFrame:
+    def build(ev: DataFrame, segmented: bool, spec: CdcSpec) -> DataFrame:
         prepared = prepare_history_events(ev, spec, segmented, hydrate_values=hydrate)
         return version_intervals(classify_changes(prepared, spec, segmented), spec, segmented)
     versions = by_heat(events.select(*spec.event_columns), spec, build)

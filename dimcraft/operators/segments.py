@@ -10,7 +10,7 @@ the result equals a window over the whole key.  Ordinary keys are windowed by
 key alone.
 
 The hot-key list is found with one small action (it has at most
-total_rows / hot_key_rows entries).  Without hot keys the operators plan as
+total_rows / hot_key_rows entries), which also counts the rows.  Without hot keys the operators plan as
 plain per-key windows.  With hot keys, cold keys still take the plain path
 and only the hot keys take the segmented one, whose phases write their input
 to the checkpoint folder once instead of recomputing it for each summary.
@@ -31,42 +31,39 @@ from dimcraft.spec import CdcSpec, SkewPolicy
 SEG = "_seg"
 
 
-def hot_keys(events: DataFrame, spec: CdcSpec) -> DataFrame:
-    """Keys with more than ``hot_key_rows`` events (at most total_rows / hot_key_rows rows)."""
-    keys = list(spec.keys)
-    return (events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > F.lit(spec.skew.hot_key_rows)).select(*keys))
-
-
-def hot_key_table(events: DataFrame, spec: CdcSpec) -> DataFrame | None:
-    """The hot keys as a small local table, or None when no key is hot."""
-    rows = hot_keys(events, spec).collect() if spec.skew.hot is None else spec.skew.hot
-    if not rows:
-        return None
-    return events.sparkSession.createDataFrame(rows, events.select(*spec.keys).schema)
-
-
 def counted(skew: SkewPolicy, keys: list[str], *logs: DataFrame) -> SkewPolicy:
-    """The policy with the hot keys of all logs together.
+    """The policy with the hot keys (at most total_rows / hot_key_rows) and the number of rows of all logs together.
 
     What is derived from the logs never has more rows of a key than they have, so several steps can share one count of the
     logs' key columns instead of each counting its own input, which would compute that input twice.
     """
     rows = reduce(DataFrame.unionByName, [log.select(*keys) for log in logs])
-    return replace(skew, hot=tuple(map(tuple, hot_keys(rows, CdcSpec(keys=tuple(keys), skew=skew)).collect())))
+    of_key = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    hot = F.collect_list(F.when(F.col("_n") > skew.hot_key_rows, F.struct(*keys)))
+    total, found = of_key.agg(F.coalesce(F.sum("_n"), F.lit(0)), hot).first()
+    return replace(skew, hot=tuple(map(tuple, found)), rows=total)
 
 
-def by_heat(events: DataFrame, spec: CdcSpec, build: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """``build(events, segmented)`` for cold keys, plus the segmented build for hot keys."""
-    hot = hot_key_table(events, spec)
-    if hot is None:
-        return build(events, False)
+def by_heat(events: DataFrame, spec: CdcSpec, build: Callable[[DataFrame, bool, CdcSpec], DataFrame]) -> DataFrame:
+    """``build(events, segmented, spec)`` for cold keys, plus the segmented build for hot keys; ``spec`` comes with their count."""
     keys = list(spec.keys)
-    cold = build(events.join(F.broadcast(hot), keys, "left_anti"), False)
-    warm = build(events.join(F.broadcast(hot), keys, "left_semi"), True)
+    if spec.skew.hot is None:
+        spec = spec.with_skew(counted(spec.skew, keys, events))
+    if not spec.skew.hot:
+        return build(events, False, spec)
+    hot = events.sparkSession.createDataFrame(spec.skew.hot, events.select(*keys).schema)
+    cold = build(events.join(F.broadcast(hot), keys, "left_anti"), False, spec)
+    warm = build(events.join(F.broadcast(hot), keys, "left_semi"), True, spec)
     return cold.unionByName(warm)
 
 
+def dealt(df: DataFrame, skew: SkewPolicy, *columns: str) -> DataFrame:
+    """Hash-partitioned by the columns; a log too long for the usual tasks gets more of them."""
+    if skew.rows <= skew.task_rows * df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(*columns)
+    return df.repartition(-(-skew.rows // skew.task_rows), *columns)
+
+
 def assign_segments(events: DataFrame, spec: CdcSpec, segmented: bool) -> DataFrame:
     """Hash-partitions by key, or for hot keys adds ``_seg`` (source-time segment) and partitions by both.
 
@@ -75,10 +72,10 @@ def assign_segments(events: DataFrame, spec: CdcSpec, segmented: bool) -> DataFr
     """
     keys = list(spec.keys)
     if not segmented:
-        return events.repartition(*keys)
+        return dealt(events, spec.skew, *keys)
     width = F.lit(spec.skew.segment_seconds * 1_000_000)
     seg = F.floor(F.unix_micros(F.col(spec.source_ts)) / width).cast("long")
-    return events.withColumn(SEG, seg).repartition(*keys, SEG)
+    return dealt(events.withColumn(SEG, seg), spec.skew, *keys, SEG)
 
 
 def parts(spec: CdcSpec, segmented: bool) -> list[str]:
@@ -138,7 +135,7 @@ def previous_row(df: DataFrame, keys: list[str], time_col: str, order: list[Colu
     spec = CdcSpec(keys=tuple(keys), attrs=(), source_ts=time_col, ingest_ts=time_col, skew=skew)
     cols = df.columns
 
-    def build(d: DataFrame, segmented: bool) -> DataFrame:
+    def build(d: DataFrame, segmented: bool, spec: CdcSpec) -> DataFrame:
         d = pinned(assign_segments(d, spec, segmented), segmented, "previous")
         w = seg_window(spec, segmented).orderBy(*order)
         local = d.withColumn("_prev", F.lag(value, 1).over(w))
@@ -164,7 +161,7 @@ def next_row(df: DataFrame, keys: list[str], time_col: str, order: list[Column],
     spec = CdcSpec(keys=tuple(keys), attrs=(), source_ts=time_col, ingest_ts=time_col, skew=skew)
     cols = df.columns
 
-    def build(d: DataFrame, segmented: bool) -> DataFrame:
+    def build(d: DataFrame, segmented: bool, spec: CdcSpec) -> DataFrame:
         d = pinned(assign_segments(d, spec, segmented), segmented, "next")
         w = seg_window(spec, segmented).orderBy(*order)
         local = d.withColumn("_next", F.lead(value, 1).over(w))
@@ -188,7 +185,7 @@ def running_sums(df: DataFrame, keys: list[str], time_col: str, order: list[Colu
     spec = CdcSpec(keys=tuple(keys), attrs=(), source_ts=time_col, ingest_ts=time_col, skew=skew)
     cols = df.columns
 
-    def build(d: DataFrame, segmented: bool) -> DataFrame:
+    def build(d: DataFrame, segmented: bool, spec: CdcSpec) -> DataFrame:
         d = pinned(assign_segments(d, spec, segmented), segmented, "running")
         w = seg_window(spec, segmented).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         local = d.select("*", *[F.sum(c).over(w).alias(name) for name, c in sums.items()])

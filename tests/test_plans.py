@@ -3,10 +3,11 @@
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
-from dimcraft.operators import scd1, scd2, serve, temporal
+from dimcraft.operators import quality, rules, scd1, scd2, serve, temporal
 from dimcraft.plans import business, common
-from dimcraft.spec import EMPLOYEE, POSITION
+from dimcraft.spec import EMPLOYEE, POSITION, SkewPolicy
 
 # Nested-loop and Cartesian joins, row-at-a-time or Arrow Python, and windows forced into one partition.
 FORBIDDEN = ("BroadcastNestedLoopJoin", "CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "SinglePartition")
@@ -69,3 +70,22 @@ def test_bridges_move_spans_and_not_ticks(spark, sf001, bridge, start, end):
     e, p = scd2.history(common.events(spark, sf001), EMPLOYEE), scd2.history(common.positions(spark, sf001), POSITION)
     text = plan(bridge(e, p, "employee_id", ["salary"], ["job_title"], start, end))
     assert 0 < text.index("Generate explode(sequence(_lo") < text.index("Exchange")
+
+
+def test_long_logs_are_dealt_to_more_tasks(spark, sf001):
+    events = common.events(spark, sf001)
+    rows = events.count()
+    text = plan(scd2.history(events, EMPLOYEE.with_skew(SkewPolicy(task_rows=rows // 100))))
+    assert text.count("Exchange") == 1
+    tasks = -(-rows // (rows // 100))
+    assert f", {tasks}), REPARTITION_BY_NUM" in text
+
+
+def test_interval_check_goes_over_the_history_once(spark, sf001):
+    assert "Join" not in plan(quality.interval_check(scd2.history(common.events(spark, sf001), EMPLOYEE), "employee_id"))
+
+
+def test_breaches_are_counted_without_a_sort(spark):
+    # Made-up rows in which a determines b until the last one.
+    rows = spark.createDataFrame([(1, 5), (2, 5), (3, 6), (3, 7)], "a int, b int")
+    assert "SortAggregate" not in plan(rules.discovered(rows, F.col("b") < 7, most=1))
