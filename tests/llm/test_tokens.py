@@ -5,6 +5,7 @@ import tempfile
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,7 +13,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from dimcraft.llm import mixing, packing, token_files, tokens
-from dimcraft.llm.common import stored
+from dimcraft.llm.common import few_rows, stored
 from dimcraft.llm.queries import byte_bpe
 
 
@@ -28,6 +29,12 @@ def test_names_of_special_tokens_become_those_tokens():
     assert got == [x.ids for x in Tokenizer.from_file(byte_bpe()).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_texts_are_handed_on_in_groups_of_bounded_size():
+    texts = ["a" * 6, None, "b" * 4, "c", "d" * 30, "e"]
+    got = list(tokens.groups(pa.array(texts), 10))
+    assert got == [(0, ["a" * 6, "", "b" * 4]), (3, ["c"]), (4, ["d" * 30]), (5, ["e"])]
+
+
 def test_token_files_round_trip(spark, docs, ids):
     folder = tempfile.mkdtemp()
     token_files.write_token_files(docs, folder, byte_bpe(), parts=4)
@@ -126,3 +133,11 @@ def test_mixing_broadcasts_the_sources_and_not_the_documents(docs):
     plan = mixing.mixture(docs)._jdf.queryExecution().sparkPlan().toString()
     joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and ("source_number" in line or "_source" in line)]
     assert len(joins) >= 3 and all("BuildRight" in line for line in joins)
+
+
+def test_few_rows_need_no_python_worker(spark):
+    rows = [("a", 1, 0.5), (None, None, 2.0)]
+    table = few_rows(spark, rows, "name string, n int, share double")
+    assert [tuple(row) for row in table.collect()] == rows and table.schema["n"].dataType.simpleString() == "int"
+    assert "ExistingRDD" not in table._jdf.queryExecution().toString()
+    assert few_rows(spark, [], "name string, n int").collect() == []
