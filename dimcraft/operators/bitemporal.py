@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from dataclasses import replace
 from itertools import groupby
 
 import pyarrow as pa
@@ -16,9 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from dimcraft.operators.segments import counted, dealt
 from dimcraft.spec import DELETE_OPERATION, OPERATION_RANK, OTHER_OPERATION_RANK, CdcSpec
 
 _OUT_ROWS = 10_000
+#: Events of a task.
+TASK_ROWS = 200_000
 
 
 class KeyHistory:
@@ -39,6 +43,11 @@ class KeyHistory:
 
     def _moment(self, at: int, known: tuple, last: tuple | None) -> tuple[tuple, bool, tuple | None]:
         """What holds after a moment, whether a version starts or ends in it, and the values of the one that starts last."""
+        if len(self.events[at]) == 1:
+            (op, *values), = self.events[at]
+            known, deleted = tuple([old if value is None else value for value, old in zip(values, known)]), op == DELETE_OPERATION
+            bound = deleted or last is None or last[0] or last[1] != known
+            return (known, (deleted, known)), bound, None if deleted or not bound else known
         low = lambda values: tuple((value is not None, value) for value in values)
         filled = []
         for (op, *values), seen in sorted(self.events[at].items(), key=lambda e: (e[1], low(e[0]))):
@@ -51,8 +60,27 @@ class KeyHistory:
             last = (deleted, values)
         return (known, last), bound, opened
 
+    def _append(self, seen: int, at: int, *change) -> Iterator[tuple]:
+        """Take an event later than all others, as most are: it changes no moment but its own, and ends the open version at most."""
+        before = self.after[self.times[-1]] if self.times else self.start
+        self.events[at] = {change: seen}
+        self.times.append(at)
+        self.after[at], bound, opened = self._moment(at, *before)
+        if not bound:
+            return
+        if self.bounds and (old := self.versions.get(self.bounds[-1])):
+            yield *old[0], self.bounds[-1], old[1], old[2], seen
+            self.versions[self.bounds[-1]] = (old[0], at, seen)
+        self.bounds.append(at)
+        self.starts[at] = opened
+        if opened:
+            self.versions[at] = (opened, None, seen)
+
     def arrive(self, seen: int, events: list[tuple]) -> Iterator[tuple]:
         """Take the events that arrive at one instant; gives the rows whose stretch of knowledge ends with it."""
+        if len(events) == 1 and (not self.times or events[0][0] > self.times[-1]):
+            yield from self._append(seen, *events[0])
+            return
         touched = set()
         for at, *change in events:
             if at not in self.events:
@@ -129,7 +157,9 @@ def history(events: DataFrame, spec: CdcSpec) -> DataFrame:
         if out:
             yield _batch(out, arrow)
 
-    found = arrivals.repartition(*keys).sortWithinPartitions(*keys, "_seen").mapInArrow(build, schema)
+    # Many short tasks, which end at about the same time; merged ones would leave most cores idle behind the last.
+    skew = counted(replace(spec.skew, task_rows=TASK_ROWS), keys, events)
+    found = dealt(arrivals, skew, *keys).sortWithinPartitions(*keys, "_seen").mapInArrow(build, schema)
     return found.select(*keys, *attrs, *[F.timestamp_micros(c).alias(c) for c in times])
 
 

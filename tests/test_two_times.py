@@ -70,3 +70,12 @@ def test_restated_lines_match_rebuilt_histories(spark, sf001):
             r = got[line.payroll_id]
             assert [(r.then_department, r.then_salary)] == (then or [(None, None)])
             assert [(r.now_department, r.now_salary)] == (today or [(None, None)])
+
+
+def test_long_logs_are_replayed_in_many_tasks(spark, monkeypatch):
+    events = shuffled_events(spark)
+    want = bitemporal.history(events, EMPLOYEE)
+    monkeypatch.setattr(bitemporal, "TASK_ROWS", 5)
+    got = bitemporal.history(events, EMPLOYEE)
+    assert got.rdd.getNumPartitions() == -(-events.count() // 5)
+    assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
