@@ -29,6 +29,15 @@ def test_names_of_special_tokens_become_those_tokens():
     assert got == [x.ids for x in Tokenizer.from_file(byte_bpe()).encode_batch(texts, add_special_tokens=False)]
 
 
+def test_a_full_word_cache_keeps_the_words_that_came_first():
+    encoder = tokens.WordEncoder(byte_bpe())
+    encoder.most = 6
+    texts = ["x the of and", "x one two the", "x three four the of", "x five  six\n seven "]
+    got = [np.frombuffer(encoder.encode([text])[0], "<u4").tolist() for text in texts]
+    assert got == [x.ids for x in Tokenizer.from_file(byte_bpe()).encode_batch(texts, add_special_tokens=False)]
+    assert {"the", "of", "and"} <= encoder.words.keys() and len(encoder.words) <= 6
+
+
 def test_texts_are_handed_on_in_groups_of_bounded_size():
     texts = ["a" * 6, None, "b" * 4, "c", "d" * 30, "e"]
     got = list(tokens.groups(pa.array(texts), 10))
