@@ -140,10 +140,11 @@ def lifecycle_events(history: DataFrame, key: str, attrs: dict[str, Column]) ->
 
     ``attrs`` maps each tracked attribute to its text.  A start is the key's
     first version; a later version that follows none directly is a return.
-    Attribute, old and new value are NULL in all rows but changes.
+    Attribute, old and new value are NULL in all rows but changes.  The
+    transitions are used three times and written once, so the history is built once.
     """
-    moves = transitions(history.select(key, "valid_from", "valid_to", *[c.alias(a) for a, c in attrs.items()]),
-                        key, list(attrs))
+    moves = materialize(transitions(history.select(key, "valid_from", "valid_to", *[c.alias(a) for a, c in attrs.items()]),
+                                    key, list(attrs)), history.sparkSession, "transitions")
     before, after = F.col("before"), F.col("after")
     firsts = moves.filter(before.isNull()).groupBy(key).agg(F.min("at").alias("_first"))
     plain = moves.filter(before.isNull() | after.isNull()).join(firsts, key).select(

@@ -89,3 +89,8 @@ def test_breaches_are_counted_without_a_sort(spark):
     # Made-up rows in which a determines b until the last one.
     rows = spark.createDataFrame([(1, 5), (2, 5), (3, 6), (3, 7)], "a int, b int")
     assert "SortAggregate" not in plan(rules.discovered(rows, F.col("b") < 7, most=1))
+
+
+def test_lifecycle_events_build_the_history_once(spark, sf001):
+    events = temporal.lifecycle_events(scd2.history(common.events(spark, sf001), EMPLOYEE), "employee_id", {"salary": F.col("salary").cast("string")})
+    assert "Window" not in plan(events)
